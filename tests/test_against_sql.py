@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bazaar.plans import expected_sql
-from bazaar.plans import warehouse
+from bazaar.plans import audits, insights, warehouse
 from tests.oracle import assert_matches
 
 JOBS = {
@@ -17,6 +17,19 @@ JOBS = {
     "order_monthly": warehouse.run_order_monthly,
     "delivery_summary": warehouse.run_delivery_summary,
     "warehouse_build": warehouse.run_warehouse_build,
+    "source_row_counts": audits.run_source_row_counts,
+    "split_payment_audit": audits.run_split_payment_audit,
+    "join_fanout_audit": audits.run_join_fanout_audit,
+    "amount_gap": audits.run_amount_gap,
+    "status_monthly_counts": audits.run_status_monthly_counts,
+    "payments_with_order_month": audits.run_payments_with_order_month,
+    "orphan_audit": audits.run_orphan_audit,
+    "duplicate_row_audit": audits.run_duplicate_row_audit,
+    "detail_constraint_audit": audits.run_detail_constraint_audit,
+    "late_load_profile": audits.run_late_load_profile,
+    "payment_mix": insights.run_payment_mix,
+    "gmv_trend": insights.run_gmv_trend,
+    "delivery_profile": insights.run_delivery_profile,
 }
 
 
