@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bazaar.plans import expected_sql
-from bazaar.plans import audits, insights, warehouse
+from bazaar.plans import audits, customers, insights, orders, warehouse
 from tests.oracle import assert_matches
 
 JOBS = {
@@ -30,6 +30,19 @@ JOBS = {
     "payment_mix": insights.run_payment_mix,
     "gmv_trend": insights.run_gmv_trend,
     "delivery_profile": insights.run_delivery_profile,
+    "merge_order_updates": orders.run_merge_order_updates,
+    "order_status_history": orders.run_order_status_history,
+    "order_facts": orders.run_order_facts,
+    "timestamp_sequence_anomalies": orders.run_timestamp_sequence_anomalies,
+    "approval_lag_monthly": orders.run_approval_lag_monthly,
+    "delivery_stage_breakdown": orders.run_delivery_stage_breakdown,
+    "late_by_promise_horizon": orders.run_late_by_promise_horizon,
+    "purchase_time_profile": orders.run_purchase_time_profile,
+    "customer_order_history": customers.run_customer_order_history,
+    "repeat_customers_monthly": customers.run_repeat_customers_monthly,
+    "customer_cohort_retention": customers.run_customer_cohort_retention,
+    "customer_rfm_scores": customers.run_customer_rfm_scores,
+    "customer_repeat_interval": customers.run_customer_repeat_interval,
 }
 
 
