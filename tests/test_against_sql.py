@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bazaar.plans import expected_sql
-from bazaar.plans import audits, customers, insights, orders, warehouse
+from bazaar.plans import audits, customers, insights, orders, sales, warehouse
 from tests.oracle import assert_matches
 
 JOBS = {
@@ -43,6 +43,20 @@ JOBS = {
     "customer_cohort_retention": customers.run_customer_cohort_retention,
     "customer_rfm_scores": customers.run_customer_rfm_scores,
     "customer_repeat_interval": customers.run_customer_repeat_interval,
+    "seller_monthly_sales": sales.run_seller_monthly_sales,
+    "product_monthly_sales": sales.run_product_monthly_sales,
+    "top_products_by_month": sales.run_top_products_by_month,
+    "seller_revenue_pareto": sales.run_seller_revenue_pareto,
+    "daily_gmv_rolling": sales.run_daily_gmv_rolling,
+    "payment_type_monthly_mix": sales.run_payment_type_monthly_mix,
+    "installment_distribution": sales.run_installment_distribution,
+    "freight_share_by_month": sales.run_freight_share_by_month,
+    "gmv_rollup_year_month": sales.run_gmv_rollup_year_month,
+    "gmv_cube_type_status": sales.run_gmv_cube_type_status,
+    "multi_seller_orders": sales.run_multi_seller_orders,
+    "payment_value_outliers": sales.run_payment_value_outliers,
+    "seller_delivery_performance": sales.run_seller_delivery_performance,
+    "shipping_limit_breaches": sales.run_shipping_limit_breaches,
 }
 
 
