@@ -80,7 +80,8 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append ``rows`` (already conformed, in table column order) to ``table``."""
-        self.create_table(table)
+        if not self.exists(table):
+            self.create_table(table)
         rows.write.insertInto(self.name(table), overwrite=False)
 
     def _remove_own_folder(self, folder: str) -> None:
