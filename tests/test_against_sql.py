@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bazaar.plans import expected_sql
-from bazaar.plans import audits, customers, insights, orders, sales, warehouse
+from bazaar.plans import audits, customers, insights, orders, publishing, sales, warehouse
 from tests.oracle import assert_matches
 
 JOBS = {
@@ -57,6 +57,9 @@ JOBS = {
     "payment_value_outliers": sales.run_payment_value_outliers,
     "seller_delivery_performance": sales.run_seller_delivery_performance,
     "shipping_limit_breaches": sales.run_shipping_limit_breaches,
+    "export_monthly_report": publishing.run_export_monthly_report,
+    "partitioned_detail_orders": publishing.run_partitioned_detail_orders,
+    "incremental_detail_refresh": publishing.run_incremental_detail_refresh,
 }
 
 
