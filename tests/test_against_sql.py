@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bazaar.plans import expected_sql
-from bazaar.plans import audits, customers, insights, orders, publishing, sales, warehouse
+from bazaar.plans import audits, customers, insights, network, orders, publishing, sales, warehouse
 from tests.oracle import assert_matches
 
 JOBS = {
@@ -60,6 +60,7 @@ JOBS = {
     "export_monthly_report": publishing.run_export_monthly_report,
     "partitioned_detail_orders": publishing.run_partitioned_detail_orders,
     "incremental_detail_refresh": publishing.run_incremental_detail_refresh,
+    "basket_product_pairs": network.run_basket_product_pairs,
 }
 
 
