@@ -81,18 +81,31 @@ def merge_order_feed(spark: SparkSession, table_path: str, feed: DataFrame) -> D
     """Merge raw order rows into the current-orders table stored at ``table_path``.
 
     Only feed rows loaded after the newest ``etl_time`` already in the table
-    are taken, so merging the same feed again changes nothing. The table is
-    partitioned by a hash bucket of ``order_id``; only the buckets that the
-    new rows touch are rewritten (dynamic partition overwrite), after the
-    merged rows are staged so a failure leaves the table as it was.
-    Returns the table as it is after the merge.
+    are taken, so merging the same feed again changes nothing. Returns the
+    table as it is after the merge.
     """
     existing = _read_current(spark, table_path)
     if existing is not None:
         mark = existing.agg(F.max("etl_time")).first()[0]
         if mark is not None:
             feed = feed.where(F.col("etl_time") > F.lit(mark))
-    new = current_versions(feed).withColumn("bucket", _bucket())
+    merge_versions(spark, table_path, current_versions(feed))
+    return spark.read.parquet(f"{table_path}/data").drop("bucket")
+
+
+def merge_versions(spark: SparkSession, table_path: str, new: DataFrame, add_versions: bool = True) -> None:
+    """Merge per-order versions (``current_versions`` rows) into the table at ``table_path``.
+
+    The table is partitioned by a hash bucket of ``order_id``; only the
+    buckets that the new rows touch are rewritten (dynamic partition
+    overwrite), after the merged rows are staged so a failure leaves the table
+    as it was. The greater version wins. ``versions`` adds up the raw rows
+    seen per order when ``add_versions``; otherwise the greater count is kept,
+    so merging the same rows twice (a retried micro-batch) gives the same
+    table.
+    """
+    existing = _read_current(spark, table_path)
+    new = new.withColumn("bucket", _bucket())
     if existing is None:
         merged = new
     else:
@@ -101,7 +114,7 @@ def merge_order_feed(spark: SparkSession, table_path: str, feed: DataFrame) -> D
         both = old.unionByName(new)
         merged = (
             both.groupBy("order_id", "bucket")
-            .agg(F.max(version_rank()).alias("v"), F.sum("versions").alias("versions"))
+            .agg(F.max(version_rank()).alias("v"), (F.sum if add_versions else F.max)("versions").alias("versions"))
             .select(
                 "order_id",
                 "v.customer_id",
@@ -122,7 +135,6 @@ def merge_order_feed(spark: SparkSession, table_path: str, feed: DataFrame) -> D
         .parquet(f"{table_path}/data")
     )
     _remove(spark, staging)
-    return spark.read.parquet(f"{table_path}/data").drop("bucket")
 
 
 def _read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
