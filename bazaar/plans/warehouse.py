@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from bazaar.functions import now_stamp
+from bazaar.functions import count_where, etl_stamp, now_stamp
 from bazaar.operators.tables import Warehouse, scratch_warehouse
 from bazaar.plans.detail import clean_items, clean_orders, clean_payments
 from bazaar.plans.summary import (
@@ -24,7 +24,8 @@ from bazaar.plans.summary import (
     payment_summary,
     payment_summary_case_insensitive,
 )
-from bazaar.schemas import DWS_ORDER_MONTHLY
+from bazaar.schemas import DWS_ORDER_MONTHLY, TABLE_SCHEMAS, conform
+from bazaar.sources.csv_files import read_export_files
 from bazaar.sources.tables import raw_items, raw_orders, raw_payments
 
 BUILD_ORDER = [
@@ -84,6 +85,59 @@ def build(
     return row_counts(wh, BUILD_ORDER)
 
 
+RAW_TABLES = {"orders": "raw_orders", "payments": "raw_order_payments", "items": "raw_order_items"}
+
+
+def load_raw_files(
+    wh: Warehouse, paths: dict[str, str], mode: str = "overwrite", etl_time: datetime | None = None
+) -> DataFrame:
+    """Load order, payment and item export files into the three raw tables.
+
+    ``paths`` maps 'orders', 'payments' and 'items' to a file or folder. A
+    file with any bad line is refused whole; the others are written with one
+    ``etl_time``. Returns one row per file: kind, file_name, rows, bad_lines
+    and status. Each load is validated before its table is touched.
+    """
+    stamp = etl_time or now_stamp()
+    statuses = []
+    for kind, path in paths.items():
+        table = RAW_TABLES[kind]
+        rows = read_export_files(wh.spark, path, kind)
+        status = rows.groupBy("file_name").agg(
+            F.count(F.lit(1)).alias("rows"), count_where(F.col("reason").isNotNull()).alias("bad_lines")
+        )
+        good = status.where(F.col("bad_lines") == 0).select("file_name")
+        accepted = rows.join(good, "file_name", "left_semi").drop("file_name", "reason")
+        wh.create_table(table)
+        _write(wh, table, conform(accepted.withColumn("etl_time", etl_stamp(stamp)), TABLE_SCHEMAS[table], table), mode)
+        statuses.append(
+            status.select(
+                F.lit(kind).alias("kind"),
+                "file_name",
+                "rows",
+                "bad_lines",
+                F.when(F.col("bad_lines") == 0, "loaded").otherwise("rejected").alias("status"),
+            )
+        )
+    out = statuses[0]
+    for part in statuses[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def build_from_files(
+    wh: Warehouse, paths: dict[str, str], mode: str = "overwrite", etl_time: datetime | None = None
+) -> DataFrame:
+    """The whole warehouse from export files: raw, detail and summary tables.
+
+    Returns the row count of each of the nine tables after the run.
+    """
+    stamp = etl_time or now_stamp()
+    load_raw_files(wh, paths, mode, stamp).collect()
+    build(wh, wh.read("raw_orders"), wh.read("raw_order_items"), wh.read("raw_order_payments"), mode, stamp)
+    return row_counts(wh, list(RAW_TABLES.values()) + BUILD_ORDER)
+
+
 def run_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse from the raw tables in ``source_dir``; report row counts."""
     wh = scratch_warehouse(spark, "warehouse")

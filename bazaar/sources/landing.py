@@ -101,10 +101,18 @@ def clean_line(line) -> Column:
     return F.regexp_replace(no_cr, "^" + BYTE_ORDER_MARK, "")
 
 
-def _typed(raw: Column, field: Field) -> tuple[Column, Column]:
-    """(value, error reason or NULL) of one raw field."""
-    quoted = raw.startswith('"')
-    text = F.when(quoted, F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')).otherwise(raw)
+def typed_field(raw: Column, field: Field, quoted_input: bool = True) -> tuple[Column, Column]:
+    """(value, error reason or NULL) of one field's text.
+
+    With ``quoted_input`` the text still carries its CSV quotes, so a quoted
+    ``\\N`` stays text; otherwise the quotes were already removed by a CSV
+    reader and every ``\\N`` is NULL.
+    """
+    if quoted_input:
+        quoted = raw.startswith('"')
+        text = F.when(quoted, F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')).otherwise(raw)
+    else:
+        quoted, text = F.lit(False), raw
     is_null = ~quoted & (raw == F.lit(NULL_MARK))
     if field.kind in ("text", "key"):
         value = F.when(~is_null, text)
@@ -134,6 +142,25 @@ def _typed(raw: Column, field: Field) -> tuple[Column, Column]:
     return value, error
 
 
+def typed_lines(rows: DataFrame, kind: str, text_col: str = "_text") -> DataFrame:
+    """``rows`` with ``reason`` (NULL when good) and the kind's typed fields added.
+
+    ``text_col`` holds the line without its carriage return and byte-order
+    mark; it is split here and dropped from the result.
+    """
+    fields = KINDS[kind]
+    split = rows.withColumn("_f", F.regexp_extract_all(F.col(text_col), F.lit(FIELD_PATTERN), 1))
+    well_formed = (F.size("_f") == len(fields)) & (F.array_join("_f", ",") == F.col(text_col))
+    typed, errors = [], []
+    for i, field in enumerate(fields):
+        value, error = typed_field(F.col("_f")[i], field)
+        typed.append(F.when(well_formed, value).alias(field.name))
+        errors.append(error)
+    reason = F.when(~well_formed, F.lit(FIELD_COUNT)).otherwise(F.coalesce(*errors))
+    keep = [c for c in rows.columns if c != text_col]
+    return split.select(*keep, reason.alias("reason"), *typed)
+
+
 def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
     """Lines of ``kind`` files, each with its typed fields and ``reason`` (NULL when good).
 
@@ -141,29 +168,13 @@ def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
     carriage return), is_data (not the header), reason, then the kind's
     fields. The header line gets no reason.
     """
-    fields = KINDS[kind]
     rows = lines.where(F.col("file_name").startswith(kind + "_")).select(
         "file_name",
         "arrived_at",
         "line_no",
         F.regexp_replace("line", "\r$", "").alias("line"),
+        (F.col("line_no") > 1).alias("is_data"),
         clean_line("line").alias("_text"),
     )
-    rows = rows.withColumn("_f", F.regexp_extract_all(F.col("_text"), F.lit(FIELD_PATTERN), 1))
-    well_formed = (F.size("_f") == len(fields)) & (F.array_join("_f", ",") == F.col("_text"))
-    typed, errors = [], []
-    for i, field in enumerate(fields):
-        value, error = _typed(F.col("_f")[i], field)
-        typed.append(F.when(well_formed, value).alias(field.name))
-        errors.append(error)
-    reason = F.when(~well_formed, F.lit(FIELD_COUNT)).otherwise(F.coalesce(*errors))
-    is_data = F.col("line_no") > 1
-    return rows.select(
-        "file_name",
-        "arrived_at",
-        "line_no",
-        "line",
-        is_data.alias("is_data"),
-        F.when(is_data, reason).alias("reason"),
-        *typed,
-    )
+    out = typed_lines(rows, kind)
+    return out.withColumn("reason", F.when(F.col("is_data"), F.col("reason")))
