@@ -1,12 +1,14 @@
 """Raw-layer loads from landed CSV exports: typed rows, file status and quarantine.
 
 A file is loaded whole or not at all. Only a file's first delivery counts: a
-name that lands again later is ignored. The decision is made per file from a
-two-level aggregate (per delivery, then per file), which Spark computes with
-map-side partial aggregation, so a file holding a large share of all lines is
-still parsed and counted by many tasks. The accepted (file, delivery) pairs,
-one row per file, are then semi-joined back to the parsed lines; adaptive
-execution broadcasts that list when it is small and shuffles otherwise.
+name that lands again later is ignored. First deliveries are found from the
+raw lines with one aggregate per file name, before anything is parsed, and
+semi-joined back so only those lines are parsed. The verdict per file is a
+per-file aggregate of the parsed lines, which Spark computes with map-side
+partial aggregation, so a file holding a large share of all lines is still
+parsed and counted by many tasks. The per-file lists hold one row per file;
+adaptive execution broadcasts them when they are small and shuffles
+otherwise.
 """
 
 from __future__ import annotations
@@ -48,65 +50,71 @@ QUARANTINE = StructType(
 )
 
 
-def file_status(parsed: DataFrame, kind: str) -> DataFrame:
-    """One row per file of ``kind``: first delivery, deliveries, data and bad lines, status."""
-    per_delivery = parsed.groupBy("file_name", "arrived_at").agg(
+def first_deliveries(lines: DataFrame, kind: str) -> DataFrame:
+    """One row per ``kind`` file: its first ``arrived_at`` and how many deliveries it had.
+
+    Computed from the raw lines, before any parsing.
+    """
+    return (
+        lines.where(F.col("file_name").startswith(kind + "_"))
+        .groupBy("file_name")
+        .agg(F.min("arrived_at").alias("arrived_at"), F.count_distinct("arrived_at").cast("int").alias("deliveries"))
+    )
+
+
+def parse_first_deliveries(lines: DataFrame, kind: str, firsts: DataFrame | None = None) -> DataFrame:
+    """Parsed lines of the first delivery of every ``kind`` file (see ``parse_kind``)."""
+    firsts = first_deliveries(lines, kind) if firsts is None else firsts
+    keep = lines.join(firsts.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_semi")
+    return parse_kind(keep, kind)
+
+
+def file_status(parsed: DataFrame, firsts: DataFrame, kind: str) -> DataFrame:
+    """One row per file: first delivery, deliveries, data and bad lines, and status.
+
+    ``parsed`` holds the parsed lines of first deliveries; ``firsts`` comes
+    from ``first_deliveries``.
+    """
+    counts = parsed.groupBy("file_name").agg(
         count_where(F.col("is_data")).alias("data_lines"),
         count_where(F.col("reason").isNotNull()).alias("bad_lines"),
     )
-    files = per_delivery.groupBy("file_name").agg(
-        F.min("arrived_at").alias("first_arrived_at"),
-        F.count(F.lit(1)).cast("int").alias("deliveries"),
-        F.min_by(F.struct("data_lines", "bad_lines"), "arrived_at").alias("first"),
-    )
-    return files.select(
+    bad = F.coalesce(F.col("bad_lines"), F.lit(0))
+    return firsts.join(counts, "file_name", "left").select(
         "file_name",
         F.lit(kind).alias("kind"),
-        "first_arrived_at",
+        F.col("arrived_at").alias("first_arrived_at"),
         "deliveries",
-        F.col("first.data_lines").alias("data_lines"),
-        F.col("first.bad_lines").alias("bad_lines"),
-        F.when(F.col("first.bad_lines") == 0, "loaded").otherwise("rejected").alias("status"),
+        F.coalesce(F.col("data_lines"), F.lit(0)).alias("data_lines"),
+        bad.alias("bad_lines"),
+        F.when(bad == 0, "loaded").otherwise("rejected").alias("status"),
     )
 
 
-def _first_deliveries(status: DataFrame, loaded_only: bool) -> DataFrame:
-    files = status.where(F.col("status") == "loaded") if loaded_only else status
-    return files.select("file_name", F.col("first_arrived_at").alias("arrived_at"))
-
-
-def accepted_rows(lines: DataFrame, kind: str) -> DataFrame:
-    """Typed data lines of the first delivery of every ``kind`` file with no bad line.
-
-    Columns: file_name, line_no, then the raw columns of the kind.
-    """
-    parsed = parse_kind(lines, kind)
-    good_files = _first_deliveries(file_status(parsed, kind), loaded_only=True)
+def accepted(parsed: DataFrame, status: DataFrame, kind: str) -> DataFrame:
+    """Data lines of files with no bad line: file_name, line_no, then the kind's raw columns."""
+    good = status.where(F.col("status") == "loaded").select("file_name")
     names = [f.name for f in KINDS[kind]]
-    return (
-        parsed.where(F.col("is_data"))
-        .join(good_files, ["file_name", "arrived_at"], "left_semi")
-        .select("file_name", "line_no", *names)
-    )
+    return parsed.where(F.col("is_data")).join(good, "file_name", "left_semi").select("file_name", "line_no", *names)
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Every failing data line of every file's first delivery, with its first reason."""
-    parts = []
-    for kind in KINDS:
-        parsed = parse_kind(lines, kind)
-        first = _first_deliveries(file_status(parsed, kind), loaded_only=False)
-        parts.append(
-            parsed.where(F.col("reason").isNotNull())
-            .join(first, ["file_name", "arrived_at"], "left_semi")
-            .select("file_name", F.lit(kind).alias("kind"), "line_no", "reason", "line")
-        )
+    parts = [
+        parse_first_deliveries(lines, kind)
+        .where(F.col("reason").isNotNull())
+        .select("file_name", F.lit(kind).alias("kind"), "line_no", "reason", "line")
+        for kind in KINDS
+    ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def landing_file_audit(lines: DataFrame) -> DataFrame:
     """One status row per landed file of a known kind."""
-    parts = [file_status(parse_kind(lines, kind), kind) for kind in KINDS]
+    parts = []
+    for kind in KINDS:
+        firsts = first_deliveries(lines, kind)
+        parts.append(file_status(parse_first_deliveries(lines, kind, firsts), firsts, kind))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -115,30 +123,27 @@ def load_kind(
 ) -> DataFrame:
     """Append accepted ``kind`` files to their raw table and record refused files.
 
-    The accepted rows are staged once in the shared folder; the raw table is
-    appended from the staged copy with one ``etl_time`` for the load, and the
-    staged rows (with file name and line number) are returned.
+    The parsed first-delivery lines are staged once in the shared folder;
+    the file verdicts and the accepted rows both come from that copy, so
+    every line is parsed once. The raw table is appended with one
+    ``etl_time`` for the load, and the accepted rows (with file name and line
+    number) are returned.
     """
     stamp = etl_time or now_stamp()
-    parsed = parse_kind(lines, kind)
-    status = file_status(parsed, kind)
+    firsts = first_deliveries(lines, kind)
     staging = run_folder(spark, f"load-{kind}")
-    names = [f.name for f in KINDS[kind]]
-    rows = (
-        parsed.where(F.col("is_data"))
-        .join(_first_deliveries(status, loaded_only=True), ["file_name", "arrived_at"], "left_semi")
-        .select("file_name", "line_no", *names)
-    )
-    rows.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.parquet(staging)
+    parse_first_deliveries(lines, kind, firsts).write.mode("errorifexists").parquet(staging)
+    parsed = spark.read.parquet(staging)
+    status = file_status(parsed, firsts, kind)
+    rows = accepted(parsed, status, kind)
     table = RAW_TABLE[kind]
-    wh.append(table, conform(staged.withColumn("etl_time", etl_stamp(stamp)), RAW_SCHEMA[kind], table))
+    wh.append(table, conform(rows.drop("file_name", "line_no").withColumn("etl_time", etl_stamp(stamp)), RAW_SCHEMA[kind], table))
     refused = status.where(F.col("status") == "rejected").select(
         "file_name", "kind", F.col("first_arrived_at").alias("arrived_at"), F.col("bad_lines").cast("int"), etl_stamp(stamp).alias("etl_time")
     )
     wh.create_table("landing_rejected_files", REJECTED_FILES)
     wh.append("landing_rejected_files", refused)
-    return staged
+    return rows
 
 
 def _run_load(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:

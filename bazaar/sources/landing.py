@@ -101,19 +101,12 @@ def clean_line(line) -> Column:
     return F.regexp_replace(no_cr, "^" + BYTE_ORDER_MARK, "")
 
 
-def typed_field(raw: Column, field: Field, quoted_input: bool = True) -> tuple[Column, Column]:
-    """(value, error reason or NULL) of one field's text.
+def typed_field(text: Column, is_null: Column, field: Field) -> tuple[Column, Column]:
+    """(value, error reason or NULL) of one field.
 
-    With ``quoted_input`` the text still carries its CSV quotes, so a quoted
-    ``\\N`` stays text; otherwise the quotes were already removed by a CSV
-    reader and every ``\\N`` is NULL.
+    ``text`` is the field without its CSV quotes and ``is_null`` tells whether
+    it was an unquoted ``\\N``.
     """
-    if quoted_input:
-        quoted = raw.startswith('"')
-        text = F.when(quoted, F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')).otherwise(raw)
-    else:
-        quoted, text = F.lit(False), raw
-    is_null = ~quoted & (raw == F.lit(NULL_MARK))
     if field.kind in ("text", "key"):
         value = F.when(~is_null, text)
         checks = [(is_null, NULL_KEY)] if field.kind == "key" else []
@@ -128,11 +121,10 @@ def typed_field(raw: Column, field: Field, quoted_input: bool = True) -> tuple[C
         value = F.when(~is_null, number)
         checks = [(~is_null & number.isNull(), BAD_NUMBER)]
     elif field.kind == "money":
-        wide = F.when(text.rlike(DECIMAL_PATTERN), text).try_cast(DecimalType(38, 12))
-        rounded = F.round(wide, 2)
-        fits = F.abs(rounded) < F.lit(100000000)
+        rounded = F.round(F.when(text.rlike(DECIMAL_PATTERN), text).try_cast(DecimalType(38, 12)), 2)
+        fits = F.coalesce(F.abs(rounded) < F.lit(100000000), F.lit(False))
         value = F.when(~is_null & fits, rounded.cast(MONEY))
-        checks = [(~is_null & ~F.coalesce(fits, F.lit(False)), BAD_NUMBER)]
+        checks = [(~is_null & ~fits, BAD_NUMBER)]
     else:
         raise ValueError(f"unknown field kind {field.kind!r}")
     error = None
@@ -147,18 +139,33 @@ def typed_lines(rows: DataFrame, kind: str, text_col: str = "_text") -> DataFram
 
     ``text_col`` holds the line without its carriage return and byte-order
     mark; it is split here and dropped from the result.
+
+    The split and unquoted fields come out of a generator (``inline`` of a
+    one-element array). Filters on the parsed columns, such as
+    ``reason IS NOT NULL``, cannot be pushed below a generator, so the
+    regular expressions run once per line instead of being copied into every
+    check that reads a field.
     """
     fields = KINDS[kind]
-    split = rows.withColumn("_f", F.regexp_extract_all(F.col(text_col), F.lit(FIELD_PATTERN), 1))
+    keep = [c for c in rows.columns if c != text_col]
+    split = rows.select(*keep, text_col, F.regexp_extract_all(F.col(text_col), F.lit(FIELD_PATTERN), 1).alias("_f"))
+    unquoted = []
+    for i in range(len(fields)):
+        raw = F.get(F.col("_f"), i)
+        quoted = raw.startswith('"')
+        unquoted.append(
+            F.when(quoted, F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')).otherwise(raw).alias(f"_t{i}")
+        )
+        unquoted.append((~quoted & (raw == F.lit(NULL_MARK))).alias(f"_n{i}"))
     well_formed = (F.size("_f") == len(fields)) & (F.array_join("_f", ",") == F.col(text_col))
+    fields_df = split.select(*keep, F.inline(F.array(F.struct(well_formed.alias("_ok"), *unquoted))))
     typed, errors = [], []
     for i, field in enumerate(fields):
-        value, error = typed_field(F.col("_f")[i], field)
-        typed.append(F.when(well_formed, value).alias(field.name))
+        value, error = typed_field(F.col(f"_t{i}"), F.col(f"_n{i}"), field)
+        typed.append(F.when(F.col("_ok"), value).alias(field.name))
         errors.append(error)
-    reason = F.when(~well_formed, F.lit(FIELD_COUNT)).otherwise(F.coalesce(*errors))
-    keep = [c for c in rows.columns if c != text_col]
-    return split.select(*keep, reason.alias("reason"), *typed)
+    reason = F.when(~F.col("_ok"), F.lit(FIELD_COUNT)).otherwise(F.coalesce(*errors))
+    return fields_df.select(*keep, reason.alias("reason"), *typed)
 
 
 def parse_kind(lines: DataFrame, kind: str) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql.types import (
 
 from bazaar.functions import now_stamp
 from bazaar.operators.versions import current_versions, earliest_purchase, merge_versions
-from bazaar.plans.loads import RAW_SCHEMA, RAW_TABLE, file_status
+from bazaar.plans.loads import RAW_SCHEMA, RAW_TABLE, accepted, file_status
 from bazaar.schemas import RAW_ORDER_PAYMENTS, RAW_ORDERS, conform
 from bazaar.session import run_folder
 from bazaar.sources.landing import KINDS, parse_kind
@@ -404,25 +404,24 @@ def ingest_landing(stream: DataFrame, out: str) -> DataStreamWriter:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         handled = read_before(spark, f"{out}/files", FILES, batch_id).select("file_name")
-        first = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).join(handled, "file_name", "left_anti")
-        lines = batch.join(first, ["file_name", "arrived_at"], "left_semi").persist()
+        new_files = batch.groupBy("file_name").agg(
+            F.min("arrived_at").alias("arrived_at"), F.lit(1).alias("deliveries")
+        ).join(handled, "file_name", "left_anti")
+        lines = batch.join(new_files.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_semi").persist()
         stamp = now_stamp()
         records = []
         for kind in KINDS:
-            parsed = parse_kind(lines, kind)
-            status = file_status(parsed, kind)
-            loaded = status.where(F.col("status") == "loaded").select("file_name", F.col("first_arrived_at").alias("arrived_at"))
-            names = [f.name for f in KINDS[kind]]
-            rows = (
-                parsed.where(F.col("is_data"))
-                .join(loaded, ["file_name", "arrived_at"], "left_semi")
-                .select(*names, F.lit(stamp).cast(TimestampNTZType()).alias("etl_time"))
-            )
+            parsed = parse_kind(lines, kind).persist()
+            firsts = new_files.where(F.col("file_name").startswith(kind + "_"))
+            status = file_status(parsed, firsts, kind)
+            rows = accepted(parsed, status, kind).drop("file_name", "line_no")
+            rows = rows.withColumn("etl_time", F.lit(stamp).cast(TimestampNTZType()))
             table = RAW_TABLE[kind]
             write_batch(conform(rows, RAW_SCHEMA[kind], table), f"{out}/{table}", batch_id)
             records.append(
                 status.select("file_name", "kind", F.col("first_arrived_at").alias("arrived_at"), "status", "data_lines")
             )
+            parsed.unpersist()
         write_batch(records[0].unionByName(records[1]).unionByName(records[2]), f"{out}/files", batch_id)
         lines.unpersist()
 
