@@ -81,14 +81,16 @@ def merge_order_feed(spark: SparkSession, table_path: str, feed: DataFrame) -> D
     """Merge raw order rows into the current-orders table stored at ``table_path``.
 
     Only feed rows loaded after the newest ``etl_time`` already in the table
-    are taken, so merging the same feed again changes nothing. Returns the
-    table as it is after the merge.
+    are taken, so merging the same feed again changes nothing and rewrites
+    nothing. Returns the table as it is after the merge.
     """
     existing = _read_current(spark, table_path)
     if existing is not None:
         mark = existing.agg(F.max("etl_time")).first()[0]
         if mark is not None:
             feed = feed.where(F.col("etl_time") > F.lit(mark))
+    if existing is not None and feed.isEmpty():
+        return existing.drop("bucket")
     merge_versions(spark, table_path, current_versions(feed))
     return spark.read.parquet(f"{table_path}/data").drop("bucket")
 
@@ -125,16 +127,29 @@ def merge_versions(spark: SparkSession, table_path: str, new: DataFrame, add_ver
                 "bucket",
             )
         )
+    data = f"{table_path}/data"
+    if existing is None:
+        _write_buckets(merged, data)
+        return
     staging = f"{table_path}/_staging-{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.parquet(staging)
+    _write_buckets(spark.read.parquet(staging), data)
+    _remove(spark, staging)
+
+
+def _write_buckets(rows: DataFrame, folder: str) -> None:
+    """Replace the bucket partitions present in ``rows``, one task per bucket.
+
+    Buckets are hashes of ``order_id``, so they are even in size; the bucket
+    count sets the task size and should grow with the table.
+    """
     (
-        staged.write.mode("overwrite")
+        rows.repartition(BUCKETS, "bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
-        .parquet(f"{table_path}/data")
+        .parquet(folder)
     )
-    _remove(spark, staging)
 
 
 def _read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
