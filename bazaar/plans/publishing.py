@@ -41,13 +41,23 @@ def monthly_report(detail_orders: DataFrame, detail_payments: DataFrame, etl_tim
     return om.join(ds, "order_month", "inner").select(*[f.name for f in MONTHLY_REPORT.fields])
 
 
+REPORT_MARK = "_monthly_report"
+
+
 def publish_csv(report: DataFrame, folder: str) -> None:
     """Write ``report`` as one comma-separated file with a header, months ascending.
 
     The report holds one row per month, so a single ordered file is small by
     construction. NULL is written as an empty field; decimals keep their two
-    places. An existing folder is replaced.
+    places. A folder this function published before is replaced; any other
+    existing folder is left alone and the call fails.
     """
+    spark = report.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{REPORT_MARK}")
+    if fs.exists(path) and not fs.exists(mark):
+        raise FileExistsError(f"{folder} exists and does not hold a published monthly report")
     (
         report.orderBy("order_month")
         .coalesce(1)
@@ -56,6 +66,7 @@ def publish_csv(report: DataFrame, folder: str) -> None:
         .option("nullValue", "")
         .csv(folder)
     )
+    fs.create(mark, True).close()
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:

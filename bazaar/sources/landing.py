@@ -84,16 +84,6 @@ KINDS: dict[str, list[Field]] = {
 }
 
 
-def kind_of(file_name) -> Column:
-    """'orders', 'payments' or 'items' from the file name prefix, else NULL."""
-    name = F.col(file_name) if isinstance(file_name, str) else file_name
-    out = None
-    for kind in KINDS:
-        cond = name.startswith(kind + "_")
-        out = F.when(cond, F.lit(kind)) if out is None else out.when(cond, F.lit(kind))
-    return out
-
-
 def clean_line(line) -> Column:
     """The line without a trailing carriage return and a leading byte-order mark."""
     text = F.col(line) if isinstance(line, str) else line

@@ -70,3 +70,22 @@ JOBS = {
 def test_job_matches_sql(spark, small_dir, odd_dir, name, which):
     folder = small_dir if which == "small" else odd_dir
     assert_matches(JOBS[name](spark, folder), folder, expected_sql(name))
+
+
+def test_report_replaces_only_its_own_folder(spark, small_dir, tmp_path):
+    from bazaar.plans.detail import clean_orders, clean_payments
+    from bazaar.sources.tables import raw_orders, raw_payments
+
+    report = publishing.monthly_report(clean_orders(raw_orders(spark, small_dir)), clean_payments(raw_payments(spark, small_dir)))
+    folder = str(tmp_path / "report")
+    publishing.publish_csv(report, folder)
+    publishing.publish_csv(report, folder)
+    lines = [line for f in (tmp_path / "report").glob("part-*.csv") for line in f.read_text().splitlines()]
+    assert lines[0].startswith("order_month,total_orders")
+    assert lines[1:] == sorted(lines[1:])
+    other = tmp_path / "other"
+    other.mkdir()
+    (other / "keep.txt").write_text("not a report")
+    with pytest.raises(FileExistsError):
+        publishing.publish_csv(report, str(other))
+    assert (other / "keep.txt").exists()
