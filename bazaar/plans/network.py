@@ -33,7 +33,6 @@ def basket_product_pairs(items: DataFrame, min_orders: int = 3) -> DataFrame:
         .distinct()
     )
     product_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = baskets.agg(F.count_distinct("order_id").alias("total"))
     frequent = baskets.join(product_orders.where(F.col("n") >= min_orders).select("product_id"), "product_id", "left_semi")
     sizes = frequent.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
     keyed = frequent.join(sizes, "order_id").withColumn(
@@ -54,8 +53,9 @@ def basket_product_pairs(items: DataFrame, min_orders: int = 3) -> DataFrame:
     kept = counted.where(F.col("orders") >= min_orders)
     a = product_orders.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a"))
     b = product_orders.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b"))
-    out = kept.join(a, "product_a").join(b, "product_b").crossJoin(F.broadcast(total))
-    lift = F.col("orders").cast("double") * F.col("total") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    out = kept.join(a, "product_a").join(b, "product_b")
+    total = baskets.select("order_id").distinct().count()
+    lift = F.col("orders").cast("double") * F.lit(float(total)) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return out.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
 
 

@@ -102,19 +102,18 @@ def seller_revenue_pareto(items: DataFrame, head_share: int = 80) -> DataFrame:
         .groupBy("seller_id")
         .agg(F.sum("price").cast(AMOUNT).alias("revenue"))
     )
-    total = per_seller.agg(F.sum("revenue").alias("total"))
+    total = F.lit(per_seller.agg(F.sum("revenue")).first()[0]).cast(AMOUNT)
     ordered = globally_ordered(per_seller, F.desc_nulls_last("revenue"), F.asc("seller_id"))
     with_cum = running_sum(ordered, "revenue", "cum_revenue")
-    j = with_cum.crossJoin(F.broadcast(total))
     before = F.col("cum_revenue") - F.coalesce(F.col("revenue"), F.lit(0))
-    out = j.select(
+    out = with_cum.select(
         "seller_id",
         "revenue",
         F.col(POS).cast("bigint").alias("position"),
-        F.round(F.try_divide(F.col("cum_revenue") * F.lit(100).cast(DecimalType(3, 0)), F.col("total")), 4)
+        F.round(F.try_divide(F.col("cum_revenue") * F.lit(100).cast(DecimalType(3, 0)), total), 4)
         .cast(DecimalType(9, 4))
         .alias("cumulative_share"),
-        F.coalesce(before * F.lit(100).cast(DecimalType(3, 0)) < F.col("total") * F.lit(head_share), F.lit(False)).alias(
+        F.coalesce(before * F.lit(100).cast(DecimalType(3, 0)) < total * F.lit(head_share), F.lit(False)).alias(
             "in_head"
         ),
     )
@@ -352,17 +351,13 @@ def approx_top_sellers(items: DataFrame, share: float = 0.01) -> DataFrame:
     """Sellers holding at least ``share`` of item rows, with their item row counts.
 
     Counts per seller are exact: a partial aggregate per task reduces the hot
-    sellers before the shuffle, and the threshold compares against the total
-    computed in the same pass over a one-row aggregate.
+    sellers before the shuffle. The row total is one count read first, so
+    the threshold is a literal in the filter.
     """
     rows = items.where(F.col("seller_id").isNotNull())
+    n = rows.count()
     per_seller = rows.groupBy("seller_id").agg(F.count(F.lit(1)).alias("item_rows"))
-    total = per_seller.agg(F.sum("item_rows").alias("n"))
-    return (
-        per_seller.crossJoin(F.broadcast(total))
-        .where(F.col("item_rows") >= F.col("n") * F.lit(share))
-        .select("seller_id", "item_rows")
-    )
+    return per_seller.where(F.col("item_rows") >= F.lit(n * share)).select("seller_id", "item_rows")
 
 
 def run_approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -322,13 +322,12 @@ def payment_daily_watermark(stream: DataFrame, purchase_times: DataFrame, out: s
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         timed = batch.join(purchase_times, "order_id", "inner").persist()
-        carried = latest_before(spark, f"{out}/state", MARK_STATE, batch_id).select("max_purchase")
+        carried = latest_before(spark, f"{out}/state", MARK_STATE, batch_id).agg(F.max("max_purchase")).first()[0]
         per_load = timed.groupBy("etl_time").agg(F.max("purchase_time").alias("load_max"))
         earlier_loads = Window.orderBy("etl_time").rowsBetween(Window.unboundedPreceding, -1)
-        marks = (
-            per_load.withColumn("before", F.max("load_max").over(earlier_loads))
-            .crossJoin(F.broadcast(carried.agg(F.max("max_purchase").alias("carried"))))
-            .select("etl_time", (F.greatest("before", "carried") - F.expr(delay)).alias("mark"))
+        carried_col = F.lit(carried).cast(TimestampNTZType())
+        marks = per_load.select(
+            "etl_time", (F.greatest(F.max("load_max").over(earlier_loads), carried_col) - F.expr(delay)).alias("mark")
         )
         rows = timed.join(marks, "etl_time")
         late = F.coalesce(F.col("purchase_time") < F.col("mark"), F.lit(False))
@@ -340,19 +339,18 @@ def payment_daily_watermark(stream: DataFrame, purchase_times: DataFrame, out: s
         daily = before.unionByName(current).groupBy("purchase_date").agg(
             F.sum("payments").alias("payments"), F.sum("gmv").cast(WIDE).alias("gmv")
         )
-        state = timed.agg(F.max("purchase_time").alias("m")).crossJoin(carried.agg(F.max("max_purchase").alias("c"))).select(
-            F.greatest("m", "c").alias("max_purchase")
-        )
+        newest = timed.agg(F.max("purchase_time")).first()[0]
+        highest = max((v for v in (newest, carried) if v is not None), default=None)
+        state = spark.createDataFrame([(highest,)], MARK_STATE)
         write_batch(daily, f"{out}/daily", batch_id)
         write_batch(state, f"{out}/state", batch_id)
-        watermark = state.select((F.col("max_purchase") - F.expr(delay)).alias("watermark"))
         emitted = read_before(spark, f"{out}/emitted", DAILY, batch_id).select("purchase_date")
+        watermark = F.lit(highest).cast(TimestampNTZType()) - F.expr(delay)
         done = (
             spark.read.parquet(f"{out}/daily")
             .where(F.col(BATCH) == batch_id)
             .where(F.col("purchase_date").isNotNull())
-            .crossJoin(F.broadcast(watermark))
-            .where(F.date_add("purchase_date", 1).cast(TimestampNTZType()) <= F.col("watermark"))
+            .where(F.date_add("purchase_date", 1).cast(TimestampNTZType()) <= watermark)
             .join(emitted, "purchase_date", "left_anti")
             .select("purchase_date", "payments", "gmv")
         )
