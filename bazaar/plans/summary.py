@@ -87,16 +87,27 @@ def payment_summary_case_insensitive(detail_payments: DataFrame, etl_time: datet
     return conform(out, DWS_PAYMENT_SUMMARY, "dws_payment_summary")
 
 
-def _order_level(detail_orders: DataFrame) -> DataFrame:
-    """Order rows collapsed to (order_id, order_month) with row and status counts."""
+def status_is(value: str, collation: str | None = None):
+    """``order_status = value``, compared in ``collation`` when given (binary otherwise).
+
+    With ``collation='UNICODE_CI_AI'`` 'Delivered' counts as 'delivered';
+    spaces still count.
+    """
     status = F.col("order_status")
+    if collation:
+        return F.collate(status, collation) == F.collate(F.lit(value), collation)
+    return status == value
+
+
+def _order_level(detail_orders: DataFrame, collation: str | None = None) -> DataFrame:
+    """Order rows collapsed to (order_id, order_month) with row and status counts."""
     return (
         detail_orders.select("order_id", "order_status", month_label("order_purchase_timestamp").alias("order_month"))
         .groupBy("order_id", "order_month")
         .agg(
             F.count(F.lit(1)).alias("order_rows"),
-            count_where(status == "delivered").alias("delivered_rows"),
-            count_where(status == "canceled").alias("canceled_rows"),
+            count_where(status_is("delivered", collation)).alias("delivered_rows"),
+            count_where(status_is("canceled", collation)).alias("canceled_rows"),
         )
     )
 
@@ -109,14 +120,16 @@ def paid_per_order(detail_payments: DataFrame) -> DataFrame:
     )
 
 
-def order_monthly(detail_orders: DataFrame, detail_payments: DataFrame, etl_time: datetime | None = None) -> DataFrame:
+def order_monthly(
+    detail_orders: DataFrame, detail_payments: DataFrame, etl_time: datetime | None = None, collation: str | None = None
+) -> DataFrame:
     """One row per purchase month present on both sides of the order-payment join.
 
     ``monthly_gmv`` equals the sum of ``payment_value`` over every pair of an
     order row and a payment row with the same ``order_id``, computed as
     (order rows of the id in the month) x (sum paid for the id).
     """
-    orders = _order_level(detail_orders)
+    orders = _order_level(detail_orders, collation)
     paid = paid_per_order(detail_payments)
     joined = orders.join(paid, "order_id", "left")
     monthly = joined.groupBy("order_month").agg(
@@ -139,10 +152,10 @@ def order_monthly(detail_orders: DataFrame, detail_payments: DataFrame, etl_time
     return conform(out, DWS_ORDER_MONTHLY, "dws_order_monthly")
 
 
-def delivery_summary(detail_orders: DataFrame, etl_time: datetime | None = None) -> DataFrame:
+def delivery_summary(detail_orders: DataFrame, etl_time: datetime | None = None, collation: str | None = None) -> DataFrame:
     """One row per purchase month, the NULL month included."""
     g = detail_orders.groupBy(month_label("order_purchase_timestamp").alias("order_month")).agg(
-        count_where(F.col("order_status") == "delivered").alias("total_delivered"),
+        count_where(status_is("delivered", collation)).alias("total_delivered"),
         integer_mean("deliver_days").alias("avg_delivery_days"),
         count_where(F.col("is_late") == 1).alias("late_orders"),
     )

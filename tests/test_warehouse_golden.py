@@ -196,3 +196,19 @@ def test_exact_rounding(spark):
     many = [("o", i, "v", 1, D("0.01"), STAMP) for i in range(10000)] + [("o", i, "v", 1, D("0.00"), STAMP) for i in range(10001)]
     ps = summary.payment_summary(detail.clean_payments(_frame(spark, many, PAY_SCHEMA), STAMP), STAMP).collect()
     assert ps[0]["avg_amount"] == D("0.00")
+
+
+def test_status_collation(spark):
+    # Made-up rows: one 'Delivered' spelled with a capital, one 'delivered'.
+    schema = (
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+        "order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, "
+        "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz, etl_time timestamp_ntz"
+    )
+    t = datetime(2018, 5, 1)
+    orders = _frame(spark, [("o1", "c", "Delivered", t, None, None, None, None, STAMP), ("o2", "c", "delivered", t, None, None, None, None, STAMP)], schema)
+    pays = _frame(spark, [("o1", 1, "card", 1, D("1.00"), STAMP)], PAY_SCHEMA)
+    d_orders, d_pays = detail.clean_orders(orders, STAMP), detail.clean_payments(pays, STAMP)
+    assert summary.order_monthly(d_orders, d_pays, STAMP).first()["completed_orders"] == 1
+    assert summary.order_monthly(d_orders, d_pays, STAMP, collation="UNICODE_CI_AI").first()["completed_orders"] == 2
+    assert summary.delivery_summary(d_orders, STAMP, collation="UNICODE_CI_AI").first()["total_delivered"] == 2
