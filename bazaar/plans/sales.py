@@ -422,3 +422,36 @@ def shipping_limit_breaches(raw: DataFrame, items: DataFrame) -> DataFrame:
 
 def run_shipping_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     return shipping_limit_breaches(raw_orders(spark, source_dir), raw_items(spark, source_dir))
+
+
+def seller_cohort_retention(raw: DataFrame, items: DataFrame) -> DataFrame:
+    """Sellers by the month of their first sale, and how many sell again in each later month.
+
+    A seller sells in a month when one of its item rows belongs to an order
+    purchased that month (the order's earliest purchase time). Work is done
+    on one row per (seller, month) after a partial aggregate, so the hot
+    seller adds one row per month, not one per item.
+    """
+    active = (
+        _dated(items.where(F.col("seller_id").isNotNull()), raw)
+        .select("seller_id", "order_month")
+        .distinct()
+    )
+    first = active.groupBy("seller_id").agg(F.min("order_month").alias("cohort_month"))
+    months = lambda c: F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 6, 2).cast("int")
+    offsets = active.join(first, "seller_id").select(
+        "cohort_month", (months("order_month") - months("cohort_month")).alias("months_since"), "seller_id"
+    )
+    counts = offsets.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        F.col("months_since").cast("int").alias("months_since"),
+        "cohort_size",
+        "active",
+        percent("active", "cohort_size").cast(DecimalType(5, 2)).alias("retention"),
+    )
+
+
+def run_seller_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return seller_cohort_retention(raw_orders(spark, source_dir), raw_items(spark, source_dir))

@@ -58,6 +58,7 @@ JOBS = {
     "payment_value_outliers": sales.run_payment_value_outliers,
     "seller_delivery_performance": sales.run_seller_delivery_performance,
     "shipping_limit_breaches": sales.run_shipping_limit_breaches,
+    "seller_cohort_retention": sales.run_seller_cohort_retention,
     "export_monthly_report": publishing.run_export_monthly_report,
     "partitioned_detail_orders": publishing.run_partitioned_detail_orders,
     "incremental_detail_refresh": publishing.run_incremental_detail_refresh,
