@@ -6,8 +6,8 @@ previous row's values while the work stays spread over all tasks:
 
 1. ``orderBy`` range-partitions and sorts the rows (distributed sort);
 2. each row gets its partition id and its index within the partition, and the
-   result is checkpointed to the shared folder so the numbering is fixed even
-   if a task is retried;
+   result is written once to the shared folder and read back, so the
+   numbering is fixed even if a task is retried;
 3. per-partition totals (one row per partition, so bounded by the partition
    count) give each partition its offset; they are broadcast back.
 
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.session import ensure_checkpoint_dir
+from bazaar.session import materialize
 
 PID, IDX, POS = "_pid", "_idx", "_pos"
 
@@ -31,13 +31,12 @@ def globally_ordered(df: DataFrame, *order: Column | str) -> DataFrame:
     ``order`` must be a total order (end it with a unique key) for positions
     to be deterministic.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     sorted_rows = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias(PID),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(IDX),
     )
-    fixed = sorted_rows.checkpoint(eager=True)
+    fixed = materialize(sorted_rows, "ordered")
     sizes = fixed.groupBy(PID).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

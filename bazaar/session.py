@@ -51,3 +51,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder if it is not set yet."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This fixes the rows (and any numbering computed on them) and cuts the
+    lineage: later stages, retries and lost executors read the written files
+    instead of recomputing the plan. The folder is new for every call.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
