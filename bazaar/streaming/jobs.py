@@ -96,12 +96,21 @@ DEDUP_LOG = StructType(
 )
 
 
-def _same_content(left: DataFrame, right: DataFrame):
-    cond = None
-    for c in CONTENT:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
+def _stamped(stream: DataFrame) -> DataFrame:
+    """The stream with ``_seen``: the micro-batch's timestamp.
+
+    Inside a streaming query ``current_timestamp()`` is the micro-batch's
+    fixed timestamp, restored from the offset log when a batch is retried.
+    """
+    return stream.withColumn("_seen", F.current_timestamp())
+
+
+def _first_seen_marks():
+    """Aggregates marking the micro-batches a key was first and last seen in.
+
+    A key whose first and last marks are equal was first seen in this batch.
+    """
+    return [F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen")]
 
 
 def dedup_payments(stream: DataFrame, out: str) -> DataStreamWriter:
@@ -109,20 +118,19 @@ def dedup_payments(stream: DataFrame, out: str) -> DataStreamWriter:
 
     Copies are counted by Spark's streaming aggregation, whose state (one
     entry per distinct content, NULLs equal) is kept in the checkpoint; each
-    micro-batch receives the updated counts. A content not in the count log
-    of earlier batches is new and its first copy is appended.
+    micro-batch receives the updated counts. A content whose first-seen mark
+    is this batch's is new, and its first copy is appended; no earlier output
+    has to be read.
     """
-    counts = stream.groupBy(*CONTENT).agg(
-        F.min("etl_time").alias("first_etl_time"), F.count(F.lit(1)).alias("copies")
+    counts = _stamped(stream).groupBy(*CONTENT).agg(
+        F.min("etl_time").alias("first_etl_time"), F.count(F.lit(1)).alias("copies"), *_first_seen_marks()
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
-        earlier = read_before(spark, f"{out}/counts", DEDUP_LOG, batch_id)
-        first = batch.join(earlier, _same_content(batch, earlier), "left_anti")
+        first = batch.where(F.col("_first_seen") == F.col("_last_seen"))
         write_batch(first.select(*CONTENT, F.col("first_etl_time").alias("etl_time")), f"{out}/first_copies", batch_id)
-        write_batch(batch, f"{out}/counts", batch_id)
+        write_batch(batch.select(*CONTENT, "first_etl_time", "copies"), f"{out}/counts", batch_id)
         batch.unpersist()
 
     return counts.writeStream.outputMode("update").foreachBatch(write)
@@ -156,30 +164,30 @@ ALERTS = StructType(
 def late_order_alerts(stream: DataFrame, out: str) -> DataStreamWriter:
     """Append one alert per order the first time a feed row shows it delivered late.
 
-    Within a micro-batch the alert row is the late row of the earliest load,
-    then the most days late, then the greatest status; orders alerted by an
-    earlier batch are skipped.
+    A streaming aggregation keeps, per order, its best late row: the earliest
+    load, then the most days late, then the greatest status. An order whose
+    first-seen mark is this micro-batch's raises its alert now; orders
+    alerted before only update state.
     """
+    arrived, promised = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    late = _stamped(stream).where(
+        F.col("order_id").isNotNull() & (F.col("order_id") != "") & arrived.isNotNull() & promised.isNotNull() & (arrived > promised)
+    )
+    days = F.datediff(F.to_date(arrived), F.to_date(promised)).cast("int")
+    best = late.groupBy("order_id").agg(
+        F.max(
+            F.struct(
+                (-F.unix_seconds(F.col("etl_time").cast("timestamp"))).alias("earliest"),
+                days.alias("days_late"),
+                F.col("order_status").alias("order_status"),
+                F.col("etl_time").alias("etl_time"),
+            )
+        ).alias("a"),
+        *_first_seen_marks(),
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        arrived, promised = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
-        late = batch.where(
-            F.col("order_id").isNotNull() & (F.col("order_id") != "") & arrived.isNotNull() & promised.isNotNull() & (arrived > promised)
-        )
-        days = F.datediff(F.to_date(arrived), F.to_date(promised)).cast("int")
-        best = late.groupBy("order_id").agg(
-            F.max(
-                F.struct(
-                    (-F.unix_seconds(F.col("etl_time").cast("timestamp"))).alias("earliest"),
-                    days.alias("days_late"),
-                    F.col("order_status").alias("order_status"),
-                    F.col("etl_time").alias("etl_time"),
-                )
-            ).alias("a")
-        )
-        earlier = read_before(spark, out, ALERTS, batch_id).select("order_id")
-        new = best.join(earlier, "order_id", "left_anti").select(
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(
             "order_id",
             F.col("a.etl_time").alias("alert_etl_time"),
             F.col("a.days_late").alias("days_late"),
@@ -187,7 +195,7 @@ def late_order_alerts(stream: DataFrame, out: str) -> DataStreamWriter:
         )
         write_batch(new, out, batch_id)
 
-    return stream.writeStream.foreachBatch(write)
+    return best.writeStream.outputMode("update").foreachBatch(write)
 
 
 def run_stream_late_order_alerts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -51,6 +51,11 @@ CASES = {
         ),
         lambda spark, root: jobs.daily_watermark_result(spark, f"{root}/out"),
     ),
+    "alerts": (
+        lambda spark, d: {"orders": (raw_orders(spark, d), "etl_time", "feed")},
+        lambda spark, d, root: jobs.late_order_alerts(jobs.feed_stream(spark, f"{root}/feed", RAW_ORDERS), f"{root}/alerts"),
+        lambda spark, root: jobs.read_all(spark, f"{root}/alerts", jobs.ALERTS).drop("batch_id"),
+    ),
     "ingest": (
         lambda spark, d: {"landing": (landing_lines(spark, d), "arrived_at", "feed")},
         lambda spark, d, root: jobs.ingest_landing(jobs.feed_stream(spark, f"{root}/feed", LANDING_EXPORT_LINES), f"{root}/out"),
@@ -71,3 +76,18 @@ def test_replayed_batch_changes_nothing(spark, small_dir, case):
     _uncommit_last(checkpoint)
     once()
     assert _rows(result(spark, root)) == before
+
+
+def test_first_copies_once_after_retry(spark, small_dir):
+    feeds_of, build, result = CASES["dedup"]
+    root = run_folder(spark, "recovery-first-copies")
+    checkpoint = f"{root}/checkpoint"
+    feeds = {k: (df, col, f"{root}/{sub}") for k, (df, col, sub) in feeds_of(spark, small_dir).items()}
+    once = lambda: jobs.run_until_caught_up(build(spark, small_dir, root), checkpoint)
+    replay(feeds, 3, once)
+    _uncommit_last(checkpoint)
+    once()
+    firsts = spark.read.parquet(f"{root}/out/first_copies").drop("batch_id")
+    counts = result(spark, root).select(*jobs.CONTENT, "first_etl_time")
+    assert firsts.count() == counts.count()
+    assert _rows(firsts) == _rows(counts)
