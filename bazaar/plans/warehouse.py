@@ -88,6 +88,45 @@ def build(
 RAW_TABLES = {"orders": "raw_orders", "payments": "raw_order_payments", "items": "raw_order_items"}
 
 
+def load_export(spark: SparkSession, path: str, kind: str, etl_time: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed raw rows of the ``kind`` export files under ``path``, and one status row per file.
+
+    A file with any bad line is refused whole. The rows carry one
+    ``etl_time`` and are checked against the raw table's declared types.
+    """
+    table = RAW_TABLES[kind]
+    rows = read_export_files(spark, path, kind)
+    status = rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"), count_where(F.col("reason").isNotNull()).alias("bad_lines")
+    )
+    good = status.where(F.col("bad_lines") == 0).select("file_name")
+    accepted = rows.join(good, "file_name", "left_semi").drop("file_name", "reason")
+    typed = conform(accepted.withColumn("etl_time", etl_stamp(etl_time or now_stamp())), TABLE_SCHEMAS[table], table)
+    files = status.select(
+        F.lit(kind).alias("kind"),
+        "file_name",
+        "rows",
+        "bad_lines",
+        F.when(F.col("bad_lines") == 0, "loaded").otherwise("rejected").alias("status"),
+    )
+    return typed, files
+
+
+def load_orders(spark: SparkSession, path: str, etl_time: datetime | None = None) -> DataFrame:
+    """Raw order rows from order export files (files with a bad line are left out)."""
+    return load_export(spark, path, "orders", etl_time)[0]
+
+
+def load_payments(spark: SparkSession, path: str, etl_time: datetime | None = None) -> DataFrame:
+    """Raw payment rows from payment export files (files with a bad line are left out)."""
+    return load_export(spark, path, "payments", etl_time)[0]
+
+
+def load_items(spark: SparkSession, path: str, etl_time: datetime | None = None) -> DataFrame:
+    """Raw item rows from item export files (files with a bad line are left out)."""
+    return load_export(spark, path, "items", etl_time)[0]
+
+
 def load_raw_files(
     wh: Warehouse, paths: dict[str, str], mode: str = "overwrite", etl_time: datetime | None = None
 ) -> DataFrame:
@@ -102,23 +141,10 @@ def load_raw_files(
     statuses = []
     for kind, path in paths.items():
         table = RAW_TABLES[kind]
-        rows = read_export_files(wh.spark, path, kind)
-        status = rows.groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("rows"), count_where(F.col("reason").isNotNull()).alias("bad_lines")
-        )
-        good = status.where(F.col("bad_lines") == 0).select("file_name")
-        accepted = rows.join(good, "file_name", "left_semi").drop("file_name", "reason")
+        typed, files = load_export(wh.spark, path, kind, stamp)
         wh.create_table(table)
-        _write(wh, table, conform(accepted.withColumn("etl_time", etl_stamp(stamp)), TABLE_SCHEMAS[table], table), mode)
-        statuses.append(
-            status.select(
-                F.lit(kind).alias("kind"),
-                "file_name",
-                "rows",
-                "bad_lines",
-                F.when(F.col("bad_lines") == 0, "loaded").otherwise("rejected").alias("status"),
-            )
-        )
+        _write(wh, table, typed, mode)
+        statuses.append(files)
     out = statuses[0]
     for part in statuses[1:]:
         out = out.unionByName(part)
