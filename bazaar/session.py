@@ -29,16 +29,16 @@ def build_session(app_name: str = "bazaar", master: str | None = None, **conf: s
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder jobs write checkpoints, staging tables and stream state to.
 
-    Jobs write checkpoints, staging tables and stream state here, never to a
-    machine-local folder, so a lost executor or a restarted driver finds them.
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder) when
+    set; otherwise a ``_work`` folder under ``spark.sql.warehouse.dir``, the
+    storage the session's tables already live in. Never a machine-local
+    temporary folder, so a lost executor or a restarted driver finds them.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
     return folder.rstrip("/")
 
 
