@@ -52,15 +52,21 @@ def _in_partition() -> Window:
 
 
 def running_sum(ordered: DataFrame, value: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over this row and all rows before it."""
+    """Add ``name``: the sum of ``value`` over this row and all rows before it.
+
+    NULL values are skipped; the sum is NULL until the first non-NULL value.
+    """
     local = ordered.withColumn("_local", F.sum(value).over(_in_partition().rowsBetween(Window.unboundedPreceding, 0)))
     totals = ordered.groupBy(PID).agg(F.sum(value).alias("_total"))
     before = Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(PID, F.sum("_total").over(before).alias("_prefix"))
     out = local.join(F.broadcast(prefix), PID)
-    return out.withColumn(
-        name, F.when(F.col("_prefix").isNull(), F.col("_local")).otherwise(F.col("_prefix") + F.col("_local"))
-    ).drop("_local", "_prefix")
+    summed = (
+        F.when(F.col("_prefix").isNull(), F.col("_local"))
+        .when(F.col("_local").isNull(), F.col("_prefix"))
+        .otherwise(F.col("_prefix") + F.col("_local"))
+    )
+    return out.withColumn(name, summed).drop("_local", "_prefix")
 
 
 def previous_values(ordered: DataFrame, cols: list[str], prefix: str = "prev_") -> DataFrame:
