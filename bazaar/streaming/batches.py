@@ -64,3 +64,36 @@ def latest_rows(log: DataFrame, key: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in key and c != BATCH]
     picked = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return picked.select(*key, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def current_before(
+    spark: SparkSession,
+    log: str,
+    snapshots: str,
+    schema: StructType,
+    key: list[str],
+    batch_id: int,
+    snapshot_before: int | None = None,
+) -> DataFrame:
+    """Latest row per key as of the start of ``batch_id``.
+
+    Reads the newest snapshot written before ``snapshot_before`` (default
+    ``batch_id``) and only the log partitions after it, so the work is
+    bounded by the keyed state plus the batches since the snapshot, not by
+    the whole history.
+    """
+    snap = latest_before(spark, snapshots, schema, batch_id if snapshot_before is None else snapshot_before)
+    since = snap.agg(F.max(BATCH)).first()[0]
+    recent = read_before(spark, log, schema, batch_id)
+    if since is not None:
+        recent = recent.where(F.col(BATCH) > since)
+    return latest_rows(snap.unionByName(recent), key)
+
+
+def snapshot_every(
+    spark: SparkSession, log: str, snapshots: str, schema: StructType, key: list[str], batch_id: int, every: int
+) -> None:
+    """After ``batch_id`` is logged, write a snapshot of the latest rows every ``every`` batches."""
+    if (batch_id + 1) % every == 0:
+        state = current_before(spark, log, snapshots, schema, key, batch_id + 1, snapshot_before=batch_id)
+        write_batch(state, snapshots, batch_id)

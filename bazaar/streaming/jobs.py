@@ -39,10 +39,21 @@ from bazaar.schemas import RAW_ORDER_PAYMENTS, RAW_ORDERS, conform
 from bazaar.session import run_folder
 from bazaar.sources.landing import KINDS, parse_kind
 from bazaar.sources.tables import LANDING_EXPORT_LINES, landing_lines, raw_orders, raw_payments
-from bazaar.streaming.batches import BATCH, latest_before, latest_rows, read_all, read_before, write_batch
+from bazaar.streaming.batches import (
+    BATCH,
+    current_before,
+    latest_before,
+    latest_rows,
+    read_all,
+    read_before,
+    snapshot_every,
+    write_batch,
+)
 from bazaar.streaming.replay import replay
 
 SLICES = 4
+# Micro-batches between snapshots of a job's per-key state log.
+SNAPSHOT_EVERY = 2
 WIDE = DecimalType(22, 2)
 
 
@@ -244,6 +255,9 @@ def monthly_gmv(orders: DataFrame, payments: DataFrame, out: str) -> DataStreamW
     payment row count and the paid sum, whichever feed brings them. Each
     micro-batch receives the orders whose figures changed; the monthly table
     moves by the difference between their new and previous contributions.
+    Previous figures come from the newest per-order snapshot and the log of
+    the batches since, so a batch reads the per-order state, not the whole
+    history.
     """
     events = orders.select(
         "order_id",
@@ -271,8 +285,8 @@ def monthly_gmv(orders: DataFrame, payments: DataFrame, out: str) -> DataStreamW
     def write(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         changed = changed.persist()
-        log = read_before(spark, f"{out}/orders", PER_ORDER, batch_id)
-        previous = latest_rows(log.join(changed.select("order_id"), "order_id", "left_semi"), ["order_id"])
+        state = current_before(spark, f"{out}/orders", f"{out}/order_snapshots", PER_ORDER, ["order_id"], batch_id)
+        previous = state.join(changed.select("order_id"), "order_id", "left_semi")
         before = latest_before(spark, f"{out}/monthly", MONTHLY, batch_id).drop(BATCH)
         monthly = (
             before.unionByName(_contribution(changed, 1))
@@ -283,6 +297,7 @@ def monthly_gmv(orders: DataFrame, payments: DataFrame, out: str) -> DataStreamW
         )
         write_batch(monthly, f"{out}/monthly", batch_id)
         write_batch(changed, f"{out}/orders", batch_id)
+        snapshot_every(spark, f"{out}/orders", f"{out}/order_snapshots", PER_ORDER, ["order_id"], batch_id, SNAPSHOT_EVERY)
         changed.unpersist()
 
     return per_order.writeStream.outputMode("update").foreachBatch(write)
