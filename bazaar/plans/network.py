@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.session import ensure_checkpoint_dir
+from bazaar.session import materialize
 from bazaar.sources.tables import raw_items, raw_orders
 
 # Products per join key when splitting a large basket for the pair self-join.
@@ -100,33 +100,43 @@ def _graph(orders: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return people.unionByName(order_nodes), edges
 
 
+def _least(a, b):
+    """The smaller of two labels, NULL only when both are."""
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.least(a, b))
+
+
 def propagate_min_label(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Give every node the least label in its connected component.
 
     Each round sends every node's label to its neighbours and keeps the least
-    (NULL labels lose). Messages are reduced per node with a partial
-    aggregate, so a node with very many neighbours is reduced inside each
-    task. Labels are checkpointed each round to the shared folder, cutting
-    the lineage; rounds stop when no label changes.
+    (NULL labels lose), then lets every node take its label's own label
+    (pointer jumping), which shortens the remaining distance to the least
+    label geometrically. Labels are always names of nodes in the same
+    component and only decrease, so the fixed point is the component's least
+    label. Messages are reduced per node with a partial aggregate, so a node
+    with very many neighbours is reduced inside each task; the jump is a join
+    on the label, whose hot labels adaptive execution splits. Labels are
+    written each round to the shared folder and read back, cutting the
+    lineage; rounds stop when no label changes.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("node", "label").checkpoint()
+    labels = materialize(nodes.select("node", "label"), "labels")
     for _ in range(max_rounds):
         sent = edges.join(labels, edges["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         best = sent.where(F.col("label").isNotNull()).groupBy("node").agg(F.min("label").alias("best"))
-        new = (
-            labels.join(best, "node", "left")
-            .select(
+        stepped = labels.join(best, "node", "left").select(
+            "node", F.col("label").alias("old"), _least(F.col("label"), F.col("best")).alias("label")
+        )
+        hops = stepped.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))
+        jumped = stepped.join(hops, stepped["label"] == hops["hop"], "left").select(
+            "node", "old", _least(F.col("label"), F.col("hop_label")).alias("label")
+        )
+        new = materialize(
+            jumped.select(
                 "node",
-                F.when(F.col("label").isNull(), F.col("best"))
-                .when(F.col("best").isNull(), F.col("label"))
-                .otherwise(F.least("label", "best"))
-                .alias("label"),
-                (F.col("best").isNotNull() & (F.col("label").isNull() | (F.col("best") < F.col("label")))).alias(
-                    "changed"
-                ),
-            )
-            .checkpoint()
+                "label",
+                (F.col("label").isNotNull() & (F.col("old").isNull() | (F.col("label") < F.col("old")))).alias("changed"),
+            ),
+            "labels",
         )
         labels = new.select("node", "label")
         if new.where(F.col("changed")).isEmpty():

@@ -88,3 +88,22 @@ def test_large_basket_is_split(spark):
     got = network.basket_product_pairs(spark.createDataFrame(rows)).collect()
     assert len(got) == 150 * 149 // 2
     assert all(r["orders"] == 3 and r["orders_a"] == 3 and r["lift"] == 1.0 for r in got)
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # Made-up chain: customer i and seller i share order a_i, seller i and
+    # customer i+1 share order b_i, so the path through order nodes is about
+    # 200 nodes long; without pointer jumping it would need that many rounds.
+    n = 50
+    orders = spark.createDataFrame(
+        [Row(order_id=f"a{i}", customer_id=f"c{i:03d}") for i in range(n)]
+        + [Row(order_id=f"b{i}", customer_id=f"c{i + 1:03d}") for i in range(n - 1)]
+    )
+    items = spark.createDataFrame(
+        [Row(order_id=f"a{i}", seller_id=f"s{i:03d}") for i in range(n)]
+        + [Row(order_id=f"b{i}", seller_id=f"s{i:03d}") for i in range(n - 1)]
+    )
+    nodes, edges = network._graph(orders, items)
+    labels = network.propagate_min_label(nodes, edges, max_rounds=30)
+    people = {r["node"]: r["label"] for r in labels.collect() if not r["node"].startswith("order:")}
+    assert len(people) == 2 * n and set(people.values()) == {"customer:c000"}
