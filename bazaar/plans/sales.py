@@ -455,3 +455,37 @@ def seller_cohort_retention(raw: DataFrame, items: DataFrame) -> DataFrame:
 
 def run_seller_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return seller_cohort_retention(raw_orders(spark, source_dir), raw_items(spark, source_dir))
+
+
+def installment_share_monthly(raw: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per purchase month: how much is paid in installments.
+
+    Payment rows whose order has a purchase time (earliest per order), repeats
+    kept: rows, rows with more than one installment, the share of paid value
+    in those rows (NULL when the month's value is 0) and their mean number of
+    installments, both rounded half away from zero to 2 places.
+    """
+    p = _dated_payments(raw, payments)
+    split = F.col("payment_installments") > 1
+    g = p.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("payment_rows"),
+        count_where(split).alias("installment_rows"),
+        F.sum(F.when(split, F.col("payment_value"))).alias("_split_value"),
+        F.sum("payment_value").alias("_value"),
+        F.sum(F.when(split, F.col("payment_installments").cast(DecimalType(19, 0)))).alias("_installments"),
+    )
+    return g.select(
+        "order_month",
+        "payment_rows",
+        "installment_rows",
+        F.round(
+            F.try_divide(F.coalesce(F.col("_split_value"), F.lit(0)) * F.lit(100).cast(DecimalType(3, 0)), F.nullif(F.col("_value"), F.lit(0))), 2
+        )
+        .cast(DecimalType(5, 2))
+        .alias("installment_value_share"),
+        exact_mean("_installments", "installment_rows").cast(DecimalType(7, 2)).alias("avg_installments"),
+    )
+
+
+def run_installment_share_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return installment_share_monthly(raw_orders(spark, source_dir), raw_payments(spark, source_dir))

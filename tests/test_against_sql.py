@@ -59,6 +59,8 @@ JOBS = {
     "seller_delivery_performance": sales.run_seller_delivery_performance,
     "shipping_limit_breaches": sales.run_shipping_limit_breaches,
     "seller_cohort_retention": sales.run_seller_cohort_retention,
+    "installment_share_monthly": sales.run_installment_share_monthly,
+    "delivery_estimate_accuracy": orders.run_delivery_estimate_accuracy,
     "export_monthly_report": publishing.run_export_monthly_report,
     "partitioned_detail_orders": publishing.run_partitioned_detail_orders,
     "incremental_detail_refresh": publishing.run_incremental_detail_refresh,
