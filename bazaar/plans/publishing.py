@@ -88,8 +88,9 @@ PARTITIONED_TABLE = "dwd_orders_by_month"
 def write_orders_by_month(wh: Warehouse, detail_orders: DataFrame) -> None:
     """Write detail orders into a table partitioned by purchase month.
 
-    Only the months present in ``detail_orders`` are replaced (dynamic
-    partition overwrite); other months stay as they are.
+    Only the months present in ``detail_orders`` are replaced: the table is
+    declared with dynamic partition overwrite, whatever the session's
+    default, so other months stay as they are.
     """
     wh.create_database()
     spark = wh.spark
@@ -97,11 +98,11 @@ def write_orders_by_month(wh: Warehouse, detail_orders: DataFrame) -> None:
         schema = StructType(DWD_ORDERS.fields + [StructField("order_month", StringType(), True, {"comment": "purchase month yyyy-MM"})])
         spark.sql(
             f"CREATE TABLE {wh.name(PARTITIONED_TABLE)} ({column_ddl(schema)}) USING parquet "
+            f"OPTIONS ('partitionOverwriteMode' 'dynamic') "
             f"PARTITIONED BY (order_month) COMMENT 'detail orders partitioned by purchase month' "
             f"LOCATION '{wh.location(PARTITIONED_TABLE)}'"
         )
     rows = detail_orders.withColumn("order_month", month_label("order_purchase_timestamp"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rows.write.insertInto(wh.name(PARTITIONED_TABLE), overwrite=True)
 
 
@@ -141,7 +142,7 @@ def _create_refreshed(wh: Warehouse, table: str) -> None:
     wh.create_database()
     wh.spark.sql(
         f"CREATE TABLE {wh.name(table)} ({column_ddl(StructType(schema.fields + [mark]))}) USING parquet "
-        f"PARTITIONED BY ({MARK}) COMMENT 'detail rows, one partition per refresh' LOCATION '{wh.location(table)}'"
+        f"OPTIONS ('partitionOverwriteMode' 'dynamic') PARTITIONED BY ({MARK}) COMMENT 'detail rows, one partition per refresh' LOCATION '{wh.location(table)}'"
     )
 
 
@@ -167,7 +168,6 @@ def refresh_detail(wh: Warehouse, table: str, raw: DataFrame, etl_time: datetime
     if upto is None:
         return
     rows = make(new, etl_time or now_stamp()).withColumn(MARK, F.lit(upto).cast(REFRESHED_MARK_TYPE))
-    wh.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rows.write.insertInto(wh.name(table), overwrite=True)
 
 

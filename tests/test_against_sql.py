@@ -92,3 +92,24 @@ def test_report_replaces_only_its_own_folder(spark, small_dir, tmp_path):
     with pytest.raises(FileExistsError):
         publishing.publish_csv(report, str(other))
     assert (other / "keep.txt").exists()
+
+
+def test_rewriting_one_month_keeps_the_others(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from bazaar.operators.tables import scratch_warehouse
+    from bazaar.plans.detail import clean_orders
+    from bazaar.sources.tables import raw_orders
+
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        wh = scratch_warehouse(spark, "months")
+        detail_orders = clean_orders(raw_orders(spark, small_dir))
+        publishing.write_orders_by_month(wh, detail_orders)
+        before = {r["order_month"]: r["rows"] for r in publishing.partition_report(wh).collect()}
+        one = detail_orders.where(F.substring(F.col("order_purchase_timestamp").cast("string"), 1, 7) == "2018-01").limit(3)
+        publishing.write_orders_by_month(wh, one)
+        after = {r["order_month"]: r["rows"] for r in publishing.partition_report(wh).collect()}
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    assert after == {**before, "2018-01": 3}

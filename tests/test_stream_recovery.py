@@ -91,3 +91,18 @@ def test_first_copies_once_after_retry(spark, small_dir):
     counts = result(spark, root).select(*jobs.CONTENT, "first_etl_time")
     assert firsts.count() == counts.count()
     assert _rows(firsts) == _rows(counts)
+
+
+def test_batch_writes_replace_only_their_partition_in_static_mode(spark, tmp_path):
+    from bazaar.streaming.batches import write_batch
+
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        folder = str(tmp_path / "log")
+        write_batch(spark.range(3), folder, 0)
+        write_batch(spark.range(5), folder, 1)
+        write_batch(spark.range(2), folder, 1)
+        counts = {r["batch_id"]: r["count"] for r in spark.read.parquet(folder).groupBy("batch_id").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    assert counts == {0: 3, 1: 2}
