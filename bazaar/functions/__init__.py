@@ -17,6 +17,7 @@ from bazaar.functions.expressions import (
     now_stamp,
     percent,
     seconds_between,
+    wall_seconds,
 )
 
 __all__ = [
@@ -36,4 +37,5 @@ __all__ = [
     "now_stamp",
     "percent",
     "seconds_between",
+    "wall_seconds",
 ]

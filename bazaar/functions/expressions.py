@@ -90,9 +90,20 @@ def hours(seconds, scale: int = 2) -> Column:
     return F.round(_c(seconds).cast(DecimalType(38, 6)) / F.lit(3600).cast(DecimalType(4, 0)), scale)
 
 
+def wall_seconds(ts) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a wall-clock timestamp, using no time zone.
+
+    Calendar days times 86,400 plus the time of day, so daylight-saving
+    changes of the session's zone never move the result.
+    """
+    t = _c(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 def seconds_between(later, earlier) -> Column:
-    """Whole seconds from ``earlier`` to ``later`` (negative when reversed)."""
-    return F.unix_seconds(_c(later).cast("timestamp")) - F.unix_seconds(_c(earlier).cast("timestamp"))
+    """Whole seconds from ``earlier`` to ``later`` (negative when reversed), zone-free."""
+    return wall_seconds(later) - wall_seconds(earlier)
 
 
 def nonnull_count(*cols) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from bazaar.functions import count_where, deliver_days, exact_mean, item_amount, late_flag, month_label, percent
+from bazaar.functions import count_where, deliver_days, exact_mean, item_amount, late_flag, month_label, percent, seconds_between
 from bazaar.operators.ordering import POS, drop_ordering, globally_ordered, running_sum
 from bazaar.operators.versions import current_versions, earliest_purchase
 from bazaar.sources.tables import raw_items, raw_orders, raw_payments
@@ -411,7 +411,7 @@ def shipping_limit_breaches(raw: DataFrame, items: DataFrame) -> DataFrame:
     handoff, limit = F.col("order_delivered_carrier_date"), F.col("shipping_limit_date")
     checked = handoff.isNotNull() & limit.isNotNull()
     breached = checked & (handoff > limit)
-    over = F.unix_seconds(handoff.cast("timestamp")) - F.unix_seconds(limit.cast("timestamp"))
+    over = seconds_between(handoff, limit)
     g = rows.groupBy("seller_id", month_label("order_purchase_timestamp").alias("order_month")).agg(
         count_where(checked).alias("checked"),
         count_where(breached).alias("breached"),

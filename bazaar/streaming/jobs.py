@@ -32,7 +32,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from bazaar.functions import now_stamp
+from bazaar.functions import now_stamp, wall_seconds
 from bazaar.operators.versions import current_versions, earliest_purchase, merge_versions
 from bazaar.plans.loads import RAW_SCHEMA, RAW_TABLE, accepted, file_status
 from bazaar.schemas import RAW_ORDER_PAYMENTS, RAW_ORDERS, conform
@@ -188,7 +188,7 @@ def late_order_alerts(stream: DataFrame, out: str) -> DataStreamWriter:
     best = late.groupBy("order_id").agg(
         F.max(
             F.struct(
-                (-F.unix_seconds(F.col("etl_time").cast("timestamp"))).alias("earliest"),
+                (-wall_seconds("etl_time")).alias("earliest"),
                 days.alias("days_late"),
                 F.col("order_status").alias("order_status"),
                 F.col("etl_time").alias("etl_time"),

@@ -106,3 +106,22 @@ def test_repartitioning_changes_nothing(spark, order_rows, pay_rows, parts):
         ]
 
     assert run(o, p) == run(o.repartition(parts), p.repartition(parts + 1))
+
+
+def test_second_differences_ignore_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from bazaar.functions import seconds_between
+
+    # Made-up times around the 2018-11-04 daylight-saving change in Sao Paulo.
+    df = spark.createDataFrame(
+        [(datetime(2018, 11, 3, 23, 30), datetime(2018, 11, 4, 1, 30)), (datetime(1969, 12, 31, 23, 0), datetime(1970, 1, 1, 1, 0))],
+        "a timestamp_ntz, b timestamp_ntz",
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = [r[0] for r in df.select(seconds_between(F.col("b"), F.col("a"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [7200, 7200]
