@@ -178,6 +178,9 @@ def _checked(value: Column, field: StructField, table: str) -> Column:
         bound = F.lit(10 ** (dtype.precision - dtype.scale)).cast(DecimalType(38, 0))
         rounded = F.round(value.cast(DecimalType(38, 10)), dtype.scale)
         checks.append((F.abs(rounded) >= bound, f"value out of range for {dtype.simpleString()} in {where}"))
+    if isinstance(dtype, (ByteType, IntegerType)):
+        low, high = (-128, 127) if isinstance(dtype, ByteType) else (-(2**31), 2**31 - 1)
+        checks.append(((value < F.lit(low)) | (value > F.lit(high)), f"value out of range for {dtype.simpleString()} in {where}"))
     out = value.cast(dtype)
     for cond, message in reversed(checks):
         out = F.when(cond, F.raise_error(F.lit(message)).cast(dtype)).otherwise(out)
@@ -187,8 +190,9 @@ def _checked(value: Column, field: StructField, table: str) -> Column:
 def conform(df: DataFrame, schema: StructType, table: str = "table") -> DataFrame:
     """Cast ``df`` to ``schema`` by name, in schema order, enforcing its rules.
 
-    Integer and decimal casts run under ANSI mode, so an overflowing count
-    fails as well. The returned frame carries the field comments.
+    Integer and decimal ranges are checked explicitly, so an overflowing count
+    fails whether or not the session runs in ANSI mode. The returned frame
+    carries the field comments.
     """
     cols = []
     for field in schema.fields:
