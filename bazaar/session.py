@@ -47,12 +47,6 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/bazaar/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared folder if it is not set yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
-
-
 def materialize(df, label: str):
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
