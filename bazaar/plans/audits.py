@@ -37,6 +37,7 @@ def source_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the source row counts job over the raw tables in ``source_dir`` (see ``source_row_counts``)."""
     return source_row_counts(
         {
             "raw_orders": raw_orders(spark, source_dir),
@@ -55,6 +56,7 @@ def split_payment_audit(payments: DataFrame) -> DataFrame:
 
 
 def run_split_payment_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the split payment audit job over the raw tables in ``source_dir`` (see ``split_payment_audit``)."""
     return split_payment_audit(raw_payments(spark, source_dir))
 
 
@@ -104,6 +106,7 @@ def join_fanout_audit(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def run_join_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the join fanout audit job over the raw tables in ``source_dir`` (see ``join_fanout_audit``)."""
     return join_fanout_audit(raw_orders(spark, source_dir), raw_payments(spark, source_dir))
 
 
@@ -146,6 +149,7 @@ def amount_gap(items: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def run_amount_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the amount gap job over the raw tables in ``source_dir`` (see ``amount_gap``)."""
     return amount_gap(raw_items(spark, source_dir), raw_payments(spark, source_dir))
 
 
@@ -159,6 +163,7 @@ def status_monthly_counts(orders: DataFrame) -> DataFrame:
 
 
 def run_status_monthly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the status monthly counts job over the raw tables in ``source_dir`` (see ``status_monthly_counts``)."""
     return status_monthly_counts(raw_orders(spark, source_dir))
 
 
@@ -174,6 +179,7 @@ def payments_with_order_month(orders: DataFrame, payments: DataFrame) -> DataFra
 
 
 def run_payments_with_order_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the payments with order month job over the raw tables in ``source_dir`` (see ``payments_with_order_month``)."""
     return payments_with_order_month(raw_orders(spark, source_dir), raw_payments(spark, source_dir))
 
 
@@ -204,6 +210,7 @@ def orphan_audit(orders: DataFrame, payments: DataFrame, items: DataFrame) -> Da
 
 
 def run_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the orphan audit job over the raw tables in ``source_dir`` (see ``orphan_audit``)."""
     return orphan_audit(raw_orders(spark, source_dir), raw_payments(spark, source_dir), raw_items(spark, source_dir))
 
 
@@ -233,6 +240,7 @@ def duplicate_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_duplicate_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the duplicate row audit job over the raw tables in ``source_dir`` (see ``duplicate_row_audit``)."""
     return duplicate_row_audit(
         {
             "raw_orders": raw_orders(spark, source_dir),
@@ -273,6 +281,7 @@ def detail_constraint_audit(orders: DataFrame, payments: DataFrame, items: DataF
 
 
 def run_detail_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the detail constraint audit job over the raw tables in ``source_dir`` (see ``detail_constraint_audit``)."""
     return detail_constraint_audit(raw_orders(spark, source_dir), raw_payments(spark, source_dir), raw_items(spark, source_dir))
 
 
@@ -289,4 +298,5 @@ def late_load_profile(orders: DataFrame) -> DataFrame:
 
 
 def run_late_load_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the late load profile job over the raw tables in ``source_dir`` (see ``late_load_profile``)."""
     return late_load_profile(raw_orders(spark, source_dir))

@@ -30,6 +30,7 @@ def payment_mix(summary: DataFrame) -> DataFrame:
 
 
 def run_payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the payment mix job over the raw tables in ``source_dir`` (see ``payment_mix``)."""
     stamp = now_stamp()
     return payment_mix(payment_summary(clean_payments(raw_payments(spark, source_dir), stamp), stamp))
 
@@ -53,6 +54,7 @@ def gmv_trend(monthly: DataFrame) -> DataFrame:
 
 
 def run_gmv_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the GMV trend job over the raw tables in ``source_dir`` (see ``gmv_trend``)."""
     stamp = now_stamp()
     monthly = order_monthly(clean_orders(raw_orders(spark, source_dir), stamp), clean_payments(raw_payments(spark, source_dir), stamp), stamp)
     return gmv_trend(monthly)
@@ -70,5 +72,6 @@ def delivery_profile(delivery: DataFrame, threshold: float = 5) -> DataFrame:
 
 
 def run_delivery_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the delivery profile job over the raw tables in ``source_dir`` (see ``delivery_profile``)."""
     stamp = now_stamp()
     return delivery_profile(delivery_summary(clean_orders(raw_orders(spark, source_dir), stamp), stamp))

@@ -175,4 +175,5 @@ def run_quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the landing file audit job over the raw tables in ``source_dir`` (see ``landing_file_audit``)."""
     return landing_file_audit(landing_lines(spark, source_dir))

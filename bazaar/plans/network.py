@@ -60,6 +60,7 @@ def basket_product_pairs(items: DataFrame, min_orders: int = 3) -> DataFrame:
 
 
 def run_basket_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the basket product pairs job over the raw tables in ``source_dir`` (see ``basket_product_pairs``)."""
     return basket_product_pairs(raw_items(spark, source_dir))
 
 
@@ -156,4 +157,5 @@ def customer_seller_components(orders: DataFrame, items: DataFrame) -> DataFrame
 
 
 def run_customer_seller_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the customer seller components job over the raw tables in ``source_dir`` (see ``customer_seller_components``)."""
     return customer_seller_components(raw_orders(spark, source_dir), raw_items(spark, source_dir))

@@ -120,6 +120,7 @@ def partition_report(wh: Warehouse) -> DataFrame:
 
 
 def run_partitioned_detail_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the cleaned raw orders as a month-partitioned table in a fresh run folder and report its partitions."""
     wh = scratch_warehouse(spark, "orders-by-month")
     write_orders_by_month(wh, clean_orders(raw_orders(spark, source_dir)))
     return partition_report(wh)

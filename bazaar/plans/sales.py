@@ -53,6 +53,7 @@ def seller_monthly_sales(raw: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def run_seller_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the seller monthly sales job over the raw tables in ``source_dir`` (see ``seller_monthly_sales``)."""
     return seller_monthly_sales(raw_orders(spark, source_dir), raw_items(spark, source_dir))
 
 
@@ -70,6 +71,7 @@ def product_monthly_sales(raw: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def run_product_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the product monthly sales job over the raw tables in ``source_dir`` (see ``product_monthly_sales``)."""
     return product_monthly_sales(raw_orders(spark, source_dir), raw_items(spark, source_dir))
 
 
@@ -88,6 +90,7 @@ def top_products_by_month(product_sales: DataFrame, top: int = 10) -> DataFrame:
 
 
 def run_top_products_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the top products by month job over the raw tables in ``source_dir`` (see ``top_products_by_month``)."""
     return top_products_by_month(product_monthly_sales(raw_orders(spark, source_dir), raw_items(spark, source_dir)))
 
 
@@ -121,6 +124,7 @@ def seller_revenue_pareto(items: DataFrame, head_share: int = 80) -> DataFrame:
 
 
 def run_seller_revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the seller revenue pareto job over the raw tables in ``source_dir`` (see ``seller_revenue_pareto``)."""
     return seller_revenue_pareto(raw_items(spark, source_dir))
 
 
@@ -154,6 +158,7 @@ def daily_gmv_rolling(raw: DataFrame, payments: DataFrame, days: int = 7) -> Dat
 
 
 def run_daily_gmv_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the daily GMV rolling job over the raw tables in ``source_dir`` (see ``daily_gmv_rolling``)."""
     return daily_gmv_rolling(raw_orders(spark, source_dir), raw_payments(spark, source_dir))
 
 
@@ -177,6 +182,7 @@ def payment_type_monthly_mix(raw: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def run_payment_type_monthly_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the payment type monthly mix job over the raw tables in ``source_dir`` (see ``payment_type_monthly_mix``)."""
     return payment_type_monthly_mix(raw_orders(spark, source_dir), raw_payments(spark, source_dir))
 
 
@@ -202,6 +208,7 @@ def installment_distribution(payments: DataFrame) -> DataFrame:
 
 
 def run_installment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the installment distribution job over the raw tables in ``source_dir`` (see ``installment_distribution``)."""
     return installment_distribution(raw_payments(spark, source_dir))
 
 
@@ -233,6 +240,7 @@ def freight_share_by_month(raw: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def run_freight_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the freight share by month job over the raw tables in ``source_dir`` (see ``freight_share_by_month``)."""
     return freight_share_by_month(raw_orders(spark, source_dir), raw_items(spark, source_dir))
 
 
@@ -260,6 +268,7 @@ def gmv_rollup_year_month(raw: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def run_gmv_rollup_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the GMV year-month rollup job over the raw tables in ``source_dir`` (see ``gmv_rollup_year_month``)."""
     return gmv_rollup_year_month(raw_orders(spark, source_dir), raw_payments(spark, source_dir))
 
 
@@ -284,6 +293,7 @@ def gmv_cube_type_status(raw: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def run_gmv_cube_type_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the GMV cube by payment type and status job over the raw tables in ``source_dir`` (see ``gmv_cube_type_status``)."""
     return gmv_cube_type_status(raw_orders(spark, source_dir), raw_payments(spark, source_dir))
 
 
@@ -305,6 +315,7 @@ def multi_seller_orders(items: DataFrame) -> DataFrame:
 
 
 def run_multi_seller_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the multi seller orders job over the raw tables in ``source_dir`` (see ``multi_seller_orders``)."""
     return multi_seller_orders(raw_items(spark, source_dir))
 
 
@@ -321,6 +332,7 @@ def payment_value_outliers(payments: DataFrame, threshold: float = 4.0) -> DataF
 
 
 def run_payment_value_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the payment value outliers job over the raw tables in ``source_dir`` (see ``payment_value_outliers``)."""
     return payment_value_outliers(raw_payments(spark, source_dir))
 
 
@@ -344,6 +356,7 @@ def approx_payment_value_quantiles(payments: DataFrame, accuracy: int = 10000) -
 
 
 def run_approx_payment_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the approx payment value quantiles job over the raw tables in ``source_dir`` (see ``approx_payment_value_quantiles``)."""
     return approx_payment_value_quantiles(raw_payments(spark, source_dir))
 
 
@@ -361,6 +374,7 @@ def approx_top_sellers(items: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def run_approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the approx top sellers job over the raw tables in ``source_dir`` (see ``approx_top_sellers``)."""
     return approx_top_sellers(raw_items(spark, source_dir))
 
 
@@ -399,6 +413,7 @@ def seller_delivery_performance(raw: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def run_seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the seller delivery performance job over the raw tables in ``source_dir`` (see ``seller_delivery_performance``)."""
     return seller_delivery_performance(raw_orders(spark, source_dir), raw_items(spark, source_dir))
 
 
@@ -421,6 +436,7 @@ def shipping_limit_breaches(raw: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def run_shipping_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the shipping limit breaches job over the raw tables in ``source_dir`` (see ``shipping_limit_breaches``)."""
     return shipping_limit_breaches(raw_orders(spark, source_dir), raw_items(spark, source_dir))
 
 
@@ -454,6 +470,7 @@ def seller_cohort_retention(raw: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def run_seller_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the seller cohort retention job over the raw tables in ``source_dir`` (see ``seller_cohort_retention``)."""
     return seller_cohort_retention(raw_orders(spark, source_dir), raw_items(spark, source_dir))
 
 
@@ -488,4 +505,5 @@ def installment_share_monthly(raw: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def run_installment_share_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the installment share monthly job over the raw tables in ``source_dir`` (see ``installment_share_monthly``)."""
     return installment_share_monthly(raw_orders(spark, source_dir), raw_payments(spark, source_dir))

@@ -89,6 +89,7 @@ def order_upsert(stream: DataFrame, table_path: str) -> DataStreamWriter:
 
 
 def run_stream_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the raw orders as load-time slices into a feed folder, stream them through ``order_upsert`` and return the current-orders table."""
     root = run_folder(spark, "stream-order-upsert")
     raw = raw_orders(spark, source_dir)
     feed = f"{root}/feed"
@@ -152,6 +153,7 @@ def dedup_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_stream_dedup_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the raw payments as load-time slices into a feed folder, stream them through ``dedup_payments`` and return one row per payment content."""
     root = run_folder(spark, "stream-dedup")
     raw = raw_payments(spark, source_dir)
     feed = f"{root}/feed"
@@ -210,6 +212,7 @@ def late_order_alerts(stream: DataFrame, out: str) -> DataStreamWriter:
 
 
 def run_stream_late_order_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the raw orders as load-time slices into a feed folder, stream them through ``late_order_alerts`` and return the alerts table."""
     root = run_folder(spark, "stream-alerts")
     raw = raw_orders(spark, source_dir)
     feed = f"{root}/feed"
@@ -310,6 +313,7 @@ def monthly_gmv_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_stream_monthly_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay raw orders and payments as separate load-time feeds, stream both through ``monthly_gmv`` and return paid value per purchase month."""
     root = run_folder(spark, "stream-monthly-gmv")
     o, p = raw_orders(spark, source_dir), raw_payments(spark, source_dir)
     feeds = {"orders": (o, "etl_time", f"{root}/orders"), "payments": (p, "etl_time", f"{root}/payments")}
@@ -390,6 +394,7 @@ def daily_watermark_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_stream_payment_daily_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the raw payments as load-time slices, stream them through ``payment_daily_watermark`` with purchase times from the raw orders, and return the daily totals."""
     root = run_folder(spark, "stream-watermark")
     p = raw_payments(spark, source_dir)
     lookup = earliest_purchase(raw_orders(spark, source_dir)).select("order_id", "purchase_time")
@@ -464,6 +469,7 @@ def ingest_summary(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_stream_ingest_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the landed lines as arriving files, stream them through ``ingest_landing`` and return the per-file load summary."""
     root = run_folder(spark, "stream-ingest")
     lines = landing_lines(spark, source_dir)
     feed = f"{root}/feed"
