@@ -3,10 +3,10 @@
 Both jobs avoid work that grows with the square of one group's size inside one
 task. Product pairs are formed per order with a salted self-join: an order
 with many distinct products is split into several join keys so its pairs are
-produced by several tasks. Components are found by label propagation over a
-graph whose order nodes stand between customers and sellers, so an order
-shared by many customers and sellers adds edges in proportion to its rows,
-never all customer-seller pairs.
+produced by several tasks. Components are searched in a graph whose order
+nodes stand between customers and sellers, so an order shared by many
+customers and sellers adds edges in proportion to its rows, never all
+customer-seller pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.session import materialize
+from bazaar.operators.components import connected_components
 from bazaar.sources.tables import raw_items, raw_orders
 
 # Products per join key when splitting a large basket for the pair self-join.
@@ -65,12 +65,12 @@ def run_basket_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _graph(orders: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, edges) of the customer-order-seller graph.
+    """(people, edges) of the customer-order-seller graph.
 
-    Nodes: ``node`` (label), ``label`` (its own label for customers and
-    sellers, NULL for orders), ``kind``, ``id``. Edges are directed both ways.
-    An order becomes a node only when it has both a customer and a seller, so
-    it links exactly the customers and sellers that some item row links.
+    People are the customer and seller nodes (``node``, ``kind``, ``id``);
+    edges ``a``-``b`` link them to order nodes. An order becomes a node only
+    when it has both a customer and a seller, so it links exactly the
+    customers and sellers that some item row links.
     """
     buyers = orders.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull()).select(
         "order_id", "customer_id"
@@ -78,78 +78,32 @@ def _graph(orders: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     sellers = items.where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull()).select(
         "order_id", "seller_id"
     ).distinct()
-    linked = buyers.select("order_id").distinct().join(sellers.select("order_id").distinct(), "order_id")
+    linked = buyers.select("order_id").join(sellers.select("order_id"), "order_id", "left_semi").distinct()
     order_node = F.concat(F.lit("order:"), F.col("order_id"))
     customer_node = F.concat(F.lit("customer:"), F.col("customer_id"))
     seller_node = F.concat(F.lit("seller:"), F.col("seller_id"))
-    half = buyers.join(linked, "order_id").select(customer_node.alias("a"), order_node.alias("b")).unionByName(
+    edges = buyers.join(linked, "order_id").select(customer_node.alias("a"), order_node.alias("b")).unionByName(
         sellers.join(linked, "order_id").select(seller_node.alias("a"), order_node.alias("b"))
     )
-    edges = half.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        half.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
     customers = orders.where(F.col("customer_id").isNotNull()).select(
         customer_node.alias("node"), F.lit("customer").alias("kind"), F.col("customer_id").alias("id")
     )
     sellers_nodes = items.where(F.col("seller_id").isNotNull()).select(
         seller_node.alias("node"), F.lit("seller").alias("kind"), F.col("seller_id").alias("id")
     )
-    people = customers.unionByName(sellers_nodes).distinct().withColumn("label", F.col("node"))
-    order_nodes = linked.select(
-        order_node.alias("node"), F.lit("order").alias("kind"), F.col("order_id").alias("id"), F.lit(None).cast("string").alias("label")
-    )
-    return people.unionByName(order_nodes), edges
-
-
-def _least(a, b):
-    """The smaller of two labels, NULL only when both are."""
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.least(a, b))
+    return customers.unionByName(sellers_nodes).distinct(), edges
 
 
-def propagate_min_label(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Give every node the least label in its connected component.
+def customer_seller_components(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per customer and seller node: its component's least label and size.
 
-    Each round sends every node's label to its neighbours and keeps the least
-    (NULL labels lose), then lets every node take its label's own label
-    (pointer jumping), which shortens the remaining distance to the least
-    label geometrically. Labels are always names of nodes in the same
-    component and only decrease, so the fixed point is the component's least
-    label. Messages are reduced per node with a partial aggregate, so a node
-    with very many neighbours is reduced inside each task; the jump is a join
-    on the label, whose hot labels adaptive execution splits. Labels are
-    written each round to the shared folder and read back, cutting the
-    lineage; rounds stop when no label changes.
+    Every linked component holds a customer, and customer labels sort before
+    order and seller labels, so the least label always names a customer; a
+    customer or seller without links keeps its own label.
     """
-    labels = materialize(nodes.select("node", "label"), "labels")
-    for _ in range(max_rounds):
-        sent = edges.join(labels, edges["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        best = sent.where(F.col("label").isNotNull()).groupBy("node").agg(F.min("label").alias("best"))
-        stepped = labels.join(best, "node", "left").select(
-            "node", F.col("label").alias("old"), _least(F.col("label"), F.col("best")).alias("label")
-        )
-        hops = stepped.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))
-        jumped = stepped.join(hops, stepped["label"] == hops["hop"], "left").select(
-            "node", "old", _least(F.col("label"), F.col("hop_label")).alias("label")
-        )
-        new = materialize(
-            jumped.select(
-                "node",
-                "label",
-                (F.col("label").isNotNull() & (F.col("old").isNull() | (F.col("label") < F.col("old")))).alias("changed"),
-            ),
-            "labels",
-        )
-        labels = new.select("node", "label")
-        if new.where(F.col("changed")).isEmpty():
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
-def customer_seller_components(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per customer and seller node: its component's least label and size."""
-    nodes, edges = _graph(orders, items)
-    labels = propagate_min_label(nodes, edges)
-    people = nodes.where(F.col("kind") != "order").select("node", "kind", "id").join(labels, "node")
+    people, edges = _graph(orders, items)
+    found = connected_components(edges)
+    people = people.join(found, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
     sizes = people.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return people.join(sizes, "label").select(
         F.col("kind").alias("node_type"), F.col("id").alias("node_id"), F.col("label").alias("component"), "size"

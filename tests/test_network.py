@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import Row
 
+from bazaar.operators.components import connected_components
 from bazaar.plans import network
 from tests.oracle import duckdb_rows
 
@@ -93,7 +94,7 @@ def test_large_basket_is_split(spark):
 def test_long_chain_converges_in_few_rounds(spark):
     # Made-up chain: customer i and seller i share order a_i, seller i and
     # customer i+1 share order b_i, so the path through order nodes is about
-    # 200 nodes long; without pointer jumping it would need that many rounds.
+    # 200 nodes long; passing labels from neighbour to neighbour would need that many rounds.
     n = 50
     orders = spark.createDataFrame(
         [Row(order_id=f"a{i}", customer_id=f"c{i:03d}") for i in range(n)]
@@ -103,7 +104,14 @@ def test_long_chain_converges_in_few_rounds(spark):
         [Row(order_id=f"a{i}", seller_id=f"s{i:03d}") for i in range(n)]
         + [Row(order_id=f"b{i}", seller_id=f"s{i:03d}") for i in range(n - 1)]
     )
-    nodes, edges = network._graph(orders, items)
-    labels = network.propagate_min_label(nodes, edges, max_rounds=30)
-    people = {r["node"]: r["label"] for r in labels.collect() if not r["node"].startswith("order:")}
-    assert len(people) == 2 * n and set(people.values()) == {"customer:c000"}
+    got = network.customer_seller_components(orders, items).collect()
+    assert len(got) == 2 * n and {(r["component"], r["size"]) for r in got} == {("customer:c000", 2 * n)}
+
+
+def test_connected_components_of_odd_edges(spark):
+    # Made-up edges: a path given out of order, a loop, a repeated edge, NULL ends and a hub with many neighbours.
+    pairs = [(9, 5), (5, 7), (7, 3), (4, 4), (20, 21), (21, 20), (None, 1), (2, None)] + [(100, k) for k in range(101, 160)]
+    edges = spark.createDataFrame(pairs, "a long, b long")
+    got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
+    assert got == {9: 3, 5: 3, 7: 3, 3: 3, 20: 20, 21: 20} | {k: 100 for k in range(100, 160)}
+    assert connected_components(edges.limit(0)).count() == 0
