@@ -5,9 +5,11 @@ when their sets' Jaccard similarity reaches a limit. The join finds every such
 link between different sets, in these steps:
 
 1. Documents with equal sets form a class; one of each goes on.
-2. Two linked sets must share a value among the smallest few of each (how many
-   follows from the limit), so only those are matched across the corpus.
-   Everything that meets in a value joins the tile named by its least id.
+2. Two linked sets must share a value among the first few of each, in any order
+   of values (how many follows from the limit), so only those are matched
+   across the corpus. Values that many sets have come last in the order, so
+   common phrases bring few sets together. Everything that meets in a value
+   joins the tile named by its least id.
 3. Tiles are split into size bands one limit wide, so that only neighbouring
    bands can hold links, and large tiles further into cells of bounded size.
 4. In a cell, hashed bitmaps bound each pair's overlap from above; pairs that
@@ -34,6 +36,10 @@ from bazaar.session import Staging
 # Bounds of one cell: its documents and its set values (8 bytes each).
 CELL_DOCUMENTS = 2048
 CELL_VALUES = 2_000_000
+# Values in this many sets or more are common. They are marked in a bitmap of fixed
+# size; a value marked by chance only comes later in the order, which stays valid.
+COMMON_SETS = 2
+COMMON_BITS = 1 << 23
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -58,12 +64,19 @@ def _prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
-def _summaries(words: int, percent: int):
+def _prefix(values: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The first few of a set's ascending values when common ones come last."""
+    late = common[(values % np.uint64(COMMON_BITS)).astype(np.int64)]
+    return np.concatenate([values[~late], values[late]])[: _prefix_length(len(values), percent)]
+
+
+def _summaries(words: int, percent: int, marks=None):
     def summarize(batch: pa.RecordBatch) -> pa.RecordBatch:
+        common = np.unpackbits(marks.value, bitorder="little").view(bool) if marks else np.zeros(COMMON_BITS, bool)
         sets = shingle_sets(batch.column("text"), words)
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
         keys = np.array([[s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)] for s in sets], dtype=np.uint64).reshape(-1, 2)
-        prefixes = [s[: _prefix_length(len(s), percent)] for s in sets]
+        prefixes = [_prefix(s, percent, common) for s in sets]
         offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
         flat = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, np.int64)
         columns = [batch.column("doc_id"), pa.array(sizes), *(pa.array(keys[:, k].copy().view(np.int64)) for k in (0, 1)), lists(flat, offsets)]
@@ -118,6 +131,17 @@ def links(sets: list[np.ndarray], own: np.ndarray, percent: int) -> list[tuple[i
     return found
 
 
+def _common_values(sets: DataFrame) -> np.ndarray:
+    """The marks of common values, as bytes of a bitmap."""
+    counts = sets.select(F.explode("prefix").alias("value")).groupBy("value").count().where(F.col("count") >= COMMON_SETS)
+    slot = F.col("value").bitwiseAND(F.lit(COMMON_BITS - 1))
+    words = counts.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(value & 63 AS int))")).alias("bits"))
+    marks = np.zeros(COMMON_BITS // 64, dtype="<i8")
+    for row in words.collect():
+        marks[row["word"]] = row["bits"]
+    return marks.view(np.uint8)
+
+
 def _cell_links(percent: int):
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
@@ -140,9 +164,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     staging = Staging(docs.sparkSession, "near-duplicates")
-    sets = staging.save(
-        map_text(docs, _summaries(words, percent), "doc_id long, n_shingles long, key_a long, key_b long, prefix array<long>")
-    )
+    summary = "doc_id long, n_shingles long, key_a long, key_b long, prefix array<long>"
+    first_look = staging.save(map_text(docs, _summaries(words, percent), summary))
+    marks = docs.sparkSession.sparkContext.broadcast(_common_values(first_look))
+    staging.remove(first_look)
+    sets = staging.save(map_text(docs, _summaries(words, percent, marks), summary))
     keys = ["n_shingles", "key_a", "key_b"]
     classes = staging.save(sets.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("first_id")))
 
