@@ -12,10 +12,11 @@ link between different sets, in these steps:
    joins the tile named by its least id.
 3. Tiles are split into size bands one limit wide, so that only neighbouring
    bands can hold links, and large tiles further into cells of bounded size.
-4. In a cell, hashed bitmaps bound each pair's overlap from above; pairs that
-   may reach the limit are settled by intersecting the sorted values. Pairs
-   that are already connected are skipped, so a group of thousands of copies
-   costs few intersections.
+4. In a cell, hashed bitmaps bound each pair's overlap from above. Only
+   documents that may reach the limit with another send their values, and
+   those pairs are settled by intersecting the sorted values. Pairs that are
+   already connected are skipped, so a group of thousands of copies costs few
+   intersections.
 5. Connected components over the links give each document its group.
 """
 
@@ -25,6 +26,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +38,9 @@ from bazaar.session import Staging
 # Bounds of one cell: its documents and its set values (8 bytes each).
 CELL_DOCUMENTS = 2048
 CELL_VALUES = 2_000_000
-# Values in this many sets or more are common. They are marked in a bitmap of fixed
-# size; a value marked by chance only comes later in the order, which stays valid.
-COMMON_SETS = 2
-COMMON_BITS = 1 << 23
+# Bits of a bitmap that marks numbers for all tasks. A number marked by chance costs
+# some time and changes no result.
+MARKS = 1 << 23
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -66,61 +67,85 @@ def _prefix_length(n: int, percent: int) -> int:
 
 def _prefix(values: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """The first few of a set's ascending values when common ones come last."""
-    late = common[(values % np.uint64(COMMON_BITS)).astype(np.int64)]
+    late = common[(values % np.uint64(MARKS)).astype(np.int64)]
     return np.concatenate([values[~late], values[late]])[: _prefix_length(len(values), percent)]
 
 
 def _summaries(words: int, percent: int, marks=None):
     def summarize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        common = np.unpackbits(marks.value, bitorder="little").view(bool) if marks else np.zeros(COMMON_BITS, bool)
+        common = _unpacked(marks) if marks else np.zeros(MARKS, bool)
         sets = shingle_sets(batch.column("text"), words)
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
         keys = np.array([[s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)] for s in sets], dtype=np.uint64).reshape(-1, 2)
         prefixes = [_prefix(s, percent, common) for s in sets]
         offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
         flat = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, np.int64)
-        columns = [batch.column("doc_id"), pa.array(sizes), *(pa.array(keys[:, k].copy().view(np.int64)) for k in (0, 1)), lists(flat, offsets)]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key_a", "key_b", "prefix"])
+        columns = [batch.column("doc_id"), pa.array(sizes), *(pa.array(keys[:, k].copy().view(np.int64)) for k in (0, 1))]
+        columns += [lists(flat, offsets), pa.array([bitmap(s).tobytes() for s in sets], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key_a", "key_b", "prefix", "bitmap"])
 
     return summarize
 
 
-def _values(words: int):
+def _values(words: int, marks):
     def values(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The sets of marked documents."""
+        ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy()
+        batch = batch.take(pa.array(np.flatnonzero(_unpacked(marks)[ids % MARKS])))
         sets = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "values"])
 
     return values
 
 
+def bitmap(values: np.ndarray) -> np.ndarray:
+    """A set's values hashed into a power of two of bits, at least four for each value."""
+    width = 64
+    while width < 4 * len(values):
+        width *= 2
+    flags = np.zeros(width, dtype=np.uint8)
+    flags[(values & np.uint64(width - 1)).astype(np.int64)] = 1
+    return np.packbits(flags).view(np.uint64)
+
+
+def _same_width(bitmaps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps folded to the narrowest one's width, as rows."""
+    width = min(len(b) for b in bitmaps)
+    return np.stack([np.bitwise_or.reduce(b.reshape(-1, width), axis=0) for b in bitmaps])
+
+
+class Overlaps:
+    """Bounds on the overlap of sets, from their sizes (ascending) and bitmaps."""
+
+    def __init__(self, sizes: np.ndarray, bitmaps: np.ndarray, percent: int):
+        self.sizes, self.bitmaps, self.percent = sizes, bitmaps, percent
+        self.filled = np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+
+    def lowest(self, i: int) -> int:
+        """The first set that is large enough to link with set ``i``."""
+        return int(np.searchsorted(self.sizes, -(-self.percent * self.sizes[i] // 100)))
+
+    def possible(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(others, least, common): those that may link with ``i``, the overlap that takes, and the bits in common."""
+        common = np.bitwise_count(self.bitmaps[others] & self.bitmaps[i]).sum(axis=1, dtype=np.int64)
+        # Each bit that only one of the two has stands for a value the other lacks.
+        lacking = np.maximum(self.filled[others] - common - self.sizes[others], self.filled[i] - common - self.sizes[i])
+        least = -(-self.percent * (self.sizes[others] + self.sizes[i]) // (100 + self.percent))
+        near = -lacking >= least
+        return others[near], least[near], common[near]
+
+
 def links(sets: list[np.ndarray], own: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Index pairs that connect everything the sets' links connect; a pair needs one member of ``own`` at least."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sizes = np.array([len(sets[i]) for i in order])
     own = own[order]
-    width = 64
-    while width < 4 * sizes[-1]:
-        width *= 2
-    bitmaps = np.zeros((len(sets), width // 64), dtype=np.uint64)
-    for row, i in enumerate(order):
-        flags = np.zeros(width, dtype=np.uint8)
-        flags[(sets[i] & np.uint64(width - 1)).astype(np.int64)] = 1
-        bitmaps[row] = np.packbits(flags).view(np.uint64)
-    filled = np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
+    overlaps = Overlaps(np.array([len(sets[i]) for i in order]), _same_width([bitmap(sets[i]) for i in order]), percent)
     group = np.arange(len(sets))
     found = []
     for i in range(1, len(order)):
-        low = int(np.searchsorted(sizes, -(-percent * sizes[i] // 100)))
-        others = np.arange(low, i)
-        others = others[(own[low:i] | own[i]) & (group[low:i] != group[i])]
-        if not len(others):
-            continue
-        common = np.bitwise_count(bitmaps[others] & bitmaps[i]).sum(axis=1, dtype=np.int64)
-        # Each bit that only one of the two has stands for a value the other lacks.
-        most = np.minimum(sizes[others] - filled[others] + common, sizes[i] - filled[i] + common)
-        least = -(-percent * (sizes[others] + sizes[i]) // (100 + percent))
-        near = most >= least
-        others, least, common = others[near], least[near], common[near]
+        others = np.arange(overlaps.lowest(i), i)
+        others = others[(own[others] | own[i]) & (group[others] != group[i])]
+        others, least, common = overlaps.possible(i, others)
         for k in np.argsort(-common, kind="stable"):
             j = others[k]
             if group[j] == group[i]:
@@ -131,17 +156,39 @@ def links(sets: list[np.ndarray], own: np.ndarray, percent: int) -> list[tuple[i
     return found
 
 
-def _common_values(sets: DataFrame) -> np.ndarray:
-    """The marks of common values, as bytes of a bitmap."""
-    counts = sets.select(F.explode("prefix").alias("value")).groupBy("value").count().where(F.col("count") >= COMMON_SETS)
-    slot = F.col("value").bitwiseAND(F.lit(COMMON_BITS - 1))
-    words = counts.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(value & 63 AS int))")).alias("bits"))
-    marks = np.zeros(COMMON_BITS // 64, dtype="<i8")
-    for row in words.collect():
+def _mark(numbers: DataFrame) -> np.ndarray:
+    """Mark every number of a one-column table in a bitmap; what reaches the driver has a fixed size at most."""
+    number = F.col(numbers.columns[0])
+    word = F.shiftright(number.bitwiseAND(F.lit(MARKS - 1)), 6)
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(F.lit(63)).cast("int")))
+    marks = np.zeros(MARKS // 64, dtype="<i8")
+    for row in numbers.groupBy(word.alias("word")).agg(bits.alias("bits")).collect():
         marks[row["word"]] = row["bits"]
     return marks.view(np.uint8)
 
 
+def _unpacked(marks) -> np.ndarray:
+    return np.unpackbits(marks.value, bitorder="little").view(bool)
+
+
+def _cell_candidates(percent: int):
+    def candidates(table: pa.Table) -> pa.Table:
+        """The members of a cell that may link with another."""
+        table = table.sort_by("n_shingles")
+        own = table.column("own").to_numpy()
+        bitmaps = _same_width([np.frombuffer(v.as_py(), np.uint64) for v in table.column("bitmap")])
+        overlaps = Overlaps(table.column("n_shingles").to_numpy(), bitmaps, percent)
+        near = np.zeros(len(own), dtype=bool)
+        for i in range(1, len(own)):
+            others = np.arange(overlaps.lowest(i), i)
+            others, _, _ = overlaps.possible(i, others[own[others] | own[i]])
+            near[others] = True
+            near[i] |= len(others) > 0
+        return table.select(["tile", "band", "row", "col", "own", "doc_id"]).filter(pa.array(near))
+
+    return candidates
+
+
 def _cell_links(percent: int):
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
@@ -164,11 +211,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     staging = Staging(docs.sparkSession, "near-duplicates")
-    summary = "doc_id long, n_shingles long, key_a long, key_b long, prefix array<long>"
-    first_look = staging.save(map_text(docs, _summaries(words, percent), summary))
-    marks = docs.sparkSession.sparkContext.broadcast(_common_values(first_look))
-    staging.remove(first_look)
-    sets = staging.save(map_text(docs, _summaries(words, percent, marks), summary))
+    spark = docs.sparkSession
+    summary = "doc_id long, n_shingles long, key_a long, key_b long, prefix array<long>, bitmap binary"
+    values = map_text(docs, _summaries(words, percent), summary).select(F.explode("prefix").alias("value"))
+    common = spark.sparkContext.broadcast(_mark(values.groupBy("value").count().where("count > 1").select("value")))
+    sets = staging.save(map_text(docs, _summaries(words, percent, common), summary))
     keys = ["n_shingles", "key_a", "key_b"]
     classes = staging.save(sets.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("first_id")))
 
@@ -205,8 +252,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select("tile", "band", "own", "doc_id", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("other"))
         .select("tile", "band", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col"), "own", "doc_id")
     )
-    values = map_text(docs.join(cells.select("doc_id").distinct(), "doc_id", "left_semi"), _values(words), "doc_id long, values binary")
-    edges = cells.join(values, "doc_id").groupBy("tile", "band", "row", "col").applyInArrow(_cell_links(percent), "a long, b long")
+    cell = ["tile", "band", "row", "col"]
+    near = staging.save(
+        cells.join(sets.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+        .groupBy(*cell)
+        .applyInArrow(_cell_candidates(percent), "tile long, band long, row int, col int, own boolean, doc_id long")
+    )
+    wanted = spark.sparkContext.broadcast(_mark(near.select("doc_id")))
+    values = map_text(docs, _values(words, wanted), "doc_id long, values binary")
+    edges = near.join(values, "doc_id").groupBy(*cell).applyInArrow(_cell_links(percent), "a long, b long")
     groups = connected_components(edges)
     labels = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         *keys, F.coalesce("component", "first_id").alias("component_id")
