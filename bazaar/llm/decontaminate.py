@@ -18,13 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import documents, read
-from bazaar.llm.text import ALPHANUMERIC, LOWER, find_words, hash_ranges, hash_words, map_text, utf8
+from bazaar.llm.text import ALPHANUMERIC, LOWER, find_words, hash_ranges, hash_words, held, map_text, utf8
 
 # Characters of benchmark text in one automaton, which every Python worker holds; more text takes more scans.
 AUTOMATON_CHARACTERS = 20_000_000
 
-_automata: dict[str, tuple] = {}
-
 
 def build_automaton(items: list[tuple[str, str]], window: int) -> tuple[np.ndarray, ahocorasick.Automaton, int]:
     """(known word hashes, automaton over their numbers, words in the shortest pattern) for (id, text) items."""
@@ -44,10 +42,7 @@ def build_automaton(items: list[tuple[str, str]], window: int) -> tuple[np.ndarr
 
 def _scanner(key: str, items, window: int):
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if key not in _automata:  # once in each Python worker
-            _automata.clear()
-            _automata[key] = build_automaton(items.value, window)
-        known, automaton, shortest = _automata[key]
+        known, automaton, shortest = held(("automaton", key), lambda: build_automaton(items.value, window))
         data, offsets = utf8(batch.column("text"))
         data = LOWER[data]
         starts, ends, first = find_words(data, offsets, ALPHANUMERIC)

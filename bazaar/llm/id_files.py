@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import documents
-from bazaar.llm.text import byte_slices, lists, map_text
+from bazaar.llm.text import byte_slices, held, lists, map_text
 from bazaar.llm.tokens import read_tokenizer, word_encoder
 from bazaar.operators.ordering import globally_ordered, running_sum
 from bazaar.session import Staging, run_folder
@@ -156,17 +156,10 @@ def _compress(codes):
     return compress
 
 
-_codes: dict[int, HuffmanCode] = {}
-
-
 def _code(codes) -> HuffmanCode:
-    """The code tables of a broadcast (ids, lengths), built once in a Python worker."""
+    """The code tables of a broadcast (ids, lengths)."""
     ids, lengths = codes.value
-    key = zlib.crc32(ids.tobytes() + lengths.tobytes())
-    if key not in _codes:
-        _codes.clear()
-        _codes[key] = HuffmanCode(ids, lengths)
-    return _codes[key]
+    return held(("huffman", zlib.crc32(ids.tobytes() + lengths.tobytes())), lambda: HuffmanCode(ids, lengths))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

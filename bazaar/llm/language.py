@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import documents, held_out
-from bazaar.llm.text import byte_slices, map_text
+from bazaar.llm.text import byte_slices, held, map_text
 
 DIMENSIONS = 512
 SYMBOLS = 64
@@ -39,7 +39,6 @@ def _symbols() -> np.ndarray:
     return table
 
 
-@cache
 def _runs_table() -> tuple[np.ndarray, np.ndarray]:
     """(vectors, done): run vectors by run number, filled in when a run is first met."""
     return np.zeros((SYMBOLS**3, DIMENSIONS), dtype=np.int8), np.zeros(SYMBOLS**3, dtype=bool)
@@ -54,7 +53,7 @@ def _letters() -> np.ndarray:
 
 def run_vectors(numbers: np.ndarray) -> np.ndarray:
     """The bound vectors of runs given by number."""
-    table, done = _runs_table()
+    table, done = held("letter runs", _runs_table)
     new = numbers[~done[numbers]]
     if len(new):
         a, b, c = _letters()

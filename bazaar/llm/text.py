@@ -7,14 +7,15 @@ the texts are.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # Byte tables: A-Z to a-z, and the bytes that belong to words. ``SPACED`` words
 # end at ASCII white space only; ``ALPHANUMERIC`` words hold ASCII letters and
@@ -39,15 +40,16 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, from 1 on, in 64-bit arithmetic."""
     out = np.full(n, base, dtype=np.uint64)
     if n:
         out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-_POWERS = _powers(_BASE, SLICE_BYTES)
-_INVERSES = _powers(_BASE_INVERSE, SLICE_BYTES)
+_POWERS = powers(_BASE, SLICE_BYTES)
+_INVERSES = powers(_BASE_INVERSE, SLICE_BYTES)
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,13 +80,11 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         base = starts[at]
         stop = max(at + 1, int(np.searchsorted(ends, base + SLICE_BYTES, side="right")))
         piece = _BYTE_VALUES[data[base : ends[stop - 1]]]
-        powers, inverses = _POWERS, _INVERSES
-        if len(piece) > SLICE_BYTES:
-            powers, inverses = _powers(_BASE, len(piece)), _INVERSES
+        weights = _POWERS[: len(piece)] if len(piece) <= SLICE_BYTES else powers(_BASE, len(piece))
         sums = np.zeros(len(piece) + 1, dtype=np.uint64)
-        np.cumsum(piece * powers[: len(piece)], out=sums[1:])
+        np.cumsum(piece * weights, out=sums[1:])
         first = starts[at:stop] - base
-        out[at:stop] = (sums[ends[at:stop] - base] - sums[first]) * inverses[first]
+        out[at:stop] = (sums[ends[at:stop] - base] - sums[first]) * _INVERSES[first]
         at = stop
     return mix(out)
 
@@ -119,6 +119,17 @@ def map_text(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch]
     return df.mapInArrow(run, schema)
 
 
+_held: dict[Hashable, Any] = {}
+
+
+def held(key: Hashable, build: Callable[[], Any]) -> Any:
+    """The one large object that this Python worker keeps from task to task; asking for another drops it."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = build()
+    return _held[key]
+
+
 def lists(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     """A list column from flat ``values`` and row ``offsets``."""
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values, type=kind))

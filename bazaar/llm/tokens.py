@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from bazaar.llm.text import held
+
 END = 2  # the id that closes every document
 CACHED_WORDS = 1_000_000  # a few hundred megabytes in each worker at most
 
@@ -91,10 +92,9 @@ class WordEncoder:
         return [(next(whole) if words is None else b"".join(map(get, words))) + end for words in split]
 
 
-@cache
 def word_encoder(content: str, spaced: bool) -> WordEncoder:
-    """One encoder for each vocabulary in a Python worker."""
-    return WordEncoder(content, spaced)
+    """The worker's encoder for a vocabulary, with the words it has met."""
+    return held(("words", hash(content), spaced), lambda: WordEncoder(content, spaced))
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
