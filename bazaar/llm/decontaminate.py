@@ -53,12 +53,13 @@ def _scanner(key: str, items, window: int):
             hashes = hash_ranges(data, starts, ends)
             numbers = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             # Patterns can only lie in runs of known words within one document.
-            breaks = np.flatnonzero(np.concatenate([[True], known[numbers] != hashes, [True]]))
+            unknown = known[numbers] != hashes
+            breaks = np.flatnonzero(np.concatenate([[True], unknown, [True]]))
             breaks = np.union1d(np.stack([breaks - 1, breaks]), first)
             breaks = breaks[(breaks >= 0) & (breaks <= len(starts))]
             begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             for a, b in zip(breaks[:-1], breaks[1:], strict=True):
-                if b - a < shortest:
+                if b - a < shortest or unknown[a]:
                     continue
                 row = int(np.searchsorted(first, a, side="right")) - 1
                 for end, (length, items_of) in automaton.iter(tuple(numbers[a:b].tolist())):
