@@ -7,7 +7,6 @@ from bazaar.functions.expressions import (
     deliver_days,
     etl_stamp,
     exact_mean,
-    hours,
     installment_flag,
     integer_mean,
     item_amount,
@@ -16,7 +15,9 @@ from bazaar.functions.expressions import (
     nonnull_count,
     now_stamp,
     percent,
+    rounded_quotient,
     seconds_between,
+    wall_clock,
     wall_seconds,
 )
 
@@ -27,7 +28,6 @@ __all__ = [
     "deliver_days",
     "etl_stamp",
     "exact_mean",
-    "hours",
     "installment_flag",
     "integer_mean",
     "item_amount",
@@ -36,6 +36,8 @@ __all__ = [
     "nonnull_count",
     "now_stamp",
     "percent",
+    "rounded_quotient",
     "seconds_between",
+    "wall_clock",
     "wall_seconds",
 ]

@@ -8,6 +8,7 @@ rounded once, half away from zero, never through doubles.
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,15 +69,29 @@ def percent(n, d, scale: int = 2) -> Column:
     return F.round(F.try_divide(num, _c(d).cast(DecimalType(19, 0))), scale)
 
 
+def rounded_quotient(n, d, scale: int) -> Column:
+    """``n / d`` rounded half away from zero to ``scale`` places; NULL when ``d`` is 0 or either is NULL.
+
+    Both operands have two decimal places at most. Whole hundredths are divided
+    as integers, so the result is rounded exactly once; a decimal division
+    would first cut the quotient to a few places.
+    """
+    top, bottom = (F.round(_c(x).cast(DecimalType(32, 2)) * F.lit(100).cast(DecimalType(3, 0)), 0).cast(DecimalType(30, 0)) for x in (n, d))
+    twice = F.lit(2 * 10**scale).cast(DecimalType(7, 0))
+    size = F.nullif(F.abs(bottom), F.lit(0).cast(DecimalType(30, 0)))
+    steps = F.call_function("div", F.abs(top) * twice + size, size * F.lit(2).cast(DecimalType(1, 0)))
+    signed = F.when((top < 0) != (bottom < 0), -steps).otherwise(steps)
+    return signed.cast(DecimalType(19, 0)) * F.lit(Decimal(1).scaleb(-scale)).cast(DecimalType(scale + 1, scale))
+
+
 def decimal_percent(n, d, scale: int = 2) -> Column:
     """``n * 100 / d`` for decimal operands, rounded once; NULL when ``d`` is 0."""
-    num = _c(n) * F.lit(100).cast(DecimalType(3, 0))
-    return F.round(F.try_divide(num, _c(d)), scale)
+    return rounded_quotient(_c(n).cast(DecimalType(30, 2)) * F.lit(100).cast(DecimalType(3, 0)), d, scale)
 
 
 def exact_mean(total, count, scale: int = 2) -> Column:
     """``total / count`` in decimal, rounded once; NULL when ``count`` is 0."""
-    return F.round(F.try_divide(_c(total), _c(count).cast(DecimalType(19, 0))), scale)
+    return rounded_quotient(total, count, scale)
 
 
 def integer_mean(values, scale: int = 2) -> Column:
@@ -85,11 +100,6 @@ def integer_mean(values, scale: int = 2) -> Column:
     return exact_mean(F.sum(v.cast(DecimalType(19, 0))), F.count(v), scale)
 
 
-def hours(seconds, scale: int = 2) -> Column:
-    """Seconds as hours, rounded half away from zero."""
-    return F.round(_c(seconds).cast(DecimalType(38, 6)) / F.lit(3600).cast(DecimalType(4, 0)), scale)
-
-
 def wall_seconds(ts) -> Column:
     """Seconds from 1970-01-01 00:00:00 to a wall-clock timestamp, using no time zone.
 
@@ -114,10 +124,15 @@ def nonnull_count(*cols) -> Column:
     return out
 
 
+def wall_clock(value: datetime | None) -> Column:
+    """A wall-clock constant. It is passed as text: a datetime constant would be moved between the machine's and the session's time zones."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def etl_stamp(value: datetime | None = None) -> Column:
     """One load time for a whole write: the caller's value, else now to the second."""
     if value is not None:
-        return F.lit(value.replace(microsecond=0)).cast("timestamp_ntz")
+        return wall_clock(value.replace(microsecond=0))
     return F.date_trunc("second", F.localtimestamp()).cast("timestamp_ntz")
 
 

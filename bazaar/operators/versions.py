@@ -16,8 +16,6 @@ before the shuffle, so it cannot overload one task.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,99 +68,22 @@ def earliest_purchase(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-BUCKETS = 64
-
-
-def _bucket(col: str = "order_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
-def merge_order_feed(spark: SparkSession, table_path: str, feed: DataFrame) -> DataFrame:
-    """Merge raw order rows into the current-orders table stored at ``table_path``.
+def merge_order_feed(spark: SparkSession, table_path: str, feed: DataFrame, feed_id: str) -> DataFrame:
+    """Merge raw order rows into the current-orders table at ``table_path`` and return the table.
 
-    Only feed rows loaded after the newest ``etl_time`` already in the table
-    are taken, so merging the same feed again changes nothing and rewrites
-    nothing. Returns the table as it is after the merge.
+    A feed adds one partition, named by ``feed_id``, with its own newest
+    version of each order it holds; nothing else is rewritten. Merging a feed
+    again under its id (a rerun, or a retried micro-batch) replaces that
+    partition, so every row counts once, whenever it was loaded and whatever
+    was merged before it.
     """
-    existing = _read_current(spark, table_path)
-    if existing is not None:
-        mark = existing.agg(F.max("etl_time")).first()[0]
-        if mark is not None:
-            feed = feed.where(F.col("etl_time") > F.lit(mark))
-    if existing is not None and feed.isEmpty():
-        return existing.drop("bucket")
-    merge_versions(spark, table_path, current_versions(feed))
-    return spark.read.parquet(f"{table_path}/data").drop("bucket")
-
-
-def merge_versions(spark: SparkSession, table_path: str, new: DataFrame, add_versions: bool = True) -> None:
-    """Merge per-order versions (``current_versions`` rows) into the table at ``table_path``.
-
-    The table is partitioned by a hash bucket of ``order_id``; only the
-    buckets that the new rows touch are rewritten (dynamic partition
-    overwrite), after the merged rows are staged so a failure leaves the table
-    as it was. The greater version wins. ``versions`` adds up the raw rows
-    seen per order when ``add_versions``; otherwise the greater count is kept,
-    so merging the same rows twice (a retried micro-batch) gives the same
-    table.
-    """
-    existing = _read_current(spark, table_path)
-    new = new.withColumn("bucket", _bucket())
-    if existing is None:
-        merged = new
-    else:
-        touched = new.select("bucket").distinct()
-        old = existing.join(touched, "bucket", "left_semi")
-        both = old.unionByName(new)
-        merged = (
-            both.groupBy("order_id", "bucket")
-            .agg(F.max(version_rank()).alias("v"), (F.sum if add_versions else F.max)("versions").alias("versions"))
-            .select(
-                "order_id",
-                "v.customer_id",
-                "v.order_status",
-                *[f"v.{c}" for c in ORDER_TIMESTAMPS],
-                "v.etl_time",
-                "versions",
-                "bucket",
-            )
-        )
-    data = f"{table_path}/data"
-    if existing is None:
-        _write_buckets(merged, data)
-        return
-    staging = f"{table_path}/_staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(staging)
-    _write_buckets(spark.read.parquet(staging), data)
-    _remove(spark, staging)
-
-
-def _write_buckets(rows: DataFrame, folder: str) -> None:
-    """Replace the bucket partitions present in ``rows``, one task per bucket.
-
-    Buckets are hashes of ``order_id``, so they are even in size; the bucket
-    count sets the task size and should grow with the table.
-    """
-    (
-        rows.repartition(BUCKETS, "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(folder)
-    )
-
-
-def _read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    path = f"{table_path}/data"
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    return spark.read.parquet(path)
+    rows = current_versions(feed).withColumn("feed", F.lit(feed_id))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed").parquet(table_path)
+    return current_orders(spark, table_path)
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+def current_orders(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table's rows: the greatest version of each order over all feeds, and how many raw rows it had."""
+    feeds = spark.read.parquet(table_path)
+    newest = feeds.groupBy("order_id").agg(F.max(version_rank()).alias("v"), F.sum("versions").alias("versions"))
+    return newest.select("order_id", *[f"v.{c}" for c in CURRENT_FIELDS if c != "order_id"], "versions")

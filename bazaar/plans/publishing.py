@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
 
-from bazaar.functions import count_where, month_label, now_stamp
+from bazaar.functions import count_where, month_label, now_stamp, wall_clock
 from bazaar.operators.tables import Warehouse, column_ddl, scratch_warehouse
 from bazaar.plans.detail import clean_items, clean_orders, clean_payments
 from bazaar.plans.summary import delivery_summary, order_monthly
@@ -41,6 +41,7 @@ def monthly_report(detail_orders: DataFrame, detail_payments: DataFrame, etl_tim
     return om.join(ds, "order_month", "inner").select(*[f.name for f in MONTHLY_REPORT.fields])
 
 
+BEGUN = ".publishing"
 REPORT_MARK = "_monthly_report"
 
 
@@ -56,8 +57,11 @@ def publish_csv(report: DataFrame, folder: str) -> None:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{REPORT_MARK}")
-    if fs.exists(path) and not fs.exists(mark):
+    begun = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}{BEGUN}")
+    if fs.exists(path) and not fs.exists(mark) and not fs.exists(begun):
         raise FileExistsError(f"{folder} exists and does not hold a published monthly report")
+    # Writing clears the folder and its mark; the note beside it lets a rerun go on after a stop.
+    fs.create(begun, True).close()
     (
         report.orderBy("order_month")
         .coalesce(1)
@@ -67,6 +71,7 @@ def publish_csv(report: DataFrame, folder: str) -> None:
         .csv(folder)
     )
     fs.create(mark, True).close()
+    fs.delete(begun, False)
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,11 +169,11 @@ def refresh_detail(wh: Warehouse, table: str, raw: DataFrame, etl_time: datetime
     _create_refreshed(wh, table)
     make, _ = REFRESHED[table]
     mark = last_refreshed(wh, table)
-    new = raw if mark is None else raw.where(F.col("etl_time") > F.lit(mark))
+    new = raw if mark is None else raw.where(F.col("etl_time") > wall_clock(mark))
     upto = new.agg(F.max("etl_time")).first()[0]
     if upto is None:
         return
-    rows = make(new, etl_time or now_stamp()).withColumn(MARK, F.lit(upto).cast(REFRESHED_MARK_TYPE))
+    rows = make(new, etl_time or now_stamp()).withColumn(MARK, wall_clock(upto).cast(REFRESHED_MARK_TYPE))
     rows.write.insertInto(wh.name(table), overwrite=True)
 
 
@@ -199,7 +204,7 @@ def run_incremental_detail_refresh(spark: SparkSession, source_dir: str, refresh
         quantiles = [i / refreshes for i in range(1, refreshes)]
         cuts = raw.agg(F.percentile_approx("etl_time", quantiles, 1000)).first()[0] if quantiles else []
         for cut in cuts:
-            refresh_detail(wh, table, raw.where(F.col("etl_time") <= F.lit(cut)))
+            refresh_detail(wh, table, raw.where(F.col("etl_time") <= wall_clock(cut)))
         refresh_detail(wh, table, raw)
         refresh_detail(wh, table, raw)
     return refresh_report(wh)

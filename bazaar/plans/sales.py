@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from bazaar.functions import count_where, deliver_days, exact_mean, item_amount, late_flag, month_label, percent, seconds_between
+from bazaar.functions import count_where, decimal_percent, deliver_days, exact_mean, item_amount, late_flag, month_label, percent, seconds_between
 from bazaar.operators.ordering import POS, drop_ordering, globally_ordered, running_sum
 from bazaar.operators.versions import current_versions, earliest_purchase
 from bazaar.sources.tables import raw_items, raw_orders, raw_payments
@@ -113,7 +113,7 @@ def seller_revenue_pareto(items: DataFrame, head_share: int = 80) -> DataFrame:
         "seller_id",
         "revenue",
         F.col(POS).cast("bigint").alias("position"),
-        F.round(F.try_divide(F.col("cum_revenue") * F.lit(100).cast(DecimalType(3, 0)), total), 4)
+        decimal_percent("cum_revenue", total, 4)
         .cast(DecimalType(9, 4))
         .alias("cumulative_share"),
         F.coalesce(before * F.lit(100).cast(DecimalType(3, 0)) < total * F.lit(head_share), F.lit(False)).alias(

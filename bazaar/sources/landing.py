@@ -87,7 +87,7 @@ KINDS: dict[str, list[Field]] = {
 def clean_line(line) -> Column:
     """The line without a trailing carriage return and a leading byte-order mark."""
     text = F.col(line) if isinstance(line, str) else line
-    no_cr = F.regexp_replace(text, "\r$", "")
+    no_cr = F.regexp_replace(text, r"\r\z", "")
     return F.regexp_replace(no_cr, "^" + BYTE_ORDER_MARK, "")
 
 
@@ -111,7 +111,9 @@ def typed_field(text: Column, is_null: Column, field: Field) -> tuple[Column, Co
         value = F.when(~is_null, number)
         checks = [(~is_null & number.isNull(), BAD_NUMBER)]
     elif field.kind == "money":
-        rounded = F.round(F.when(text.rlike(DECIMAL_PATTERN), text).try_cast(DecimalType(38, 12)), 2)
+        # Rounding to two places depends on the third alone; a cast of all digits would round twice.
+        shown = F.regexp_extract(F.when(text.rlike(DECIMAL_PATTERN), text), r"^[+-]?\d+(?:\.\d{1,3})?", 0)
+        rounded = F.round(shown.try_cast(DecimalType(38, 3)), 2)
         fits = F.coalesce(F.abs(rounded) < F.lit(100000000), F.lit(False))
         value = F.when(~is_null & fits, rounded.cast(MONEY))
         checks = [(~is_null & ~fits, BAD_NUMBER)]
@@ -144,7 +146,7 @@ def typed_lines(rows: DataFrame, kind: str, text_col: str = "_text") -> DataFram
         raw = F.get(F.col("_f"), i)
         quoted = raw.startswith('"')
         unquoted.append(
-            F.when(quoted, F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')).otherwise(raw).alias(f"_t{i}")
+            F.when(quoted, F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1), '""', '"')).otherwise(raw).alias(f"_t{i}")
         )
         unquoted.append((~quoted & (raw == F.lit(NULL_MARK))).alias(f"_n{i}"))
     well_formed = (F.size("_f") == len(fields)) & (F.array_join("_f", ",") == F.col(text_col))
@@ -169,7 +171,7 @@ def parse_kind(lines: DataFrame, kind: str) -> DataFrame:
         "file_name",
         "arrived_at",
         "line_no",
-        F.regexp_replace("line", "\r$", "").alias("line"),
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
         (F.col("line_no") > 1).alias("is_data"),
         clean_line("line").alias("_text"),
     )

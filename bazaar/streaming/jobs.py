@@ -32,8 +32,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from bazaar.functions import now_stamp, wall_seconds
-from bazaar.operators.versions import current_versions, earliest_purchase, merge_versions
+from bazaar.functions import now_stamp, wall_clock, wall_seconds
+from bazaar.operators.versions import current_orders, earliest_purchase, merge_order_feed
 from bazaar.plans.loads import RAW_SCHEMA, RAW_TABLE, accepted, file_status
 from bazaar.schemas import RAW_ORDER_PAYMENTS, RAW_ORDERS, conform
 from bazaar.session import run_folder
@@ -83,7 +83,7 @@ def order_upsert(stream: DataFrame, table_path: str) -> DataStreamWriter:
     """Merge each micro-batch's newest version per order into the current-orders table."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(batch.sparkSession, table_path, current_versions(batch), add_versions=False)
+        merge_order_feed(batch.sparkSession, table_path, batch, f"batch-{batch_id}")
 
     return stream.writeStream.foreachBatch(merge)
 
@@ -96,7 +96,7 @@ def run_stream_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     build = lambda: order_upsert(feed_stream(spark, feed, RAW_ORDERS), f"{root}/current")
     replay({"orders": (raw, "etl_time", feed)}, SLICES, _once(build, f"{root}/checkpoint"))
     names = [f.name for f in RAW_ORDERS.fields]
-    return spark.read.parquet(f"{root}/current/data").select(*names)
+    return current_orders(spark, f"{root}/current").select(*names)
 
 
 # Deduplicated payments ------------------------------------------------------
@@ -352,7 +352,7 @@ def payment_daily_watermark(stream: DataFrame, purchase_times: DataFrame, out: s
         carried = latest_before(spark, f"{out}/state", MARK_STATE, batch_id).agg(F.max("max_purchase")).first()[0]
         per_load = timed.groupBy("etl_time").agg(F.max("purchase_time").alias("load_max"))
         earlier_loads = Window.orderBy("etl_time").rowsBetween(Window.unboundedPreceding, -1)
-        carried_col = F.lit(carried).cast(TimestampNTZType())
+        carried_col = wall_clock(carried)
         marks = per_load.select(
             "etl_time", (F.greatest(F.max("load_max").over(earlier_loads), carried_col) - F.expr(delay)).alias("mark")
         )
@@ -372,9 +372,9 @@ def payment_daily_watermark(stream: DataFrame, purchase_times: DataFrame, out: s
         write_batch(daily, f"{out}/daily", batch_id)
         write_batch(state, f"{out}/state", batch_id)
         emitted = read_before(spark, f"{out}/emitted", DAILY, batch_id).select("purchase_date")
-        watermark = F.lit(highest).cast(TimestampNTZType()) - F.expr(delay)
+        watermark = wall_clock(highest) - F.expr(delay)
         done = (
-            spark.read.parquet(f"{out}/daily")
+            read_all(spark, f"{out}/daily", DAILY)
             .where(F.col(BATCH) == batch_id)
             .where(F.col("purchase_date").isNotNull())
             .where(F.date_add("purchase_date", 1).cast(TimestampNTZType()) <= watermark)
@@ -441,7 +441,7 @@ def ingest_landing(stream: DataFrame, out: str) -> DataStreamWriter:
             firsts = new_files.where(F.col("file_name").startswith(kind + "_"))
             status = file_status(parsed, firsts, kind)
             rows = accepted(parsed, status, kind).drop("file_name", "line_no")
-            rows = rows.withColumn("etl_time", F.lit(stamp).cast(TimestampNTZType()))
+            rows = rows.withColumn("etl_time", wall_clock(stamp))
             table = RAW_TABLE[kind]
             write_batch(conform(rows, RAW_SCHEMA[kind], table), f"{out}/{table}", batch_id)
             records.append(

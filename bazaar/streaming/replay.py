@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.functions import wall_clock
+
 
 def cut_points(df: DataFrame, time_col: str, slices: int) -> list:
     """Up to ``slices - 1`` increasing values of ``time_col`` splitting it into slices."""
@@ -33,9 +35,9 @@ def land_slice(df: DataFrame, time_col: str, folder: str, after, upto) -> None:
     """Append the rows with ``after < time_col <= upto`` (open ends for None) to ``folder``."""
     cond = F.lit(True)
     if after is not None:
-        cond = cond & (F.col(time_col) > F.lit(after))
+        cond = cond & (F.col(time_col) > wall_clock(after))
     if upto is not None:
-        cond = cond & (F.col(time_col) <= F.lit(upto))
+        cond = cond & (F.col(time_col) <= wall_clock(upto))
     df.where(cond).write.mode("append").parquet(folder)
 
 

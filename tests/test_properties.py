@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from bazaar.functions import rounded_quotient, wall_clock
+from bazaar.operators.versions import merge_order_feed
 from bazaar.plans import detail, summary
 from tests.oracle import normalized
 
@@ -125,3 +128,37 @@ def test_second_differences_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [7200, 7200]
+
+
+def test_merge_keeps_late_and_equal_loads(spark, tmp_path):
+    # Made-up feeds: the second brings an order loaded before, one loaded with, and one loaded after the first feed.
+    def feed(*orders):
+        rows = [(o, "c", "delivered", *[None] * 5, datetime(2018, 1, day)) for o, day in orders]
+        return spark.createDataFrame(rows, ORDER_SCHEMA)
+
+    path = f"{tmp_path}/current"
+    merge_order_feed(spark, path, feed(("a", 5)), "one")
+    for _ in range(2):  # a rerun changes nothing
+        got = merge_order_feed(spark, path, feed(("b", 4), ("c", 5), ("d", 6), ("a", 6)), "two").collect()
+        assert {(r["order_id"], r["etl_time"].day, r["versions"]) for r in got} == {("a", 6, 2), ("b", 4, 1), ("c", 5, 1), ("d", 6, 1)}
+
+
+def test_quotients_are_rounded_once(spark):
+    cases = [("5816384950", "10000000000"), ("1", "3"), ("-0.05", "1"), ("2", "-3"), ("0.01", "0.03"), ("7", "0"), ("49999996", "10000000000")]
+    table = spark.createDataFrame([(Decimal(n), Decimal(d)) for n, d in cases], "n decimal(20,2), d decimal(20,2)")
+    for scale in (1, 2, 4):
+        for row in table.select("n", "d", rounded_quotient("n", "d", scale).alias("q")).collect():
+            exact = Fraction(row["n"]) / Fraction(row["d"]) if row["d"] else None
+            want = None if exact is None else (1 if exact >= 0 else -1) * Fraction(int(abs(exact) * 10**scale + Fraction(1, 2)), 10**scale)
+            assert (None if row["q"] is None else Fraction(row["q"])) == want
+
+
+def test_wall_clock_ignores_time_zones(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    moment = datetime(2018, 3, 4, 5, 6, 7)
+    try:
+        for name in ("America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert spark.range(1).select(wall_clock(moment).alias("t")).first()["t"] == moment
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
