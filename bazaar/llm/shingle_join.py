@@ -265,9 +265,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labels = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         *keys, F.coalesce("component", "first_id").alias("component_id")
     )
-    return sets.select("doc_id", *keys).join(labels, keys, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    found = staging.save(
+        sets.select("doc_id", *keys)
+        .join(labels, keys, "left")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
+    staging.remove(sets, classes, members, cells, near)
+    return found
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
