@@ -418,44 +418,60 @@ FILES = StructType(
 
 
 def ingest_landing(stream: DataFrame, out: str) -> DataStreamWriter:
-    """Load each landed file once, at its first arrival, into the raw tables.
-
-    The file log written by earlier batches says which names were handled;
-    later deliveries of those names are ignored. A new file is parsed and
-    validated as in the batch loads and appended whole or refused whole. Raw
-    rows and file records are written under the batch id, so a retried batch
-    replaces them.
+    """Load the first delivery of each landed file into the raw tables, whole or not at all.
+
+    A delivery is a file name and its arrival time. Its lines may reach the
+    stream in several micro-batches: whenever more come, the delivery is
+    judged and written again with all lines so far, and readers take each
+    file's newest batch (``ingested_rows``). Later deliveries of a name are
+    ignored. Lines, rows and file records are written under the batch id, so a
+    retried batch replaces them.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        handled = read_before(spark, f"{out}/files", FILES, batch_id).select("file_name")
-        new_files = batch.groupBy("file_name").agg(
-            F.min("arrived_at").alias("arrived_at"), F.lit(1).alias("deliveries")
-        ).join(handled, "file_name", "left_anti")
-        lines = batch.join(new_files.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_semi").persist()
+        known = read_before(spark, f"{out}/files", FILES, batch_id).groupBy("file_name").agg(F.min("arrived_at").alias("known"))
+        arrived = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).join(known, "file_name", "left")
+        firsts = arrived.select("file_name", F.coalesce("known", "arrived_at").alias("arrived_at"))
+        delivery = ["file_name", "arrived_at"]
+        write_batch(batch.join(firsts, delivery, "left_semi"), f"{out}/lines", batch_id)
+        so_far = read_all(spark, f"{out}/lines", LANDING_EXPORT_LINES).where(F.col(BATCH) <= batch_id)
+        added = so_far.where(F.col(BATCH) == batch_id).select(*delivery).distinct().persist()
+        new_files = added.withColumn("deliveries", F.lit(1))
+        lines = so_far.drop(BATCH).join(added, delivery, "left_semi").persist()
         stamp = now_stamp()
         records = []
         for kind in KINDS:
             parsed = parse_kind(lines, kind).persist()
             firsts = new_files.where(F.col("file_name").startswith(kind + "_"))
             status = file_status(parsed, firsts, kind)
-            rows = accepted(parsed, status, kind).drop("file_name", "line_no")
-            rows = rows.withColumn("etl_time", wall_clock(stamp))
+            rows = accepted(parsed, status, kind).withColumn("etl_time", wall_clock(stamp))
             table = RAW_TABLE[kind]
-            write_batch(conform(rows, RAW_SCHEMA[kind], table), f"{out}/{table}", batch_id)
+            write_batch(conform(rows, _with_file(kind), table), f"{out}/{table}", batch_id)
             records.append(
                 status.select("file_name", "kind", F.col("first_arrived_at").alias("arrived_at"), "status", "data_lines")
             )
             parsed.unpersist()
         write_batch(records[0].unionByName(records[1]).unionByName(records[2]), f"{out}/files", batch_id)
         lines.unpersist()
+        added.unpersist()
 
     return stream.writeStream.foreachBatch(write)
 
 
+def _with_file(kind: str) -> StructType:
+    return StructType([*RAW_SCHEMA[kind].fields, StructField("file_name", StringType())])
+
+
+def ingested_rows(spark: SparkSession, out: str, kind: str) -> DataFrame:
+    """The raw rows that ``ingest_landing`` loaded from files of ``kind``."""
+    newest = read_all(spark, f"{out}/files", FILES).groupBy("file_name").agg(F.max(BATCH).alias(BATCH))
+    rows = read_all(spark, f"{out}/{RAW_TABLE[kind]}", _plain(_with_file(kind)))
+    return rows.join(newest, ["file_name", BATCH], "left_semi").select(*RAW_SCHEMA[kind].names)
+
+
 def ingest_summary(spark: SparkSession, out: str) -> DataFrame:
-    files = read_all(spark, f"{out}/files", FILES)
+    files = latest_rows(read_all(spark, f"{out}/files", FILES), ["file_name"])
     per_kind = files.groupBy("kind").agg(
         F.count_if(F.col("status") == "loaded").alias("files_loaded"),
         F.count_if(F.col("status") == "rejected").alias("files_rejected"),
