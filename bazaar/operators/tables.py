@@ -22,10 +22,13 @@ def _sql_text(value: str) -> str:
 
 
 def column_ddl(schema: StructType) -> str:
+    """Column definitions; a row inserted without an ``etl_time`` gets the time of the insert."""
     parts = []
     for f in schema.fields:
         comment = f.metadata.get("comment")
         ddl = f"`{f.name}` {f.dataType.simpleString()}"
+        if f.name == "etl_time":
+            ddl += " DEFAULT localtimestamp()"
         if comment:
             ddl += f" COMMENT {_sql_text(comment)}"
         parts.append(ddl)

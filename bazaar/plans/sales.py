@@ -22,6 +22,7 @@ from pyspark.sql.types import DecimalType
 from bazaar.functions import count_where, decimal_percent, deliver_days, exact_mean, item_amount, late_flag, month_label, percent, seconds_between
 from bazaar.operators.ordering import POS, drop_ordering, globally_ordered, running_sum
 from bazaar.operators.versions import current_versions, earliest_purchase
+from bazaar.session import materialize
 from bazaar.sources.tables import raw_items, raw_orders, raw_payments
 
 AMOUNT = DecimalType(20, 2)
@@ -186,6 +187,44 @@ def run_payment_type_monthly_mix(spark: SparkSession, source_dir: str) -> DataFr
     return payment_type_monthly_mix(raw_orders(spark, source_dir), raw_payments(spark, source_dir))
 
 
+def installment_cash_calendar(raw: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per (month, payment type): the installments due then and their value, by months since the order's purchase.
+
+    Installments are equal, in whole cents; the first one, due in the purchase
+    month, takes the cents left over. Payments are summed per number of
+    installments before they are spread, so few rows are multiplied.
+    """
+    paid = _dated(payments.where(F.col("payment_value").isNotNull()), raw).select(
+        "order_month",
+        "payment_type",
+        F.when(F.col("payment_installments") > 1, F.col("payment_installments")).otherwise(1).alias("n"),
+        (F.col("payment_value") * 100).cast("long").alias("cents"),
+    )
+    plans = paid.groupBy("order_month", "payment_type", "n").agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("cents").alias("cents"), F.sum(F.expr("cents div n")).alias("each")
+    )
+    first = F.col("k") == 0
+    due = plans.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
+        F.date_format(F.add_months(F.to_date(F.concat("order_month", F.lit("-01"))), F.col("k")), "yyyy-MM").alias("due_month"),
+        "payment_type",
+        "parts",
+        F.when(first, F.col("cents") - (F.col("n") - 1) * F.col("each")).otherwise(F.col("each")).alias("due"),
+        F.when(first, 0).otherwise(F.col("each")).alias("later"),
+    )
+
+    def money(cents: str):
+        return (F.sum(cents).cast(DecimalType(20, 0)) * F.lit("0.01").cast(DecimalType(3, 2))).cast(AMOUNT)
+
+    return due.groupBy("due_month", "payment_type").agg(
+        F.sum("parts").alias("parts"), money("due").alias("due_amount"), money("later").alias("later_amount")
+    )
+
+
+def run_installment_cash_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When the payments of ``source_dir`` fall due, month by month (see ``installment_cash_calendar``)."""
+    return installment_cash_calendar(raw_orders(spark, source_dir), raw_payments(spark, source_dir))
+
+
 def installment_distribution(payments: DataFrame) -> DataFrame:
     """Per (payment type, installments): rows, distinct orders, amount and mean row value."""
     g = (
@@ -320,10 +359,14 @@ def run_multi_seller_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_value_outliers(payments: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Payment rows more than ``threshold`` population standard deviations from their type's mean."""
+    """Payment rows more than ``threshold`` population standard deviations from their type's mean.
+
+    The types' figures are written first, so that the planner knows their size
+    and can broadcast them instead of shuffling all payments on a few types.
+    """
     rows = payments.where(F.col("order_id").isNotNull() & F.col("payment_type").isNotNull())
     value = F.col("payment_value").cast("double")
-    stats = rows.groupBy("payment_type").agg(F.avg(value).alias("mean"), F.stddev_pop(value).alias("sd"))
+    stats = materialize(rows.groupBy("payment_type").agg(F.avg(value).alias("mean"), F.stddev_pop(value).alias("sd")), "payment-types")
     j = rows.join(stats, "payment_type", "inner")
     z = (value - F.col("mean")) / F.col("sd")
     return j.where((F.col("sd") > 0) & (F.abs(z) > threshold)).select(

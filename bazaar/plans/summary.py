@@ -128,7 +128,12 @@ def order_monthly(
     ``monthly_gmv`` equals the sum of ``payment_value`` over every pair of an
     order row and a payment row with the same ``order_id``, computed as
     (order rows of the id in the month) x (sum paid for the id).
+    With a ``collation``, order ids and statuses are compared in it.
     """
+    if collation:
+        detail_orders, detail_payments = (
+            rows.withColumn("order_id", F.collate("order_id", collation)) for rows in (detail_orders, detail_payments)
+        )
     orders = _order_level(detail_orders, collation)
     paid = paid_per_order(detail_payments)
     joined = orders.join(paid, "order_id", "left")

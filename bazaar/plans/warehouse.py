@@ -10,6 +10,7 @@ and later summaries are computed from doubled detail rows.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from bazaar.operators.tables import Warehouse, scratch_warehouse
 from bazaar.plans.detail import clean_items, clean_orders, clean_payments
 from bazaar.plans.summary import (
     delivery_summary,
+    months_ascending,
     order_monthly,
     payment_summary,
     payment_summary_case_insensitive,
@@ -80,8 +82,8 @@ def build(
     detail_orders = wh.read("dwd_orders")
     detail_payments = wh.read("dwd_order_payments")
     _write(wh, "dws_payment_summary", payment_summary(detail_payments, stamp), mode)
-    _write(wh, "dws_order_monthly", order_monthly(detail_orders, detail_payments, stamp), mode)
-    _write(wh, "dws_delivery_summary", delivery_summary(detail_orders, stamp), mode)
+    _write(wh, "dws_order_monthly", months_ascending(order_monthly(detail_orders, detail_payments, stamp)), mode)
+    _write(wh, "dws_delivery_summary", months_ascending(delivery_summary(detail_orders, stamp)), mode)
     return row_counts(wh, BUILD_ORDER)
 
 
@@ -213,20 +215,54 @@ def run_order_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         source_dir,
         "dws_order_monthly",
-        lambda t: order_monthly(
-            clean_orders(raw_orders(spark, source_dir), t), clean_payments(raw_payments(spark, source_dir), t), t
+        lambda t: months_ascending(
+            order_monthly(clean_orders(raw_orders(spark, source_dir), t), clean_payments(raw_payments(spark, source_dir), t), t)
         ),
     )
     return out.orderBy("order_month")
 
 
+def run_order_monthly_case_insensitive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly order summary with order ids and statuses compared without regard to case and accents."""
+    stamp = now_stamp()
+    orders = clean_orders(raw_orders(spark, source_dir), stamp)
+    payments = clean_payments(raw_payments(spark, source_dir), stamp)
+    return order_monthly(orders, payments, stamp, collation="UNICODE_CI_AI").drop("etl_time")
+
+
+def insert_without_load_time(wh: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:
+    """Insert rows that name no ``etl_time`` into the raw tables and report how they were stamped.
+
+    ``tables`` maps raw table names to the rows for them. One row per table:
+    its rows, those without a load time, and its distinct load times.
+    """
+    parts = []
+    for table, rows in tables.items():
+        wh.create_table(table)
+        columns = ", ".join(f.name for f in TABLE_SCHEMAS[table].fields if f.name != "etl_time")
+        wh.spark.sql(f"INSERT INTO {wh.name(table)} ({columns}) SELECT {columns} FROM {{rows}}", rows=rows)
+        counted = wh.read(table).agg(
+            F.count(F.lit(1)).alias("row_count"),
+            count_where(F.col("etl_time").isNull()).alias("unstamped"),
+            F.count_distinct("etl_time").alias("load_times"),
+        )
+        parts.append(counted.select(F.lit(table.replace("raw_", "ods_", 1)).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_insert_without_load_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill new raw tables from ``source_dir`` by inserts that leave the load time to the tables' default."""
+    rows = {"raw_orders": raw_orders, "raw_order_payments": raw_payments, "raw_order_items": raw_items}
+    return insert_without_load_time(scratch_warehouse(spark, "load-time"), {t: read(spark, source_dir) for t, read in rows.items()})
+
+
 def run_delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the delivery summary table and return its rows, months ascending with NULL first."""
     out = _single(
         spark,
         source_dir,
         "dws_delivery_summary",
-        lambda t: delivery_summary(clean_orders(raw_orders(spark, source_dir), t), t),
+        lambda t: months_ascending(delivery_summary(clean_orders(raw_orders(spark, source_dir), t), t)),
     )
     return out.orderBy(F.asc_nulls_first("order_month"))
 

@@ -8,7 +8,7 @@ filters and column selections of the jobs reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from bazaar.schemas import RAW_ORDER_ITEMS, RAW_ORDER_PAYMENTS, RAW_ORDERS
 
@@ -21,11 +21,23 @@ LANDING_EXPORT_LINES = StructType(
     ]
 )
 
+RAW_ORDER_REVIEWS = StructType(
+    [
+        StructField("review_id", LongType()),
+        StructField("order_id", StringType()),
+        StructField("review_score", IntegerType()),
+        StructField("review_creation_date", TimestampNTZType()),
+        StructField("review_answer_timestamp", TimestampNTZType()),
+        StructField("etl_time", TimestampNTZType()),
+    ]
+)
+
 RAW_TABLES = {
     "raw_orders": RAW_ORDERS,
     "raw_order_payments": RAW_ORDER_PAYMENTS,
     "raw_order_items": RAW_ORDER_ITEMS,
     "landing_export_lines": LANDING_EXPORT_LINES,
+    "raw_order_reviews": RAW_ORDER_REVIEWS,
 }
 
 
@@ -52,5 +64,9 @@ def raw_items(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_order_items")
 
 
+def raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "raw_order_reviews")
+
+
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_export_lines")

@@ -65,6 +65,11 @@ JOBS = {
     "partitioned_detail_orders": publishing.run_partitioned_detail_orders,
     "incremental_detail_refresh": publishing.run_incremental_detail_refresh,
     "basket_product_pairs": network.run_basket_product_pairs,
+    "order_monthly_case_insensitive": warehouse.run_order_monthly_case_insensitive,
+    "insert_without_load_time": warehouse.run_insert_without_load_time,
+    "installment_cash_calendar": sales.run_installment_cash_calendar,
+    "late_delivery_review_scores": orders.run_late_delivery_review_scores,
+    "open_order_backlog_daily": orders.run_open_order_backlog_daily,
 }
 
 
