@@ -187,6 +187,45 @@ def run_payment_type_monthly_mix(spark: SparkSession, source_dir: str) -> DataFr
     return payment_type_monthly_mix(raw_orders(spark, source_dir), raw_payments(spark, source_dir))
 
 
+def gmv_bridge_monthly(raw: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per purchase month: the reported merchandise value, split by where it comes from.
+
+    ``once_gmv`` counts each payment once, ``repeat_gmv`` is what repeated
+    payment rows add and ``fanout_gmv`` what the join with repeated order rows
+    multiplies; the three add up to ``reported_gmv``. ``canceled_gmv`` is the
+    part of ``once_gmv`` whose order is now canceled. Payments are summed per
+    order before the join, so repeated rows never meet in it.
+    """
+    value = F.coalesce("payment_value", F.lit(0))
+    paid = (
+        payments.where(F.col("order_id").isNotNull())
+        .groupBy(*[c for c in payments.columns if c != "etl_time"])
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("order_id")
+        .agg(F.sum(value).alias("once"), F.sum(value * F.col("copies")).alias("total"))
+    )
+    bought = (
+        raw.where(F.col("order_purchase_timestamp").isNotNull())
+        .groupBy("order_id", month_label("order_purchase_timestamp").alias("order_month"))
+        .agg(F.count(F.lit(1)).alias("order_rows"))
+    )
+    canceled = current_versions(raw).where(F.col("order_status") == "canceled").select("order_id", F.lit(True).alias("canceled"))
+    parts = {
+        "reported_gmv": F.col("order_rows") * F.col("total"),
+        "once_gmv": F.col("once"),
+        "repeat_gmv": F.col("total") - F.col("once"),
+        "fanout_gmv": (F.col("order_rows") - 1) * F.col("total"),
+        "canceled_gmv": F.when(F.col("canceled"), F.col("once")).otherwise(0),
+    }
+    sums = [F.sum(part).cast(DecimalType(15, 2)).alias(name) for name, part in parts.items()]
+    return bought.join(paid, "order_id").join(canceled, "order_id", "left").groupBy("order_month").agg(*sums)
+
+
+def run_gmv_bridge_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What makes up the monthly merchandise value in ``source_dir`` (see ``gmv_bridge_monthly``)."""
+    return gmv_bridge_monthly(raw_orders(spark, source_dir), raw_payments(spark, source_dir))
+
+
 def installment_cash_calendar(raw: DataFrame, payments: DataFrame) -> DataFrame:
     """Per (month, payment type): the installments due then and their value, by months since the order's purchase.
 

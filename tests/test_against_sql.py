@@ -68,6 +68,7 @@ JOBS = {
     "order_monthly_case_insensitive": warehouse.run_order_monthly_case_insensitive,
     "insert_without_load_time": warehouse.run_insert_without_load_time,
     "installment_cash_calendar": sales.run_installment_cash_calendar,
+    "gmv_bridge_monthly": sales.run_gmv_bridge_monthly,
     "late_delivery_review_scores": orders.run_late_delivery_review_scores,
     "open_order_backlog_daily": orders.run_open_order_backlog_daily,
 }
