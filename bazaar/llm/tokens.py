@@ -43,7 +43,6 @@ class WordEncoder:
     def __init__(self, content: str, spaced: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
         self.spaced = spaced
         self.known: dict[str, bytes] = {}
 

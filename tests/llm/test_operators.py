@@ -170,11 +170,10 @@ def test_packing_places_every_id_once(docs, rows):
 @pytest.mark.parametrize(("name", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_words_encode_like_whole_texts(spark, name, spaced):
     rng = random.Random(1)
-    pieces = [*"ab'sZé  \n\t\x1c 　.,!1́İΣ\x85", "'ll", " <|endoftext|> ", "\r\n"]
+    pieces = [*"ab'sZé  \n\t\x1c 　.,!1́İΣ\x85", "'ll", " <|endoftext|> ", "<|endoftext|>", "<|ENDOFTEXT|>", "\r\n"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 30))) for _ in range(2000)]
     content = read_tokenizer(spark, name)
     tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
     for text, ids in zip(texts, word_encoder(content, spaced)(pa.array(texts)), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
