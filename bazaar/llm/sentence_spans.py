@@ -1,10 +1,12 @@
-"""Passages that repeat across documents, removed sentence by sentence.
-
-Every run of consecutive sentences is hashed: at least two sentences, and as
-many more as it takes to reach a few words, so that short phrases never count
-as repeats. Runs are matched over the whole corpus. The first occurrence (the
-least document id, then position) stays; sentences that any later occurrence
-covers are removed.
+"""Passages that repeat across documents, removed piece by piece.
+
+Texts are cut into pieces at the ends of sentences and lines. Long sentences
+are cut further at words that their neighbours single out, so the same words
+are cut alike wherever they stand. Every run of pieces is hashed that holds two
+sentences and a few words, or more than a long sentence's words, so that short
+phrases never count as repeats. Runs are matched over the whole corpus. The
+first occurrence (the least document id, then position) stays; pieces that any
+later occurrence covers are removed.
 """
 
 from __future__ import annotations
@@ -16,63 +18,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.tables import documents
-from bazaar.llm.text import LOWER, SPACED, find_words, hash_ranges, lists, map_text, mix, utf8
+from bazaar.llm.text import LOWER, SPACED, find_words, hash_ranges, lists, map_text, mix, powers, utf8
 from bazaar.session import Staging
 
 LONGEST_SENTENCE = 20  # words; longer sentences are cut, so that text without full stops is covered too
+NEIGHBOURS = 2  # words on either side whose hashes decide on a cut
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[[ord(c) for c in ".!?"]] = True
+_STEP = 0xD1342543DE82EF95
+_STEP_INVERSE = pow(_STEP, -1, 1 << 64)
 
 
-def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(begin, words, hashes, first): byte where each sentence begins, its length, its hash, and each text's first sentence.
+class Pieces:
+    """The pieces of a batch of texts: ``heads`` are their first words, ``begin`` the bytes where these start.
 
-    A sentence ends after a word that closes with a full stop, exclamation or
-    question mark, at a line break, or after ``LONGEST_SENTENCE`` words.
+    ``first`` is each text's first piece (one more entry closes the last).
     """
-    lower = LOWER[data]
-    starts, ends, first_word = find_words(lower, offsets, SPACED)
-    n = len(starts)
-    if not n:
-        return *(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64)), np.zeros(len(offsets), np.int64)
-    lines = np.searchsorted(np.flatnonzero(data == 10), starts)
-    opens = np.ones(n, dtype=bool)
-    opens[1:] = _ENDS[data[ends[:-1] - 1]] | (lines[1:] != lines[:-1])
-    opens[first_word[first_word < n]] = True
-    at = np.arange(n)
-    opens |= (at - np.maximum.accumulate(np.where(opens, at, 0))) % LONGEST_SENTENCE == 0
-    heads = np.flatnonzero(opens)
-    place = at - np.repeat(heads, np.diff(np.append(heads, n)))
-    hashes = np.add.reduceat(mix(hash_ranges(lower, starts, ends) + place.astype(np.uint64)), heads)
-    return starts[heads], np.diff(np.append(heads, n)), hashes, np.searchsorted(heads, first_word)
-
-
-def runs(words: np.ndarray, hashes: np.ndarray, first: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(length, hash) of the run that starts at each sentence; length 0 where the text ends before the run is long enough."""
-    n = len(words)
-    length = np.zeros(n, dtype=np.int64)
-    total = np.zeros(n, dtype=np.int64)
-    value = np.zeros(n, dtype=np.uint64)
-    stop = np.repeat(first[1:], np.diff(first))
-    open_ = np.arange(n)
-    while len(open_):
-        nxt = open_ + length[open_]
-        over = nxt >= stop[open_]
-        length[open_[over]] = 0
-        open_, nxt = open_[~over], nxt[~over]
-        length[open_] += 1
-        total[open_] += words[nxt]
-        value[open_] = mix(value[open_] + hashes[nxt])
-        open_ = open_[(length[open_] < 2) | (total[open_] < least_words)]
-    return length, value
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        lower = LOWER[data]
+        starts, ends, first_word = find_words(lower, offsets, SPACED)
+        n = len(starts)
+        self.words = hash_ranges(lower, starts, ends)
+        self.text_ends = first_word[1:]
+        stops = np.zeros(n, dtype=bool)
+        stops[1:] = _ENDS[data[ends[:-1] - 1]]
+        stops[first_word[first_word < n]] = True
+        lines = np.searchsorted(np.flatnonzero(data == 10), starts)
+        breaks = stops.copy()
+        breaks[1:] |= lines[1:] != lines[:-1]
+        cuts = self._cuts(np.append(np.flatnonzero(stops), n))
+        self.heads = np.flatnonzero(breaks | cuts)
+        self.begin = starts[self.heads]
+        self.first = np.searchsorted(self.heads, first_word)
+        # Sentence ends and all piece borders, with line breaks and without: a passage is found again in other lines.
+        self.borders = [(np.append(np.flatnonzero(s), n), np.append(np.flatnonzero(s | cuts), n)) for s in (breaks, stops)]
+        if len(self.borders[0][0]) == len(self.borders[1][0]):
+            self.borders.pop()
+
+    def _cuts(self, stops: np.ndarray) -> np.ndarray:
+        """Words inside long sentences whose hash is the least among their neighbours'."""
+        n = len(self.words)
+        at = np.arange(n)
+        sentence = np.searchsorted(stops, at, side="right")
+        margin = LONGEST_SENTENCE // 2
+        least = (at - stops[sentence - 1] >= margin) & (stops[sentence] - at >= margin)
+        for k in range(1, NEIGHBOURS + 1):
+            least[k:] &= self.words[k:] < self.words[:-k]
+            least[:-k] &= self.words[:-k] <= self.words[k:]
+        return least
+
+    def runs(self, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(begin, end, hash, first): the runs' pieces, ascending, their words' hashes, and each text's first run.
+
+        From every border the shortest run that is long enough goes forward,
+        and one goes back, so that a passage is covered up to both its ends.
+        """
+        n = len(self.words)
+        most = max(LONGEST_SENTENCE + 1, least_words)
+        text_ends = self.text_ends
+        text_starts = np.concatenate([[0], text_ends[:-1]])
+        found = []
+        for stops, borders in self.borders:
+            here = borders[:-1]
+            second = np.append(stops, [n + 1, n + 1])[np.searchsorted(stops, here, side="right") + 1]
+            end = np.append(borders, n + 1)[np.searchsorted(borders, np.minimum(np.maximum(second, here + least_words), here + most))]
+            inside = end <= text_ends[np.searchsorted(text_ends, here, side="right")]
+            found.append((here[inside], end[inside]))
+            here = borders[1:]
+            second = np.concatenate([[-1, -1], stops])[np.searchsorted(stops, here)]
+            begin = np.concatenate([[-1], borders])[np.searchsorted(borders, np.maximum(np.minimum(second, here - least_words), here - most), side="right")]
+            inside = begin >= text_starts[np.searchsorted(text_ends, here)]
+            found.append((begin[inside], here[inside]))
+        pairs = np.unique(np.concatenate([b * (n + 1) + e for b, e in found]))
+        begin, end = pairs // (n + 1), pairs % (n + 1)
+        sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(self.words * powers(_STEP, n), out=sums[1:])
+        value = mix((sums[end] - sums[begin]) * powers(_STEP_INVERSE, n)[begin] + (end - begin).astype(np.uint64))
+        first = np.searchsorted(begin, np.concatenate([text_starts[:1], text_ends]))
+        return np.searchsorted(self.heads, begin), np.searchsorted(self.heads, end), value, first
 
 
 def _hashed_runs(least_words: int):
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, words, hashes, first = sentences(*utf8(batch.column("text")))
-        length, value = runs(words, hashes, first, least_words)
-        value = pa.array(value.view(np.int64), mask=length == 0)
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(first.astype(np.int32), value)], ["doc_id", "runs"])
+        _, _, value, first = Pieces(*utf8(batch.column("text"))).runs(least_words)
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), lists(value.view(np.int64), first)], ["doc_id", "runs"])
 
     return hashed
 
@@ -84,16 +114,16 @@ def _removal(least_words: int, positions: str, removed: str):
         changed = np.flatnonzero(pc.is_valid(repeated).to_numpy(zero_copy_only=False))
         if len(changed):
             data, offsets = utf8(column.take(pa.array(changed)))
-            begin, words, hashes, first = sentences(data, offsets)
-            length, _ = runs(words, hashes, first, least_words)
+            pieces = Pieces(data, offsets)
+            begin, end, _, first = pieces.runs(least_words)
             texts = []
             for k, row in enumerate(changed):
-                a, b = first[k], first[k + 1]
+                a, b = pieces.first[k], pieces.first[k + 1]
                 keep = np.ones(b - a, dtype=bool)
                 for at in repeated[int(row)].as_py():
-                    keep[at : at + length[a + at]] = False
+                    keep[begin[first[k] + at] - a : end[first[k] + at] - a] = False
                 counts[row] = (~keep).sum()
-                bounds = np.append(begin[a:b], offsets[k + 1])
+                bounds = np.append(pieces.begin[a:b], offsets[k + 1])
                 texts.append(b"".join(data[x:y].tobytes() for x, y in zip(bounds[:-1][keep], bounds[1:][keep], strict=True)).decode())
             mask = np.zeros(batch.num_rows, dtype=bool)
             mask[changed] = True
@@ -113,11 +143,13 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def remove_repeats(docs: DataFrame, least_words: int = 10, removed: str = "n_removed") -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and the number of removed sentences in column ``removed``.
+    """``docs`` with repeated passages cut from ``text``, and the number of removed pieces in column ``removed``.
 
     All other columns stay. Words are compared in lower case (A-Z) and without
     regard to white space. A passage is caught when it holds two sentences and
-    ``least_words`` words, whatever surrounds it. Null and empty texts stay as
+    ``least_words`` words, or one sentence of more than ``LONGEST_SENTENCE``,
+    whatever surrounds it. Of a passage that begins or ends inside a sentence, a
+    few words may stay at that end. Null and empty texts stay as
     they are; a document that repeats others entirely keeps its row with an
     empty text. Of rows with the same id, only texts that differ from one
     another keep what they share once.
@@ -126,7 +158,7 @@ def remove_repeats(docs: DataFrame, least_words: int = 10, removed: str = "n_rem
         raise ValueError(f"docs already has a column {removed}; name another")
     staging = Staging(docs.sparkSession, "sentence-spans")
     hashed = staging.save(map_text(docs.select("doc_id", "text"), _hashed_runs(least_words), "doc_id long, runs array<long>"))
-    found = hashed.select("doc_id", F.posexplode("runs").alias("at", "run")).where("run IS NOT NULL")
+    found = hashed.select("doc_id", F.posexplode("runs").alias("at", "run"))
     place = F.struct("doc_id", "at")
     repeated = found.groupBy("run").agg(F.min(place).alias("first_place"), F.count(F.lit(1)).alias("n")).where("n > 1")
     positions = free_name(docs, "repeated_at")

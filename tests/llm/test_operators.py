@@ -131,6 +131,22 @@ def test_repeated_passages_stay_once(docs, rows):
     assert got[0]["n_shingles"] == "clash"
 
 
+def test_repeated_passages_without_full_stops(spark):
+    # Made-up words without full stops, after a different number of words and in lines of different length each time.
+    rng = random.Random(8)
+    for n in (50, 80, 300):
+        passage = prose(rng, n).replace(".", "").split(" ")
+        texts = []
+        for before, width in ((7, 1000), (13, 1000), (0, 1000), (29, 9), (4, 14)):
+            lines = ["\n" * (k % width == width - 1) + w for k, w in enumerate(passage)]
+            texts.append(" ".join([*prose(rng, before).replace(".", "").split(" "), *lines, *prose(rng, 15).replace(".", "").split(" ")]))
+        got = sentence_spans.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+        assert got[0]["text"] == texts[0]
+        for row, text in zip(got[1:], texts[1:], strict=True):
+            left = len(row["text"].split())
+            assert len(text.split()) - n <= left <= len(text.split()) - n + 25
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     path = f"{tmp_path}/ids"
     id_files.write_ids(docs, "byte_bpe_50k.json", path)
