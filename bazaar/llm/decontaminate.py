@@ -14,6 +14,7 @@ import uuid
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +86,19 @@ def _scanner(key: str, items, window: int):
     return scan
 
 
+def _scans(benchmark: DataFrame, window: int) -> list:
+    """Functions that together look for every window of ``benchmark`` in a batch of documents."""
+    benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("string").alias("item"), "text")
+    total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(1, math.ceil(total / AUTOMATON_CHARACTERS))
+    scans = []
+    for part in range(parts):
+        rows = benchmark.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
+        items = benchmark.sparkSession.sparkContext.broadcast([(r["item"], r["text"]) for r in rows.collect()])
+        scans.append(_scanner(uuid.uuid4().hex, items, window))
+    return scans
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """What each row of ``docs`` (``doc_id``, ``text``) shares with ``benchmark`` (``item_id``, ``text``).
 
@@ -95,18 +109,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     occurring window, sorted). A null text or item has no words, and items
     without id are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("string").alias("item"), "text")
-    total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(total / AUTOMATON_CHARACTERS))
-    found = []
-    for part in range(parts):
-        rows = benchmark.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
-        items = spark.sparkContext.broadcast([(r["item"], r["text"]) for r in rows.collect()])
-        schema = "doc_id long, n_words long, hits array<long>, spans array<struct<start:long,end:long>>, items array<string>"
-        found.append(map_text(docs, _scanner(uuid.uuid4().hex, items, window), schema))
-    if parts == 1:
+    schema = "doc_id long, n_words long, hits array<long>, spans array<struct<start:long,end:long>>, items array<string>"
+    found = [map_text(docs, scan, schema) for scan in _scans(benchmark, window)]
+    if len(found) == 1:
         return found[0]
     every = found[0]
     for other in found[1:]:
@@ -133,8 +139,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` that share no window with the benchmark."""
-    hit = find_passages(docs, benchmark, window).where(F.size("hits") > 0).select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+
+    def clean(scan):
+        return lambda batch: batch.filter(pc.equal(pc.list_value_length(scan(batch).column("hits")), 0))
+
+    schema = docs.schema
+    for scan in _scans(benchmark, window):
+        docs = map_text(docs, clean(scan), schema)
+    return docs
 
 
 def run_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,9 +148,13 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
 
 def in_known_language(docs: DataFrame, least_score: float = 0.05) -> DataFrame:
     """The rows of ``docs`` written in a language that its own ``lang`` column names; texts unlike any of them go."""
-    found = identify(docs, learn_profiles(docs))
-    other = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select("doc_id")
-    return docs.join(other, "doc_id", "left_anti").select(docs.columns)
+    classify = _classifier(learn_profiles(docs))
+
+    def known(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = classify(batch)
+        return batch.filter(pc.and_(pc.not_equal(found.column("lang_pred"), UNKNOWN), pc.greater_equal(found.column("score"), least_score)))
+
+    return map_text(docs, known, docs.schema)
 
 
 def run_identify(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,10 +99,10 @@ class Pieces:
         return np.searchsorted(self.heads, begin), np.searchsorted(self.heads, end), value, first
 
 
-def _hashed_runs(least_words: int):
+def _hashed_runs(least_words: int, keys: list[str]):
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, _, value, first = Pieces(*utf8(batch.column("text"))).runs(least_words)
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), lists(value.view(np.int64), first)], ["doc_id", "runs"])
+        return pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), lists(value.view(np.int64), first)], [*keys, "runs"])
 
     return hashed
 
@@ -142,7 +142,7 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def remove_repeats(docs: DataFrame, least_words: int = 10, removed: str = "n_removed") -> DataFrame:
+def remove_repeats(docs: DataFrame, least_words: int = 10, removed: str = "n_removed", row: str = "doc_id") -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and the number of removed pieces in column ``removed``.
 
     All other columns stay. Words are compared in lower case (A-Z) and without
@@ -151,24 +151,25 @@ def remove_repeats(docs: DataFrame, least_words: int = 10, removed: str = "n_rem
     whatever surrounds it. Of a passage that begins or ends inside a sentence, a
     few words may stay at that end. Null and empty texts stay as
     they are; a document that repeats others entirely keeps its row with an
-    empty text. Of rows with the same id, only texts that differ from one
-    another keep what they share once.
+    empty text. ``row`` names a column of whole numbers that differ from row to
+    row, for tables whose ids repeat or are null.
     """
     if removed in docs.columns:
         raise ValueError(f"docs already has a column {removed}; name another")
     staging = Staging(docs.sparkSession, "sentence-spans")
-    hashed = staging.save(map_text(docs.select("doc_id", "text"), _hashed_runs(least_words), "doc_id long, runs array<long>"))
-    found = hashed.select("doc_id", F.posexplode("runs").alias("at", "run"))
-    place = F.struct("doc_id", "at")
+    keys = list(dict.fromkeys(["doc_id", row]))
+    hashed = staging.save(map_text(docs.select(*keys, "text"), _hashed_runs(least_words, keys), ", ".join(f"{k} long" for k in keys) + ", runs array<long>"))
+    found = hashed.select(*keys, F.posexplode("runs").alias("at", "run"))
+    place = F.struct(*keys, "at")
     repeated = found.groupBy("run").agg(F.min(place).alias("first_place"), F.count(F.lit(1)).alias("n")).where("n > 1")
     positions = free_name(docs, "repeated_at")
     later = (
         found.join(repeated.select("run", "first_place"), "run")
-        .where(place != F.col("first_place"))
-        .groupBy("doc_id")
+        .where(~place.eqNullSafe(F.col("first_place")))
+        .groupBy(row)
         .agg(F.collect_set("at").alias(positions))
     )
-    marked = docs.join(later, "doc_id", "left").select(*docs.columns, positions)
+    marked = docs.join(later, row, "left").select(*docs.columns, positions)
     schema = docs.select(*docs.columns, F.lit(0).cast("long").alias(removed)).schema
     return map_text(marked, _removal(least_words, positions, removed), schema)
 

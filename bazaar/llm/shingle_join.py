@@ -41,6 +41,7 @@ CELL_VALUES = 2_000_000
 # Bits of a bitmap that marks numbers for all tasks. A number marked by chance costs
 # some time and changes no result.
 MARKS = 1 << 23
+SPREAD = 40503  # keeps Spark's row numbers, which count from 0 in every partition above bit 33, apart in a bitmap
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -91,7 +92,7 @@ def _values(words: int, marks):
     def values(batch: pa.RecordBatch) -> pa.RecordBatch:
         """The sets of marked documents."""
         ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy()
-        batch = batch.take(pa.array(np.flatnonzero(_unpacked(marks)[ids % MARKS])))
+        batch = batch.take(pa.array(np.flatnonzero(_unpacked(marks)[(ids ^ (ids >> 33) * SPREAD) % MARKS])))
         sets = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "values"])
 
@@ -158,7 +159,8 @@ def links(sets: list[np.ndarray], own: np.ndarray, percent: int) -> list[tuple[i
 
 def _mark(numbers: DataFrame) -> np.ndarray:
     """Mark every number of a one-column table in a bitmap; what reaches the driver has a fixed size at most."""
-    number = F.col(numbers.columns[0])
+    numbers = numbers.toDF("number")
+    number = F.col("number")
     word = F.shiftright(number.bitwiseAND(F.lit(MARKS - 1)), 6)
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(F.lit(63)).cast("int")))
     marks = np.zeros(MARKS // 64, dtype="<i8")
@@ -258,7 +260,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .groupBy(*cell)
         .applyInArrow(_cell_candidates(percent), "tile long, band long, row int, col int, own boolean, doc_id long")
     )
-    wanted = spark.sparkContext.broadcast(_mark(near.select("doc_id")))
+    wanted = spark.sparkContext.broadcast(_mark(near.select(F.col("doc_id").bitwiseXOR(F.shiftright("doc_id", 33) * SPREAD))))
     values = map_text(docs, _values(words, wanted), "doc_id long, values binary")
     edges = near.join(values, "doc_id").groupBy(*cell).applyInArrow(_cell_links(percent), "a long, b long")
     groups = connected_components(edges)
@@ -274,11 +276,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     return found
 
 
-def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose id is the least of its near-duplicate group."""
-    groups = near_duplicates(docs, words, percent)
-    repeats = groups.where("component_id < doc_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+def keep_one_of_each(docs: DataFrame, row: str, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each near-duplicate group of ``docs``: that with the least ``doc_id``, null ones last.
+
+    ``row`` names a column of whole numbers that differ from row to row; ids may repeat or be null.
+    """
+    groups = near_duplicates(docs.select(F.col(row).alias("doc_id"), "text"), words, percent)
+    places = docs.select(F.col(row).alias("row"), F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row")).alias("place"))
+    first = groups.join(places, groups["doc_id"] == places["row"]).groupBy("component_id").agg(F.min("place").alias("place"))
+    return docs.join(first.select(F.col("place.row").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

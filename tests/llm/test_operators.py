@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from bazaar.llm import decontaminate, grid_join, id_files, language, mixing, packing, quality, sentence_spans, shingle_join, toxicity
 from bazaar.llm.tokens import read_tokenizer, word_encoder
 
@@ -261,6 +262,27 @@ def test_long_texts_score_the_same_in_segments(monkeypatch):
     assert mixing.log_probabilities(symbol, first, odds) == pytest.approx(whole, rel=1e-4)
 
 
+def test_pipeline_tells_rows_apart_without_ids(spark, tmp_path):
+    # Made-up texts; ids repeat or are null.
+    rng = random.Random(12)
+    copy, near, leak, leak_2, clean, other, shared = (prose(rng, 80) + "." for _ in range(7))
+    table = [
+        (1, copy), (1, copy), (None, near), (None, near + " more"), (None, f"{prose(rng, 30)}. {leak}"), (None, "12 !"),
+        (2, f"{leak_2} {prose(rng, 30)}"), (2, clean), (3, f"{other} {shared}"), (3, f"{shared} {prose(rng, 200)}"),
+    ]
+    spark.createDataFrame([(i, t, "aa") for i, t in table], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leak), (2, leak_2)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{k}")
+        docs = spark.read.parquet(f"{tmp_path}/{k}")
+    left = [(r["doc_id"], r["text"]) for r in docs.collect()]
+    assert sorted((i or 0) for i, _ in left) == [0, 1, 2, 3, 3]
+    assert (1, copy) in left and (2, clean) in left
+    assert sum(shared in t for _, t in left) == 1
+    assert corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").count() == 5
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert shingle_join.near_duplicates(none).count() == 0
