@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.tables import documents, read
 from bazaar.llm.text import ALPHANUMERIC, LOWER, find_words, hash_ranges, hash_words, held, map_text, utf8
+from bazaar.session import Staging, materialize
 
 # Characters of benchmark text in one automaton, which every Python worker holds; more text takes more scans.
 AUTOMATON_CHARACTERS = 20_000_000
@@ -74,18 +77,34 @@ def _scanner(key: str, items, window: int):
                     spans[row].append((low, high))
         return pa.RecordBatch.from_arrays(
             [
-                batch.column("doc_id"),
+                *(batch.column(c) for c in batch.schema.names if c != "text"),
                 pa.array(np.diff(first).astype(np.int64)),
                 pa.array([sorted(h) for h in hits], pa.list_(pa.int64())),
                 pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 pa.array([sorted(o) for o in owners], pa.list_(pa.string())),
             ],
-            ["doc_id", "n_words", "hits", "spans", "items"],
+            [*(c for c in batch.schema.names if c != "text"), "n_words", "hits", "spans", "items"],
         )
 
     return scan
 
 
+def _join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one span of those that overlap or touch; a row's spans come in ascending order."""
+    for batch in batches:
+        joined = []
+        for spans in batch.column("spans").to_pylist():
+            own: list[dict] = []
+            for span in spans:
+                if own and span["start"] <= own[-1]["end"]:
+                    own[-1]["end"] = max(own[-1]["end"], span["end"])
+                else:
+                    own.append(span)
+            joined.append(own)
+        at = batch.schema.get_field_index("spans")
+        yield batch.set_column(at, "spans", pa.array(joined, batch.schema.field(at).type))
+
+
 def _scans(benchmark: DataFrame, window: int) -> list:
     """Functions that together look for every window of ``benchmark`` in a batch of documents."""
     benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("string").alias("item"), "text")
@@ -111,17 +130,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, n_words long, hits array<long>, spans array<struct<start:long,end:long>>, items array<string>"
-    found = [map_text(docs, scan, schema) for scan in _scans(benchmark, window)]
-    if len(found) == 1:
-        return found[0]
-    every = found[0]
-    for other in found[1:]:
-        every = every.unionByName(other)
+    scans = _scans(benchmark, window)
+    if len(scans) == 1:
+        return map_text(docs, scans[0], schema)
+    # Ids may repeat or be null, so a row's results are brought together by its number.
+    docs = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "passages")
+    every = reduce(DataFrame.unionByName, [map_text(docs, scan, "row long, " + schema) for scan in scans])
 
     def merged(column: str):
         return F.array_sort(F.array_distinct(F.flatten(F.collect_list(column)))).alias(column)
 
-    return every.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), merged("hits"), merged("spans"), merged("items"))
+    rows = every.groupBy("row", "doc_id").agg(F.max("n_words").alias("n_words"), merged("hits"), merged("spans"), merged("items"))
+    return rows.drop("row").mapInArrow(_join_spans, schema)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -144,9 +164,12 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) ->
         return lambda batch: batch.filter(pc.equal(pc.list_value_length(scan(batch).column("hits")), 0))
 
     schema = docs.schema
-    for scan in _scans(benchmark, window):
-        docs = map_text(docs, clean(scan), schema)
-    return docs
+    *others, last = _scans(benchmark, window)
+    staging = Staging(docs.sparkSession, "passages")
+    for scan in others:  # one after another, so that a machine holds one automaton at a time
+        before, docs = docs, staging.save(map_text(docs, clean(scan), schema))
+        staging.remove(before)
+    return map_text(docs, clean(last), schema)
 
 
 def run_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,6 +122,19 @@ def test_passages_match_a_plain_search(spark, docs, rows):
         assert bool(found[i]["spans"]) == bool(hits)
 
 
+def test_passages_of_a_large_benchmark(spark, docs, rows, monkeypatch):
+    words = rows[1].split(" ")
+    items = [(k, " ".join(words[k : k + 14])) for k in range(0, 45, 3)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    table = docs.selectExpr("IF(doc_id % 2 = 0, NULL, doc_id % 5) AS doc_id", "text")
+    want = sorted(map(repr, decontaminate.find_passages(table, benchmark).collect()))
+    clean = sorted(map(repr, decontaminate.without_passages(table, benchmark).collect()))
+    monkeypatch.setattr(decontaminate, "AUTOMATON_CHARACTERS", 400)
+    assert sorted(map(repr, decontaminate.find_passages(table, benchmark).collect())) == want
+    assert sorted(map(repr, decontaminate.without_passages(table, benchmark).collect())) == clean
+    assert 0 < len(clean) < len(want) == len(rows[0])
+
+
 def test_repeated_passages_stay_once(docs, rows):
     got = {r["doc_id"]: r for r in sentence_spans.remove_repeats(docs).collect()}
     holders = [i for i, t, *_ in rows[0] if t and rows[1] in t]
