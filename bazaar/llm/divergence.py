@@ -173,6 +173,7 @@ def source_divergence(docs: DataFrame, least_texts: int = 30, top_terms: int = 5
     segment = F.pmod(F.xxhash64("term"), F.col("segments")).cast("int")
     by_use = Window.partitionBy("lang", "segment").orderBy(F.desc("in_lang"), "term")
     placed = terms.join(langs.select("lang", "segments"), "lang").select("lang", "term", "in_lang", segment.alias("segment"))
+    placed = placed.repartition("lang", "segment")  # or a language's terms would all be numbered by one task
     placed = placed.withColumn("place", F.row_number().over(by_use) - 1)
     kept = staging.save(counts.join(placed, ["lang", "term"]).select("lang", "source", "term", "count", "in_lang", "segment", "place"))
 
