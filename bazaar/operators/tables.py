@@ -1,10 +1,11 @@
 """Catalog tables of the warehouse: create with comments, replace safely, append.
 
-Tables are external Parquet tables in one catalog database, each at
-``<root>/<table>``. Replacing a table first writes the new rows to a staging
-folder, so a job that fails validation (``conform`` raises inside the tasks)
-fails before the table is touched; only then is the table overwritten from
-the staged copy.
+Tables are external Parquet tables in one catalog database. The rows of a table
+lie in a folder of their own, ``<root>/<table>/<version>``. Replacing a table
+writes the new rows once, to a new version, and then points the table at it in
+a single catalog change. Until then readers see the old rows, also when the
+write fails (``conform`` raises inside the tasks) or is stopped, and a reader
+that began before the change finishes on the version it began with.
 """
 
 from __future__ import annotations
@@ -42,12 +43,20 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._written: set[str] = set()  # versions written by this object
+        self._replaced: list[str] = []  # those of them that a later one has replaced
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
     def location(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """Where the table's first version lies."""
+        return f"{self.root}/{table}/first"
+
+    def current_location(self, table: str) -> str:
+        """The folder that holds the table's rows now."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        return described.where("col_name = 'Location'").first()["data_type"]
 
     def create_database(self) -> None:
         self.spark.sql(
@@ -73,13 +82,20 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Overwrite ``table`` with ``rows`` (already conformed, in table column order)."""
-        self.create_table(table)
-        staging = f"{self.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.schema(rows.schema).parquet(staging)
-        staged.write.insertInto(self.name(table), overwrite=True)
-        self._remove_own_folder(staging)
+        """Make ``rows`` (already conformed, in table column order) the table's only rows.
+
+        The version replaced stays on disk for its readers; see ``remove_replaced``.
+        """
+        if not self.exists(table):
+            self.create_table(table)
+        version = f"{self.root}/{table}/{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(version)
+        before = self.current_location(table)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_sql_text(version)}")
+        self.spark.catalog.refreshTable(self.name(table))
+        if before in self._written:
+            self._replaced.append(before)
+        self._written.add(version)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append ``rows`` (already conformed, in table column order) to ``table``."""
@@ -87,12 +103,12 @@ class Warehouse:
             self.create_table(table)
         rows.write.insertInto(self.name(table), overwrite=False)
 
-    def _remove_own_folder(self, folder: str) -> None:
-        """Delete a staging folder this object wrote in this run."""
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        fs.delete(path, True)
+    def remove_replaced(self) -> None:
+        """Delete the versions that this object wrote and replaced, once nothing reads them any more."""
+        for folder in self._replaced:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._replaced.clear()
 
 
 def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:

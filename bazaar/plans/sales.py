@@ -589,3 +589,34 @@ def installment_share_monthly(raw: DataFrame, payments: DataFrame) -> DataFrame:
 def run_installment_share_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the installment share monthly job over the raw tables in ``source_dir`` (see ``installment_share_monthly``)."""
     return installment_share_monthly(raw_orders(spark, source_dir), raw_payments(spark, source_dir))
+
+
+PAYMENT_CONTENT = ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"]
+
+
+def gmv_restatement(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Paid value of each purchase month by the month in which it became known.
+
+    A payment lies on two time axes: it belongs to the month its order was
+    bought in, and it is known from the first load that had it and its order.
+    Copies of a payment count once, so loading rows again changes nothing.
+    """
+    paid = payments.where(F.col("order_id").isNotNull()).groupBy(*PAYMENT_CONTENT).agg(F.min("etl_time").alias("paid_known"))
+    bought = (
+        orders.where(F.col("order_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min("order_purchase_timestamp").alias("bought"), F.min("etl_time").alias("order_known"))
+    )
+    months = [month_label("bought").alias("order_month"), month_label(F.greatest("paid_known", "order_known")).alias("known_month")]
+    added = paid.join(bought, "order_id").groupBy(*months).agg(
+        F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("payment_value"), F.lit(0)).cast(AMOUNT).alias("added_gmv")
+    )
+    of_month = Window.partitionBy("order_month")
+    so_far = F.sum("added_gmv").over(of_month.orderBy("known_month")).cast(WIDE_AMOUNT)
+    final = F.sum("added_gmv").over(of_month)
+    return added.withColumns({"known_gmv": so_far, "known_pct": decimal_percent(so_far, final).cast(DecimalType(9, 2))})
+
+
+def run_gmv_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the paid value of each month in ``source_dir`` grew from load month to load month (see ``gmv_restatement``)."""
+    return gmv_restatement(raw_orders(spark, source_dir), raw_payments(spark, source_dir))

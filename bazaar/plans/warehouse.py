@@ -9,6 +9,7 @@ and later summaries are computed from doubled detail rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -27,6 +28,7 @@ from bazaar.plans.summary import (
     payment_summary_case_insensitive,
 )
 from bazaar.schemas import DWS_ORDER_MONTHLY, TABLE_SCHEMAS, conform
+from bazaar.session import materialize
 from bazaar.sources.csv_files import read_export_files
 from bazaar.sources.tables import raw_items, raw_orders, raw_payments
 
@@ -73,31 +75,39 @@ def build(
     One ``etl_time`` stamps every table of the run. A step that fails leaves
     the tables written before it in place and the later ones untouched.
     """
-    stamp = etl_time or now_stamp()
     for table in BUILD_ORDER:
         wh.create_table(table)
-    _write(wh, "dwd_orders", clean_orders(orders, stamp), mode)
-    _write(wh, "dwd_order_items", clean_items(items, stamp), mode)
-    _write(wh, "dwd_order_payments", clean_payments(payments, stamp), mode)
-    detail_orders = wh.read("dwd_orders")
-    detail_payments = wh.read("dwd_order_payments")
-    _write(wh, "dws_payment_summary", payment_summary(detail_payments, stamp), mode)
-    _write(wh, "dws_order_monthly", months_ascending(order_monthly(detail_orders, detail_payments, stamp)), mode)
-    _write(wh, "dws_delivery_summary", months_ascending(delivery_summary(detail_orders, stamp)), mode)
+    for table, rows in build_steps(wh, orders, items, payments, etl_time or now_stamp()).items():
+        _write(wh, table, rows(), mode)
     return row_counts(wh, BUILD_ORDER)
 
 
+def build_steps(
+    wh: Warehouse, orders: DataFrame, items: DataFrame, payments: DataFrame, stamp: datetime
+) -> dict[str, Callable[[], DataFrame]]:
+    """What makes each derived table's rows, in build order; summaries read the detail tables as they are then."""
+    return {
+        "dwd_orders": lambda: clean_orders(orders, stamp),
+        "dwd_order_items": lambda: clean_items(items, stamp),
+        "dwd_order_payments": lambda: clean_payments(payments, stamp),
+        "dws_payment_summary": lambda: payment_summary(wh.read("dwd_order_payments"), stamp),
+        "dws_order_monthly": lambda: months_ascending(order_monthly(wh.read("dwd_orders"), wh.read("dwd_order_payments"), stamp)),
+        "dws_delivery_summary": lambda: months_ascending(delivery_summary(wh.read("dwd_orders"), stamp)),
+    }
+
+
 RAW_TABLES = {"orders": "raw_orders", "payments": "raw_order_payments", "items": "raw_order_items"}
 
 
 def load_export(spark: SparkSession, path: str, kind: str, etl_time: datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed raw rows of the ``kind`` export files under ``path``, and one status row per file.
 
-    A file with any bad line is refused whole. The rows carry one
-    ``etl_time`` and are checked against the raw table's declared types.
+    A file with any bad line, blank ones included, is refused whole. The rows
+    carry one ``etl_time`` and are checked against the raw table's declared
+    types. Lines are parsed once and staged; both results come from that copy.
     """
     table = RAW_TABLES[kind]
-    rows = read_export_files(spark, path, kind)
+    rows = materialize(read_export_files(spark, path, kind), f"load-{kind}")
     status = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"), count_where(F.col("reason").isNotNull()).alias("bad_lines")
     )

@@ -8,7 +8,9 @@ the line is split and typed by the same rules as landed lines
 empty into NULL) and an unquoted ``\\N`` is NULL.
 
 The reader splits large files across tasks and skips each file's header, so
-a load scales with the files' total size, not with the largest file.
+a load scales with the files' total size, not with the largest file. It also
+skips blank lines; they are bad lines like any other, so a second scan with the
+text reader, which keeps nothing else, adds them.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from bazaar.sources.landing import clean_line, typed_lines
 
 # A separator no export line contains, so the CSV reader hands over whole lines.
 WHOLE_LINE = "\u0001"
+BLANK_LINE = r"^[\x00-\x20]*\z"
 LINE_SCHEMA = StructType([StructField("line", StringType(), True)])
 
 
@@ -29,9 +32,10 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The CSV reader with quoting off and an unused separator returns each line
     whole and skips the first line of every file, even when a file is split
-    across tasks.
+    across tasks. A blank line is one without any character above the space.
     """
-    return (
+    blank = spark.read.text(path).where(F.col("value").rlike(BLANK_LINE)).select(F.col("_metadata.file_path").alias("file_name"), F.lit("").alias("line"))
+    return blank.unionByName(
         spark.read.schema(LINE_SCHEMA)
         .option("header", True)
         .option("sep", WHOLE_LINE)

@@ -27,11 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-# One CSV field between commas or line ends (Java regex, group 1).
-FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]|"")*"|[^,"][^,]*|)(?=,|$)'
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
-DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+# One CSV field between commas or line ends (Java regex, group 1). In Java ``$`` also
+# matches before a final line separator, so ends are written ``\z``.
+FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]|"")*"|[^,"][^,]*|)(?=,|\z)'
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
+DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 NULL_MARK = "\\N"
 BYTE_ORDER_MARK = "\ufeff"

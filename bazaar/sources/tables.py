@@ -32,12 +32,17 @@ RAW_ORDER_REVIEWS = StructType(
     ]
 )
 
+RAW_CUSTOMERS = StructType([StructField(c, StringType()) for c in ("customer_id", "customer_city", "customer_state")] + [StructField("etl_time", TimestampNTZType())])
+RAW_SELLERS = StructType([StructField(c, StringType()) for c in ("seller_id", "seller_city", "seller_state")] + [StructField("etl_time", TimestampNTZType())])
+
 RAW_TABLES = {
     "raw_orders": RAW_ORDERS,
     "raw_order_payments": RAW_ORDER_PAYMENTS,
     "raw_order_items": RAW_ORDER_ITEMS,
     "landing_export_lines": LANDING_EXPORT_LINES,
     "raw_order_reviews": RAW_ORDER_REVIEWS,
+    "raw_customers": RAW_CUSTOMERS,
+    "raw_sellers": RAW_SELLERS,
 }
 
 
@@ -68,5 +73,13 @@ def raw_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_order_reviews")
 
 
+def raw_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "raw_customers")
+
+
+def raw_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "raw_sellers")
+
+
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_export_lines")

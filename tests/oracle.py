@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["raw_orders", "raw_order_payments", "raw_order_items", "landing_export_lines", "raw_order_reviews"]
+TABLES = ["raw_orders", "raw_order_payments", "raw_order_items", "landing_export_lines", "raw_order_reviews", "raw_customers", "raw_sellers"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

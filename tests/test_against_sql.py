@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bazaar.plans import expected_sql
-from bazaar.plans import audits, customers, insights, network, orders, publishing, sales, warehouse
+from bazaar.plans import audits, customers, insights, locations, network, orders, publishing, sales, warehouse
 from tests.oracle import assert_matches
 
 JOBS = {
@@ -71,6 +71,11 @@ JOBS = {
     "gmv_bridge_monthly": sales.run_gmv_bridge_monthly,
     "late_delivery_review_scores": orders.run_late_delivery_review_scores,
     "open_order_backlog_daily": orders.run_open_order_backlog_daily,
+    "address_history": locations.run_address_history,
+    "order_lead_time_by_state": locations.run_order_lead_time_by_state,
+    "trade_flows_by_state": locations.run_trade_flows_by_state,
+    "seller_scorecard": locations.run_seller_scorecard,
+    "gmv_restatement": sales.run_gmv_restatement,
 }
 
 
