@@ -69,7 +69,9 @@ class Warehouse:
         self.create_database()
         schema = schema or TABLE_SCHEMAS[table]
         comment = TABLE_COMMENTS.get(table, table)
-        partition = f"PARTITIONED BY ({', '.join(partitioned_by)}) " if partitioned_by else ""
+        partition = ""
+        if partitioned_by:  # whatever the session's default, writing a partition leaves the others alone
+            partition = f"OPTIONS ('partitionOverwriteMode' 'dynamic') PARTITIONED BY ({', '.join(partitioned_by)}) "
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({column_ddl(schema)}) USING parquet "
             f"{partition}COMMENT {_sql_text(comment)} LOCATION {_sql_text(self.location(table))}"
@@ -103,6 +105,10 @@ class Warehouse:
             self.create_table(table)
         rows.write.insertInto(self.name(table), overwrite=False)
 
+    def replace_partition(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows``, which end with the partition columns, the only rows of the partitions they belong to."""
+        rows.write.insertInto(self.name(table), overwrite=True)
+
     def remove_replaced(self) -> None:
         """Delete the versions that this object wrote and replaced, once nothing reads them any more."""
         for folder in self._replaced:
