@@ -267,12 +267,36 @@ def test_scores_count_words_and_prefer_known_text(spark, docs, rows):
 def test_long_texts_score_the_same_in_segments(monkeypatch):
     rng = random.Random(9)
     texts = pa.array([prose(rng, n) for n in (400, 0, 3, 900)])
-    symbol, first, _, _ = mixing.symbols(*mixing.utf8(texts))
-    odds = np.random.default_rng(0).normal(size=(mixing.CONTEXTS, 1 << mixing.SLOT_BITS)).astype(np.float32)
+    symbol, first = mixing.symbols(*mixing.utf8(texts))
+    follows = np.random.default_rng(1).integers(0, 50, (mixing.SYMBOLS, mixing.SYMBOLS))
+    odds = np.random.default_rng(0).integers(-60, 60, (mixing.CONTEXTS, 1 << mixing.SLOT_BITS)).astype(np.int8)
+    model = mixing.Model("made up", odds, mixing.build_paths(follows))
     monkeypatch.setattr(mixing, "RATE", 0.0)
-    whole = mixing.log_probabilities(symbol, first, odds)
+    whole = mixing.symbol_logs(symbol, first, model)
     monkeypatch.setattr(mixing, "SEGMENT", 700)
-    assert mixing.log_probabilities(symbol, first, odds) == pytest.approx(whole, rel=1e-4)
+    assert mixing.symbol_logs(symbol, first, model) == pytest.approx(whole, rel=1e-4)
+
+
+def test_next_symbols_have_chances_that_add_up(monkeypatch):
+    """Whatever comes next: the chances of all symbols after the same text sum to one."""
+    follows = np.random.default_rng(1).integers(0, 50, (mixing.SYMBOLS, mixing.SYMBOLS))
+    odds = np.random.default_rng(0).integers(-60, 60, (mixing.CONTEXTS, 1 << mixing.SLOT_BITS)).astype(np.int8)
+    model = mixing.Model("made up", odds, mixing.build_paths(follows))
+    symbol = np.concatenate([[97, 98, 99, 32, 98, k] for k in range(mixing.SYMBOLS)])
+    logs = mixing.symbol_logs(symbol, np.arange(0, len(symbol) + 1, 6), model)
+    assert np.exp(logs[5::6]).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_scores_follow_the_corpus_of_their_own_call(spark):
+    # Made-up words; two corpora are learned in turn in one session.
+    held_out = [(0, "kolo miru " * 20, True)]
+    corpora = [[(k, f"{words} " * 30, False) for k in range(1, 9)] for words in ("kolo miru", "xyx quq")]
+    seen = [[], []]
+    for turn in range(6):
+        table = spark.createDataFrame(corpora[turn % 2] + held_out, "doc_id long, text string, held_out boolean")
+        seen[turn % 2].append(mixing.score_texts(table).where("held_out").first()["score"])
+    assert seen[0] == [pytest.approx(seen[0][0])] * 3 and seen[1] == [pytest.approx(seen[1][0])] * 3
+    assert seen[0][0] > seen[1][0]
 
 
 def test_pipeline_tells_rows_apart_without_ids(spark, tmp_path):
