@@ -26,7 +26,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +37,11 @@ from bazaar.session import Staging
 # Bounds of one cell: its documents and its set values (8 bytes each).
 CELL_DOCUMENTS = 2048
 CELL_VALUES = 2_000_000
-# Bits of a bitmap that marks numbers for all tasks. A number marked by chance costs
-# some time and changes no result.
-MARKS = 1 << 23
-SPREAD = 40503  # keeps Spark's row numbers, which count from 0 in every partition above bit 33, apart in a bitmap
+# Values that so many sets have that they come last in the order of values are marked in
+# a bitmap, which every task gets: the most frequent ones, at most an eighth of its bits.
+# A value marked by chance changes no result.
+MARKS = 1 << 26
+MARKED = MARKS >> 3
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -66,15 +66,18 @@ def _prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1 if n else 0
 
 
-def _prefix(values: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """The first few of a set's ascending values when common ones come last."""
-    late = common[(values % np.uint64(MARKS)).astype(np.int64)]
+def _prefix(values: np.ndarray, percent: int, marks: np.ndarray | None) -> np.ndarray:
+    """The first few of a set's ascending values when marked ones come last."""
+    if marks is None:
+        return values[: _prefix_length(len(values), percent)]
+    number = values % np.uint64(MARKS)
+    late = (marks[number >> np.uint64(3)] >> (number & np.uint64(7)).astype(np.uint8) & 1).view(bool)
     return np.concatenate([values[~late], values[late]])[: _prefix_length(len(values), percent)]
 
 
 def _summaries(words: int, percent: int, marks=None):
     def summarize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        common = _unpacked(marks) if marks else np.zeros(MARKS, bool)
+        common = marks.value if marks else None
         sets = shingle_sets(batch.column("text"), words)
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
         keys = np.array([[s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)] for s in sets], dtype=np.uint64).reshape(-1, 2)
@@ -88,11 +91,8 @@ def _summaries(words: int, percent: int, marks=None):
     return summarize
 
 
-def _values(words: int, marks):
+def _values(words: int):
     def values(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The sets of marked documents."""
-        ids = pc.fill_null(batch.column("doc_id"), 0).to_numpy()
-        batch = batch.take(pa.array(np.flatnonzero(_unpacked(marks)[(ids ^ (ids >> 33) * SPREAD) % MARKS])))
         sets = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "values"])
 
@@ -157,22 +157,18 @@ def links(sets: list[np.ndarray], own: np.ndarray, percent: int) -> list[tuple[i
     return found
 
 
-def _mark(numbers: DataFrame) -> np.ndarray:
-    """Mark every number of a one-column table in a bitmap; what reaches the driver has a fixed size at most."""
-    numbers = numbers.toDF("number")
-    number = F.col("number")
-    word = F.shiftright(number.bitwiseAND(F.lit(MARKS - 1)), 6)
+def _mark_frequent(counted: DataFrame) -> np.ndarray:
+    """A bitmap of the most frequent values of ``counted`` (``value``, ``count``); what reaches the driver is no larger."""
+    more_than = [F.count_if(F.col("count") > F.lit(1 << k)) for k in range(62)]
+    least = next(1 << k for k, n in enumerate(counted.agg(*more_than).first()) if n <= MARKED)
+    number = F.col("value").bitwiseAND(F.lit(MARKS - 1))
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(F.lit(63)).cast("int")))
+    found = counted.where(F.col("count") > least).groupBy(F.shiftright(number, 6).alias("word")).agg(bits.alias("bits")).toArrow()
     marks = np.zeros(MARKS // 64, dtype="<i8")
-    for row in numbers.groupBy(word.alias("word")).agg(bits.alias("bits")).collect():
-        marks[row["word"]] = row["bits"]
+    marks[found.column("word").to_numpy()] = found.column("bits").to_numpy()
     return marks.view(np.uint8)
 
 
-def _unpacked(marks) -> np.ndarray:
-    return np.unpackbits(marks.value, bitorder="little").view(bool)
-
-
 def _cell_candidates(percent: int):
     def candidates(table: pa.Table) -> pa.Table:
         """The members of a cell that may link with another."""
@@ -216,7 +212,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     spark = docs.sparkSession
     summary = "doc_id long, n_shingles long, key_a long, key_b long, prefix array<long>, bitmap binary"
     values = map_text(docs, _summaries(words, percent), summary).select(F.explode("prefix").alias("value"))
-    common = spark.sparkContext.broadcast(_mark(values.groupBy("value").count().where("count > 1").select("value")))
+    counted = staging.save(values.groupBy("value").count().where("count > 1"))
+    common = spark.sparkContext.broadcast(_mark_frequent(counted))
+    staging.remove(counted)
     sets = staging.save(map_text(docs, _summaries(words, percent, common), summary))
     keys = ["n_shingles", "key_a", "key_b"]
     classes = staging.save(sets.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("first_id")))
@@ -260,8 +258,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .groupBy(*cell)
         .applyInArrow(_cell_candidates(percent), "tile long, band long, row int, col int, own boolean, doc_id long")
     )
-    wanted = spark.sparkContext.broadcast(_mark(near.select(F.col("doc_id").bitwiseXOR(F.shiftright("doc_id", 33) * SPREAD))))
-    values = map_text(docs, _values(words, wanted), "doc_id long, values binary")
+    staging.remove(members, cells)
+    candidates = docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi")
+    values = map_text(candidates, _values(words), "doc_id long, values binary")
     edges = near.join(values, "doc_id").groupBy(*cell).applyInArrow(_cell_links(percent), "a long, b long")
     groups = connected_components(edges)
     labels = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
@@ -272,7 +271,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .join(labels, keys, "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
-    staging.remove(sets, classes, members, cells, near)
+    staging.remove(sets, classes, near)
     return found
 
 
