@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.tables import documents
 from bazaar.llm.text import byte_slices, held, lists, map_text
-from bazaar.llm.tokens import read_tokenizer, word_encoder
+from bazaar.llm.tokens import read_tokenizer, text_encoder
 from bazaar.operators.ordering import globally_ordered, running_sum
 from bazaar.session import Staging, run_folder
 
@@ -113,7 +113,7 @@ class HuffmanCode:
 
 def _encode_texts(content: str):
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = word_encoder(content, True)(batch.column("text"))
+        ids = text_encoder(content)(batch.column("text"))
         flat = np.frombuffer(b"".join(ids), dtype="<u4")
         narrow = flat.astype("<u2").tobytes() if flat.max(initial=0) < 1 << 16 else None
         if narrow is not None:
@@ -189,12 +189,13 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str) -> None:
     lengths = code_lengths(counts["n"].to_numpy(np.int64))
     spark.createDataFrame(pa.table({"id": ids, "length": lengths})).coalesce(1).write.parquet(f"{path}/codes")
     codes = spark.sparkContext.broadcast((ids, lengths))
-    compressed = map_text(encoded, _compress(codes), "doc_id long, length long, bits array<long>, body binary", column="ids")
+    compressed = staging.save(map_text(encoded, _compress(codes), "doc_id long, length long, bits array<long>, body binary", column="ids"))
+    staging.remove(encoded)
     blocks = compressed.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(
         _blocks, "doc_ids array<long>, lengths array<long>, checkpoints array<long>, payload binary"
     )
     blocks.write.parquet(f"{path}/blocks")
-    staging.remove(encoded)
+    staging.remove(compressed)
 
 
 def read_ids(spark: SparkSession, path: str, function, schema: str) -> DataFrame:

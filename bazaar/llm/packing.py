@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bazaar.llm.tables import documents
 from bazaar.llm.text import map_text
-from bazaar.llm.tokens import read_tokenizer, word_encoder
+from bazaar.llm.tokens import read_tokenizer, text_encoder
 from bazaar.session import Staging
 
 CAPACITY = 4096
@@ -64,7 +64,7 @@ def _cut(content: str, capacity: int):
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         """Token ids of each text, cut into full sequences and a remainder."""
         rows: list[tuple] = []
-        for doc, ids in zip(batch.column("doc_id").to_pylist(), word_encoder(content, False)(batch.column("text")), strict=True):
+        for doc, ids in zip(batch.column("doc_id").to_pylist(), text_encoder(content)(batch.column("text")), strict=True):
             total = len(ids) // 4
             for start in range(0, total, capacity):
                 part = ids[4 * start : 4 * (start + capacity)]

@@ -1,99 +1,124 @@
-"""Token ids of texts, each distinct word encoded once in a Python worker.
+"""Token ids of texts, the same as the tokenizers library gives, at a fraction of its cost.
 
-The tokenizers used here never join characters across white space, so a text's
-ids are its words' ids in a row. Encoded words are kept from task to task, and
-plain words go straight to the tokenizer's merge model.
+Both kinds of vocabulary are read from the library's own files. Byte-level ones
+encode whole texts. Those with word ends never join characters across white
+space, so a text's ids are its words' ids in a row.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from bazaar.llm.text import held
 
 END = 2  # the id that closes every document
-CACHED_WORDS = 1_000_000  # a few hundred megabytes in each worker at most
-
-# White space around a space, which a byte-level tokenizer does not cut before the word.
-_SPACES = re.compile(r"^\s| \s|\s |\s$")
-# Separators that Python counts as white space and the tokenizers as characters.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-# Words that every step before the merges leaves whole: Latin letters, then at most one mark.
-_PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,!?;:]?)")
+CACHED_WORDS = 500_000  # unusual words kept in each worker, a few hundred megabytes at most
+
+_END_BYTES = struct.pack("<I", END)
 # How byte-level vocabularies write bytes: printable ones as themselves, the others numbered from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_WRITTEN = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_BYTES = {chr(b): b for b in _PRINTABLE} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+# The split of byte-level vocabularies: English endings, then runs of letters, digits and other characters with the space before them.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _ranks(vocabulary: dict[str, int], word_end: str, mark: bytes) -> dict[bytes, int]:
+    """Ids by the bytes they stand for; ids rise in the order of merges. ``mark`` stands for a word's end."""
+    out = {}
+    for token, number in vocabulary.items():
+        ends = bool(word_end) and token.endswith(word_end)
+        out[bytes(_BYTES[c] for c in (token[: -len(word_end)] if ends else token)) + (mark if ends else b"")] = number
+    return out
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class ByteEncoder:
+    """Encodes texts with a byte-level vocabulary as little-endian 32-bit ids, each closed by ``END``."""
+
+    def __init__(self, content: str):
+        described = json.loads(content)
+        special = {t["content"]: t["id"] for t in described["added_tokens"] if t["special"]}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=_ranks(described["model"]["vocab"], "", b""), special_tokens=special)
+
+    def _encode(self, text: str) -> list[int]:
+        if any(name in text for name in self.encoding.special_tokens_set):
+            return self.encoding.encode(text, allowed_special="all")
+        return self.encoding.encode_ordinary(text)
+
+    def __call__(self, column: pa.Array) -> list[bytes]:
+        return [_packed(self._encode(t)) + _END_BYTES for t in pc.fill_null(column, "").to_pylist()]
 
 
 class WordEncoder:
-    """Encodes texts as little-endian 32-bit ids, each closed by ``END``.
+    """Encodes texts with a vocabulary of lower-case words and word ends, likewise.
 
-    ``spaced`` tokenizers give a space to the word after it (byte-level
-    vocabularies); others drop white space.
+    Plain words, which every step before the merges leaves whole, go to the
+    merges at once, each with a zero byte as its end. The others are encoded by
+    the tokenizers library one by one and kept for the next time.
     """
 
-    def __init__(self, content: str, spaced: bool):
+    # Separators that Python counts as white space and the tokenizers as characters.
+    _separators = re.compile("[\x1c-\x1f]")
+    # A word other than Latin letters with at most one mark after them.
+    _odd = re.compile("(?<!\\S)(?![A-Za-zÀ-ÖØ-öø-ÿ]++[.,!?;:]?(?!\\S))\\S++")
+
+    def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
-        self.spaced = spaced
+        model = json.loads(content)["model"]
+        ranks = _ranks(model["vocab"], model["end_of_word_suffix"], b"\0")
+        self.pieces = tiktoken.Encoding("words", pat_str="[^\0]+\0", mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
-    def _merge(self, word: str) -> list[int]:
-        written = word.encode().decode("latin-1").translate(_WRITTEN)
-        return [token.id for token in self.tokenizer.model.tokenize(written)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words and keep their ids."""
-        others = []
-        for word in words:
-            plain = _PLAIN.fullmatch(word)
-            if plain:
-                letters, mark = plain.groups()
-                ids = self._merge(" " + letters if self.spaced else letters.lower()) + (self._merge(mark) if mark else [])
-                self.known[word] = np.array(ids, dtype="<u4").tobytes()
-            else:
-                others.append(word)
-        for at in range(0, len(others), 10_000):
-            part = others[at : at + 10_000]
-            written = [w[1:] if w[0] == "\n" else " " + w for w in part] if self.spaced else part
-            self.known.update(zip(part, self._encode(written), strict=True))
+    def _plain(self, text: str) -> bytes:
+        text = text.lower()
+        for mark in ".,!?;:":
+            if mark in text:
+                text = text.replace(mark, f" {mark}")
+        words = text.split()
+        return _packed(self.pieces.encode_ordinary("\0".join(words) + "\0")) if words else b""
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _split(self, text: str) -> list[str] | None:
-        """The words whose ids make up the text's, or None when it must be encoded whole."""
-        if not self.spaced:
-            return None if _SEPARATORS.search(text) else text.split()
-        if _SPACES.search(text):
-            return None
-        first, *rest = text.split(" ")
-        return ["\n" + first, *rest]  # the first word has no space before it; no other can begin with a line break
+        found = []
+        for at in range(0, len(texts), 10_000):
+            found += self.tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False)
+        return [_packed(e.ids) for e in found]
+
+    def _join(self, text: str, odd: list[re.Match]) -> bytes:
+        parts, at = [], 0
+        for word in odd:
+            parts += [self._plain(text[at : word.start()]), self.known[word[0]]]
+            at = word.end()
+        return b"".join([*parts, self._plain(text[at:]), _END_BYTES])
 
     def __call__(self, column: pa.Array) -> list[bytes]:
         texts = pc.fill_null(column, "").to_pylist()
-        split = [self._split(t) for t in texts]
+        odd = [None if self._separators.search(t) else list(self._odd.finditer(t)) for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        self._learn(list({w for words in split if words for w in words} - self.known.keys()))
-        whole = iter(self._encode([t for t, words in zip(texts, split, strict=True) if words is None]))
-        end = np.array([END], dtype="<u4").tobytes()
-        get = self.known.__getitem__
-        return [(next(whole) if words is None else b"".join(map(get, words))) + end for words in split]
+        new = list({word[0] for words in odd if words for word in words} - self.known.keys())
+        self.known.update(zip(new, self._encode(new), strict=True))
+        whole = iter(self._encode([t for t, words in zip(texts, odd, strict=True) if words is None]))
+        return [next(whole) + _END_BYTES if words is None else self._join(t, words) for t, words in zip(texts, odd, strict=True)]
 
 
-def word_encoder(content: str, spaced: bool) -> WordEncoder:
-    """The worker's encoder for a vocabulary, with the words it has met."""
-    return held(("words", hash(content), spaced), lambda: WordEncoder(content, spaced))
+def text_encoder(content: str) -> ByteEncoder | WordEncoder:
+    """The worker's encoder for a tokenizer file, with the words it has met."""
+    kind = WordEncoder if '"end_of_word_suffix": "' in content or '"end_of_word_suffix":"' in content else ByteEncoder
+    return held(("encoder", hash(content)), lambda: kind(content))
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:

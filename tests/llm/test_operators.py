@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from bazaar.llm import decontaminate, grid_join, id_files, language, mixing, packing, quality, sentence_spans, shingle_join, toxicity
-from bazaar.llm.tokens import read_tokenizer, word_encoder
+from bazaar.llm.tokens import read_tokenizer, text_encoder
 
 SCHEMA = "doc_id long, text string, lang string, n_shingles string, repeated_at string"
 LETTERS = "etaoinshrdlu"
@@ -197,14 +197,14 @@ def test_packing_places_every_id_once(docs, rows):
     assert sum(p["length"] for p in pieces) >= 0.9 * 256 * len(by_sequence)
 
 
-@pytest.mark.parametrize(("name", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
-def test_words_encode_like_whole_texts(spark, name, spaced):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encode_like_the_tokenizers_library(spark, name):
     rng = random.Random(1)
     pieces = [*"ab'sZé  \n\t\x1c 　.,!1́İΣ\x85", "'ll", " <|endoftext|> ", "<|endoftext|>", "<|ENDOFTEXT|>", "\r\n"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 30))) for _ in range(2000)]
     content = read_tokenizer(spark, name)
     tokenizer = Tokenizer.from_str(content)
-    for text, ids in zip(texts, word_encoder(content, spaced)(pa.array(texts)), strict=True):
+    for text, ids in zip(texts, text_encoder(content)(pa.array(texts)), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
