@@ -29,9 +29,8 @@ FRAGMENT = 6  # bytes
 WINDOW = 48  # bytes; below 64 zstandard leaves unmatched bytes as they are, so lengths compare exactly
 SAMPLE = 5000  # labelled texts of each class to learn from, at most
 FRAGMENTS = 3000  # fragments in a dictionary, at most
-LEAST_TEXTS = 3  # texts of its class that a fragment occurs in, at least, and the same as a share of the class
-LEAST_SHARE = 0.012
-TYPICAL = 20.0  # times as frequent in its class as in the other, at least
+LEAST_TEXTS = 4  # texts of its class that a fragment occurs in, at least; a small language's wording has few
+TYPICAL = 13.0  # times as frequent in its class as in the other, at least
 ANCHOR = np.random.default_rng(1).integers(1, 9, 96, dtype=np.uint8).tobytes()  # control characters, rare in text
 
 
@@ -154,8 +153,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     for own, other in (("n1", "n0"), ("n0", "n1")):
         size, other_size = (max(sizes.get(int(c[1]), 0), 1) for c in (own, other))
         often = F.col(own) / size >= TYPICAL * (F.col(other) + 0.5) / other_size
-        least = max(LEAST_TEXTS, LEAST_SHARE * size)
-        made.append(_dictionary(table.where(often & (F.col(own) >= least)).select("fragment", F.col(own).alias("n"))))
+        made.append(_dictionary(table.where(often & (F.col(own) >= LEAST_TEXTS)).select("fragment", F.col(own).alias("n"))))
     toxic, ordinary = made
 
     savings = _savings(toxic, ordinary)
