@@ -264,10 +264,10 @@ def test_scores_count_words_and_prefer_known_text(spark, docs, rows):
         assert found[i]["score"] < 0
 
 
-def test_long_texts_score_the_same_in_segments(monkeypatch):
+def test_long_words_score_the_same_in_segments(monkeypatch):
     rng = random.Random(9)
-    texts = pa.array([prose(rng, n) for n in (400, 0, 3, 900)])
-    symbol, first = mixing.symbols(*mixing.utf8(texts))
+    tokens = mixing.find_tokens(pa.array(["".join(rng.choice(LETTERS) for _ in range(n)) for n in (2400, 0, 3, 5400)]))
+    symbol, first = mixing.spell(tokens, np.arange(len(tokens.hashes)))
     follows = np.random.default_rng(1).integers(0, 50, (mixing.SYMBOLS, mixing.SYMBOLS))
     odds = np.random.default_rng(0).integers(-60, 60, (mixing.CONTEXTS, 1 << mixing.SLOT_BITS)).astype(np.int8)
     model = mixing.Model("made up", odds, mixing.build_paths(follows))
@@ -282,7 +282,7 @@ def test_next_symbols_have_chances_that_add_up(monkeypatch):
     follows = np.random.default_rng(1).integers(0, 50, (mixing.SYMBOLS, mixing.SYMBOLS))
     odds = np.random.default_rng(0).integers(-60, 60, (mixing.CONTEXTS, 1 << mixing.SLOT_BITS)).astype(np.int8)
     model = mixing.Model("made up", odds, mixing.build_paths(follows))
-    symbol = np.concatenate([[97, 98, 99, 32, 98, k] for k in range(mixing.SYMBOLS)])
+    symbol = np.concatenate([[97, 98, 99, 97, 98, k] for k in range(mixing.SYMBOLS)])
     logs = mixing.symbol_logs(symbol, np.arange(0, len(symbol) + 1, 6), model)
     assert np.exp(logs[5::6]).sum() == pytest.approx(1, rel=1e-4)
 
