@@ -1,6 +1,6 @@
 """Whole Arrow batches of text as numpy arrays: words found and hashed without a Python loop per word.
 
-Everything works on UTF-8 bytes. A slice of a batch holds about a megabyte of
+Everything works on UTF-8 bytes. A slice of a batch holds about half a megabyte of
 text (or one longer document), so memory stays bounded however long
 the texts are.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 # Byte tables: A-Z to a-z, and the bytes that belong to words. ``SPACED`` words
 # end at ASCII white space only; ``ALPHANUMERIC`` words hold ASCII letters and
@@ -109,7 +109,7 @@ def byte_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
 
 
 def map_text(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, column: str = "text") -> DataFrame:
-    """Apply ``function`` to slices of ``df`` that hold about a megabyte of ``column`` each."""
+    """Apply ``function`` to slices of ``df`` that hold about half a megabyte of ``column`` each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from bazaar.llm.text import held
 
 END = 2  # the id that closes every document
-CACHED_WORDS = 500_000  # unusual words kept in each worker, a few hundred megabytes at most
+CACHED_WORDS = 50_000  # unusual words kept in each worker
 
 _END_BYTES = struct.pack("<I", END)
 # How byte-level vocabularies write bytes: printable ones as themselves, the others numbered from 256 on.
