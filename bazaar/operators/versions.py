@@ -18,11 +18,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from bazaar.functions import ORDER_TIMESTAMPS, nonnull_count
+from bazaar.operators.keyed_log import KeyedLog
+from bazaar.schemas import RAW_ORDERS
 
 ORDER_FIELDS = ["order_id", "customer_id", "order_status", *ORDER_TIMESTAMPS]
 CURRENT_FIELDS = [*ORDER_FIELDS, "etl_time"]
+CURRENT_ORDERS = StructType([*[StructField(f.name, f.dataType) for f in RAW_ORDERS.fields], StructField("versions", LongType())])
 
 
 def valid_order_rows(raw_orders: DataFrame) -> DataFrame:
@@ -68,22 +72,28 @@ def earliest_purchase(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def _newest(feeds: DataFrame) -> DataFrame:
+    newest = feeds.groupBy("order_id").agg(F.max(version_rank()).alias("v"), F.sum("versions").alias("versions"))
+    return newest.select("order_id", *[f"v.{c}" for c in CURRENT_FIELDS if c != "order_id"], "versions")
+
+
+def order_table(spark: SparkSession, table_path: str) -> KeyedLog:
+    """The current-orders table at ``table_path``."""
+    return KeyedLog(spark, table_path, CURRENT_ORDERS, _newest)
+
+
 def merge_order_feed(spark: SparkSession, table_path: str, feed: DataFrame, feed_id: str) -> DataFrame:
     """Merge raw order rows into the current-orders table at ``table_path`` and return the table.
 
-    A feed adds one partition, named by ``feed_id``, with its own newest
-    version of each order it holds; nothing else is rewritten. Merging a feed
-    again under its id (a rerun, or a retried micro-batch) replaces that
-    partition, so every row counts once, whenever it was loaded and whatever
-    was merged before it.
+    A feed adds its own newest version of each order it holds; feeds are
+    merged as they pile up (see ``KeyedLog``). Merging a feed again under its
+    id (a rerun, or a retried micro-batch) changes nothing, so every row counts
+    once, whenever it was loaded and whatever was merged before it.
     """
-    rows = current_versions(feed).withColumn("feed", F.lit(feed_id))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed").parquet(table_path)
+    order_table(spark, table_path).add(feed_id, lambda: current_versions(feed))
     return current_orders(spark, table_path)
 
 
 def current_orders(spark: SparkSession, table_path: str) -> DataFrame:
     """The table's rows: the greatest version of each order over all feeds, and how many raw rows it had."""
-    feeds = spark.read.parquet(table_path)
-    newest = feeds.groupBy("order_id").agg(F.max(version_rank()).alias("v"), F.sum("versions").alias("versions"))
-    return newest.select("order_id", *[f"v.{c}" for c in CURRENT_FIELDS if c != "order_id"], "versions")
+    return order_table(spark, table_path).rows()

@@ -47,8 +47,12 @@ def _payment_measures(detail_payments: DataFrame, key) -> DataFrame:
 
 def payment_summary(detail_payments: DataFrame, etl_time: datetime | None = None) -> DataFrame:
     """One row per payment type (exact text; NULL is a group)."""
-    g = _payment_measures(detail_payments, "payment_type")
-    out = g.select(
+    return payment_summary_rows(_payment_measures(detail_payments, "payment_type"), etl_time)
+
+
+def payment_summary_rows(measures: DataFrame, etl_time: datetime | None = None) -> DataFrame:
+    """The payment summary from counts and amounts per payment type."""
+    out = measures.select(
         "payment_type",
         "total_orders",
         "total_amount",
@@ -144,7 +148,12 @@ def order_monthly(
         F.sum(F.col("order_rows") * F.col("paid")).alias("monthly_gmv"),
         F.max(F.col("payment_rows").isNotNull()).alias("has_payment"),
     )
-    out = monthly.where(F.col("order_month").isNotNull() & F.col("has_payment")).select(
+    return order_monthly_rows(monthly, etl_time)
+
+
+def order_monthly_rows(measures: DataFrame, etl_time: datetime | None = None) -> DataFrame:
+    """The monthly order summary from counts and amounts per month; months without a payment are left out."""
+    out = measures.where(F.col("order_month").isNotNull() & F.col("has_payment")).select(
         "order_month",
         "total_orders",
         "completed_orders",
@@ -164,7 +173,12 @@ def delivery_summary(detail_orders: DataFrame, etl_time: datetime | None = None,
         integer_mean("deliver_days").alias("avg_delivery_days"),
         count_where(F.col("is_late") == 1).alias("late_orders"),
     )
-    out = g.select(
+    return delivery_summary_rows(g, etl_time)
+
+
+def delivery_summary_rows(measures: DataFrame, etl_time: datetime | None = None) -> DataFrame:
+    """The delivery summary from counts and mean days per month."""
+    out = measures.select(
         "order_month",
         "total_delivered",
         "avg_delivery_days",

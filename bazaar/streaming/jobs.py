@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 )
 
 from bazaar.functions import now_stamp, wall_clock, wall_seconds
-from bazaar.operators.versions import current_orders, earliest_purchase, merge_order_feed
+from bazaar.operators.versions import current_orders, earliest_purchase, merge_order_feed, order_table
 from bazaar.plans.loads import RAW_SCHEMA, RAW_TABLE, accepted, file_status
 from bazaar.schemas import RAW_ORDER_PAYMENTS, RAW_ORDERS, conform
 from bazaar.session import run_folder
@@ -96,6 +96,7 @@ def run_stream_order_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     build = lambda: order_upsert(feed_stream(spark, feed, RAW_ORDERS), f"{root}/current")
     replay({"orders": (raw, "etl_time", feed)}, SLICES, _once(build, f"{root}/checkpoint"))
     names = [f.name for f in RAW_ORDERS.fields]
+    order_table(spark, f"{root}/current").compact()
     return current_orders(spark, f"{root}/current").select(*names)
 
 
