@@ -100,6 +100,28 @@ def test_near_vectors_match_all_pairs(spark):
     assert got == {k: (links[k], want[k], want[k] == k) for k in range(len(vectors))}
 
 
+def test_near_vectors_shuffle_no_blocks(spark, monkeypatch):
+    """Every block meets every other here; what is shuffled must not grow with their pairs."""
+    plans = []
+    save = grid_join.Staging.save
+
+    def keep_plan(self, table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return save(self, table)
+
+    monkeypatch.setattr(grid_join.Staging, "save", keep_plan)
+    monkeypatch.setattr(grid_join, "BLOCK", 16)
+    x = np.random.default_rng(5).normal(size=(300, 8))
+    near = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = near @ near.T >= 0.9
+    table = spark.createDataFrame([(k, [float(v) for v in row]) for k, row in enumerate(x)], "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: r["n_links"] for r in grid_join.near_vectors(table).collect()}
+    assert got == {k: int(n) - 1 for k, n in enumerate(near.sum(axis=1))}
+    joined = [plan for plan in plans if "other_vectors" in plan]
+    assert len(joined) == 1
+    assert "Exchange" not in joined[0]
+
+
 def test_passages_match_a_plain_search(spark, docs, rows):
     items = [(1, rows[1]), (2, None), (3, "!!"), (4, "word"), (5, "Nowhere " * 12), (6, " ".join(words_of(rows[1])[3:9]))]
     pattern = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
