@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.operators.lookup import look_up
 from bazaar.session import Staging
 
 
@@ -18,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     end in one star per component after a number of rounds that grows with the
     square of the logarithm of the graph's size at most, so no round limit is
     needed. Minima are reduced inside each task before their shuffle, and a
-    hub's rows meet one minimum in a join that adaptive execution can split.
+    hub's edges find its minimum where they are, so no task holds all of them.
     Each round is written to the shared folder and the round before deleted.
     Loops, repeated edges and edges with a NULL end are allowed; NULL ends
     link nothing.
@@ -27,9 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = staging.save(_downhill(edges))
     mark = _fingerprint(stars)
     while True:
-        after = staging.save(_small_star(_large_star(stars)))
+        large = staging.save(_large_star(stars))
+        after = staging.save(_small_star(large))
         new_mark = _fingerprint(after)
-        staging.remove(stars)
+        staging.remove(stars, large)
         stars = after
         if new_mark == mark:
             break
@@ -49,18 +51,21 @@ def _downhill(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("least"))
-    root = F.least("a", "least")
-    return _downhill(both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), root.alias("b")))
+    # A node without lesser neighbours is the least of its own.
+    linked = look_up(edges, _least(edges).withColumnRenamed("a", "b"), "b")
+    return _downhill(linked.select("a", F.coalesce("least", "b").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    lesser = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = _least(edges)
+    lesser = look_up(edges, least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return _downhill(lesser.unionByName(least.select("a", F.col("least").alias("b"))))
 
 
+def _least(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("a").agg(F.min("b").alias("least"))
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     """Number of edges and an order-free checksum; equal for two rounds only if nothing changed."""
     checksum = F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.operators.components import connected_components
+from bazaar.operators.lookup import look_up
+from bazaar.session import materialize
 from bazaar.sources.tables import raw_items, raw_orders
 
 # Products per join key when splitting a large basket for the pair self-join.
@@ -103,9 +105,11 @@ def customer_seller_components(orders: DataFrame, items: DataFrame) -> DataFrame
     """
     people, edges = _graph(orders, items)
     found = connected_components(edges)
-    people = people.join(found, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    people = materialize(
+        people.join(found, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"), "components"
+    )
     sizes = people.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return people.join(sizes, "label").select(
+    return look_up(people, sizes, "label").select(
         F.col("kind").alias("node_type"), F.col("id").alias("node_id"), F.col("label").alias("component"), "size"
     )
 

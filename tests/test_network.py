@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from bazaar.operators import lookup
 from bazaar.operators.components import connected_components
 from bazaar.plans import network
 from tests.oracle import duckdb_rows
@@ -115,3 +117,22 @@ def test_connected_components_of_odd_edges(spark):
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
     assert got == {9: 3, 5: 3, 7: 3, 3: 3, 20: 20, 21: 20} | {k: 100 for k in range(100, 160)}
     assert connected_components(edges.limit(0)).count() == 0
+
+
+def test_rows_of_a_shared_key_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "SHARED_ROWS", 50)
+    rows = spark.range(0, 900, 1, 4).select(F.when(F.col("id") < 800, "hub").otherwise(F.col("id").cast("string")).alias("key"), "id")
+    table = spark.createDataFrame([("hub", 1), ("800", 2), ("none", 3)], "key string, value long")
+    found = lookup.look_up(rows, table, "key").withColumn("part", F.spark_partition_id()).collect()
+    assert sorted((r["id"], r["key"], r["value"]) for r in found) == sorted(
+        (k, "hub" if k < 800 else str(k), 1 if k < 800 else 2 if k == 800 else None) for k in range(900)
+    )
+    assert len({r["part"] for r in found if r["key"] == "hub"}) == 4
+
+
+def test_components_with_hubs(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "SHARED_ROWS", 5)
+    edges = [(k, k % 3) for k in range(3, 90)] + [(200, k) for k in range(100, 130)] + [(5, 201), (201, 202)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    want = {k: k % 3 for k in range(90)} | {k: 100 for k in [200, *range(100, 130)]} | {201: 2, 202: 2}
+    assert {r["node"]: r["component"] for r in found.collect()} == want
