@@ -13,11 +13,13 @@ link between different sets, in these steps:
 3. Tiles are split into size bands one limit wide, so that only neighbouring
    bands can hold links, and large tiles further into cells of bounded size.
 4. In a cell, hashed bitmaps bound each pair's overlap from above. Only
-   documents that may reach the limit with another send their values, and
-   those pairs are settled by intersecting the sorted values. Pairs that are
-   already connected are skipped, so a group of thousands of copies costs few
+   documents that may reach the limit with another go on. Similar documents meet
+   in many tiles, so those that such pairs connect are gathered: each sends its
+   values once, to its group. Groups too large for a cell stay in their tiles.
+5. Pairs are settled by intersecting the sorted values. Pairs that are already
+   connected are skipped, so a group of thousands of copies costs few
    intersections.
-5. Connected components over the links give each document its group.
+6. Connected components over the links give each document its group.
 """
 
 from __future__ import annotations
@@ -171,22 +173,43 @@ def _mark_frequent(counted: DataFrame) -> np.ndarray:
 
 def _cell_candidates(percent: int):
     def candidates(table: pa.Table) -> pa.Table:
-        """The members of a cell that may link with another."""
+        """The members of a cell that may link with another, and the least id that such pairs connect each with."""
         table = table.sort_by("n_shingles")
         own = table.column("own").to_numpy()
         bitmaps = _same_width([np.frombuffer(v.as_py(), np.uint64) for v in table.column("bitmap")])
         overlaps = Overlaps(table.column("n_shingles").to_numpy(), bitmaps, percent)
         near = np.zeros(len(own), dtype=bool)
+        peer = table.column("doc_id").to_numpy().copy()
         for i in range(1, len(own)):
             others = np.arange(overlaps.lowest(i), i)
             others, _, _ = overlaps.possible(i, others[own[others] | own[i]])
-            near[others] = True
-            near[i] |= len(others) > 0
-        return table.select(["tile", "band", "row", "col", "own", "doc_id"]).filter(pa.array(near))
+            if len(others):
+                near[others] = near[i] = True
+                joined = np.unique(np.append(peer[others], peer[i]))
+                if len(joined) > 1:
+                    peer[np.isin(peer, joined)] = joined[0]
+        table = table.select(["tile", "band", "row", "col", "own", "doc_id", "n_shingles"]).append_column("peer", pa.array(peer))
+        return table.filter(pa.array(near))
 
     return candidates
 
 
+def gather_groups(near: DataFrame) -> DataFrame:
+    """Cells in which the documents of ``near`` are compared: one for each group of peers that fits into a cell.
+
+    ``near`` holds cells' members with their ``peer``. A group has band -1, which no tile has.
+    """
+    groups = connected_components(near.select(F.col("doc_id").alias("a"), F.col("peer").alias("b")))
+    sized = near.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    small = sized.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("total")).where(_fits())
+    gathered = sized.join(small, "component").selectExpr("component AS tile", "-1L AS band", "0 AS row", "0 AS col", "true AS own", "doc_id")
+    return gathered.unionByName(near.join(gathered, "doc_id", "left_anti").select(gathered.columns))
+
+
+def _fits():
+    return (F.col("n") <= CELL_DOCUMENTS) & (F.col("total") <= CELL_VALUES)
+
+
 def _cell_links(percent: int):
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
@@ -219,9 +242,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     keys = ["n_shingles", "key_a", "key_b"]
     classes = staging.save(sets.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("first_id")))
 
+    # Both uses of the postings read the same columns, so their shuffle is made once; sizes join when few rows are left.
     postings = (
         sets.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", "n_shingles", F.explode("prefix").alias("value"))
+        .select("doc_id", F.explode("prefix").alias("value"))
     )
     shared = postings.groupBy("value").agg(F.min("doc_id").alias("tile"), F.max("doc_id").alias("last")).where("tile < last")
     # A hair wider than the limit, so that rounding never puts a link two bands apart.
@@ -233,8 +257,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     members = (
         postings.join(shared.select("value", "tile"), "value")
-        .select("tile", "doc_id", "n_shingles")
+        .select("tile", "doc_id")
         .distinct()
+        .join(classes.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id")
         .withColumn("banded", F.explode(F.array(banded(band, True), banded(band + 1, False))))
         .select("tile", "banded.band", "banded.own", "doc_id", "n_shingles")
     )
@@ -244,8 +269,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     # A cell holds two blocks of its tile, so every two members meet in some cell.
     splits = F.ceil(F.greatest(2 * F.col("n") / F.lit(CELL_DOCUMENTS), 2 * F.col("total") / F.lit(CELL_VALUES)))
-    fits = (F.col("n") <= CELL_DOCUMENTS) & (F.col("total") <= CELL_VALUES)
-    load = load.where("n > 1 AND any_own").select("tile", "band", F.when(fits, 1).otherwise(splits).cast("int").alias("splits"))
+    load = load.where("n > 1 AND any_own").select("tile", "band", F.when(_fits(), 1).otherwise(splits).cast("int").alias("splits"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("splits")).cast("int")
     cells = staging.save(
         members.join(load, ["tile", "band"])
@@ -256,12 +280,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     near = staging.save(
         cells.join(sets.select("doc_id", "n_shingles", "bitmap"), "doc_id")
         .groupBy(*cell)
-        .applyInArrow(_cell_candidates(percent), "tile long, band long, row int, col int, own boolean, doc_id long")
+        .applyInArrow(_cell_candidates(percent), "tile long, band long, row int, col int, own boolean, doc_id long, n_shingles long, peer long")
     )
     staging.remove(members, cells)
-    candidates = docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi")
+    compared = staging.save(gather_groups(near))
+    candidates = docs.join(compared.select("doc_id").distinct(), "doc_id", "left_semi")
     values = map_text(candidates, _values(words), "doc_id long, values binary")
-    edges = near.join(values, "doc_id").groupBy(*cell).applyInArrow(_cell_links(percent), "a long, b long")
+    edges = compared.join(values, "doc_id").groupBy(*cell).applyInArrow(_cell_links(percent), "a long, b long")
     groups = connected_components(edges)
     labels = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         *keys, F.coalesce("component", "first_id").alias("component_id")
@@ -271,7 +296,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .join(labels, keys, "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
-    staging.remove(sets, classes, near)
+    staging.remove(sets, classes, near, compared)
     return found
 
 

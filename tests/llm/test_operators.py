@@ -84,6 +84,15 @@ def test_large_tiles_are_split(docs, monkeypatch):
     assert {tuple(r) for r in shingle_join.near_duplicates(docs, 5, 60).collect()} == want
 
 
+def test_similar_documents_are_compared_in_one_cell(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "CELL_DOCUMENTS", 3)
+    schema = "tile long, band long, row int, col int, own boolean, doc_id long, n_shingles long, peer long"
+    trio = [(tile, 5, 0, 0, True, i, 40, 1) for tile in (1, 7, 8) for i in (1, 2, 3)]  # three documents that share three tiles
+    crowd = [(tile, 5, 0, 0, True, i, 40, 10) for tile in (10, 20) for i in (10, 11, 12, 13)]  # too many for a cell
+    got = [tuple(r) for r in shingle_join.gather_groups(spark.createDataFrame(trio + crowd, schema)).collect()]
+    assert sorted(got) == sorted([(1, -1, 0, 0, True, i) for i in (1, 2, 3)] + [r[:6] for r in crowd])
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centers = rng.normal(size=(5, 8))
