@@ -1,22 +1,16 @@
 """Probability of texts from online logistic context mixing.
 
-Words are coded bit by bit: every byte is a path of yes-no decisions in a tree
+Texts are coded bit by bit: every byte is a path of yes-no decisions in a tree
 that depends on the byte before it and gives frequent successors short paths. For
 each decision several predictors look up how it went in the training texts after
-the same context: the word's last two, three or five bytes, and the word so far.
-Contexts are hashed into tables of fixed size, which short contexts of any number
-of texts share. The predictions are mixed in the logistic domain by weights, one
-set for contexts that were seen often and one for all, and the weights are
-refined while a word is read. Words look no further back than their own start, so
-each distinct word of a chunk of texts is coded once.
-
-What keeps growing with the corpus is its vocabulary and the wordings it has.
-Words and pairs of neighbouring words are therefore also counted over all
-training texts, in partitions that are joined to the texts. A word's probability
-is a mixture of three: the product of its letters' decisions, its share of all
-words, and its share of the words that followed the one before. How much each
-counts is gated by whether the last word was one that usually follows, and
-refined from word to word as well.
+the same context: the text's last three, four or six bytes, and the letters so far
+of the word. The predictions are mixed in the logistic domain by weights, with a
+set of their own where the letters so far are clear about what follows. A text's
+weights are refined by how each decision went and carried through to its end.
+
+Contexts of a few bytes are hashed into tables of fixed size. What keeps growing
+with the corpus is its vocabulary: how words with the same letters go on is counted
+over all training texts, in partitions that are joined to the texts.
 
 Texts are read as tokens: words in lower case (A-Z), each closed by a space,
 and one end.
@@ -41,17 +35,17 @@ from bazaar.llm.tables import documents, held_out
 from bazaar.llm.text import LOWER, SPACED, byte_slices, find_words, hash_ranges, held, mix, powers, utf8
 from bazaar.session import Staging
 
-ORDERS = (2, 3, 5)  # context lengths in bytes; the word so far is one more context
-CONTEXTS = len(ORDERS) + 1
-SLOT_BITS = 20  # each context has 2 ** SLOT_BITS counters
+ORDERS = (3, 4, 6)  # lengths in bytes of the short contexts; the letters so far of a word are one more
+CONTEXTS = len(ORDERS)  # short contexts, which have tables of fixed size
+SLOT_BITS = 20  # each of them has 2 ** SLOT_BITS counters
 PIECES = 64  # parts in which a table is summed up
 END = 256  # symbol that closes a text
-STEP = 16  # decisions after which a word's weights are refined
-RATE = 0.02
-STARTING_WEIGHTS = (0.28, 0.02)  # of each context, and what it gains when the longest one is clear
-TRUST = 20  # tokens after which a text's own mixture of letters and word shares counts as much as the corpus's
-SLICE = 1 << 18  # bytes of words expanded into decisions at a time
-SEGMENT = 1 << 16  # bytes of one word in memory at a time
+STEPS = ((0, 16), (1024, 64), (8192, 256))  # from this decision of a text on, weights are refined after so many more
+RATE = 0.003
+STARTING_WEIGHTS = ((0.2, 0.3, 0.3, 0.3), (0.0, 0.0, 0.0, 0.3))  # of each context, and what is added where a word's letters are clear
+SLICE = 1 << 18  # bytes of text expanded into decisions at a time
+BLOCK = 1 << 15  # bytes whose decisions are looked up at a time
+SEGMENT = 1 << 16  # bytes of one text in memory at a time
 LEAD = 16  # bytes before a segment that contexts can reach
 CHUNK = 4 << 20  # bytes of text whose counts are looked up together
 BUCKET_BYTES = 8 << 20  # text for which one task sums up counts
@@ -78,6 +72,7 @@ class Model(NamedTuple):
 
 SYMBOLS = END + 1
 ODDS_STEPS = 16
+ROW = 8  # bytes that hold a decision: log odds after each context and, last, how it went
 
 
 def build_paths(follows: np.ndarray) -> Paths:
@@ -154,76 +149,95 @@ def _before(symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
     return np.where(place == 0, 32, np.concatenate([[32], symbol[:-1]])[: len(symbol)])
 
 
-def _slots(symbol: np.ndarray, place: np.ndarray, paths: Paths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(slots, turns, depth): for every decision its slot in each context's table and how it went.
+def _expand(begins: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``begins`` on, ``depth`` of them."""
+    stop = np.cumsum(depth)
+    return np.arange(stop[-1] if len(stop) else 0) - np.repeat(stop - depth - begins, depth)
+
+
+def _contexts(symbol: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(contexts, ways): hashes of what stands before each symbol, one row for each length, and which path leads to it.
 
-    ``place`` is each symbol's distance from the start of its word; contexts
+    ``place`` is each symbol's distance from the start of its text; contexts
     do not reach beyond it.
     """
     n = len(symbol)
     value = (symbol + 1).astype(np.uint32) * np.uint32(0x9E3779B1)
-    way = _before(symbol, place) * SYMBOLS + symbol
-    depth = paths.depth[way].astype(np.int64)
-    stop = np.cumsum(depth)
-    path = np.arange(stop[-1] if n else 0) - np.repeat(stop - depth - paths.begins[way], depth)
-    node = paths.nodes[path]
-    slots = np.empty((CONTEXTS, len(node)), dtype=np.uint32)
+    contexts = np.empty((CONTEXTS, n), dtype=np.uint32)
     context = np.zeros(n, dtype=np.uint32)
-    row = 0
     for back in range(1, max(ORDERS) + 1):
         earlier = np.zeros(n, dtype=np.uint32)
         earlier[back:] = value[: n - back]
         earlier[place < back] = 0
         context = (context ^ earlier) * np.uint32(0xC2B2AE35) + np.uint32(back)
         if back in ORDERS:
-            slots[row] = np.repeat(context, depth)
-            row += 1
-    # Letters since the last space or the text's start, as a difference of running sums.
-    at = np.arange(n)
-    opens = np.maximum.accumulate(np.where(np.concatenate([[True], symbol[:-1] == 32])[:n] | (place == 0), at, 0))
-    opens = np.maximum(opens, at - (LEAD - 1))
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(value * powers(_SPREAD, n), out=sums[1:])
-    word = ((sums[at] - sums[opens]) * powers(_GATHER, n)[opens]) >> np.uint64(32)
-    slots[row] = np.repeat(word.astype(np.uint32), depth)
-    slots ^= node
-    slots *= np.uint32(0x9E3779B1)
+            contexts[ORDERS.index(back)] = (context ^ context >> np.uint32(15)) * np.uint32(0x9E3779B1)
+    return contexts, _before(symbol, place) * SYMBOLS + symbol
+
+
+class Decisions(NamedTuple):
+    """The decisions that lead to some symbols, ``within`` the path of their ``owner``."""
+
+    owner: np.ndarray
+    within: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+
+
+def _decisions(ways: np.ndarray, paths: Paths) -> Decisions:
+    depth = paths.depth[ways]
+    owner = np.repeat(np.arange(len(ways), dtype=np.int32), depth)
+    within = np.arange(len(owner), dtype=np.int32) - (np.cumsum(depth, dtype=np.int32) - depth)[owner]
+    path = within + paths.begins[ways][owner]
+    return Decisions(owner, within, paths.nodes[path], paths.turns[path])
+
+
+def _slots(context: np.ndarray, found: Decisions) -> np.ndarray:
+    """Every decision's slot in the table of the context."""
+    slots = context[found.owner]
+    slots ^= found.nodes
     slots >>= np.uint32(32 - SLOT_BITS)
-    return slots, paths.turns[path], depth
+    return slots
+
+
+def _blocks(n: int) -> Iterator[slice]:
+    """Runs of symbols whose decisions fit a processor's cache."""
+    return (slice(a, min(a + BLOCK, n)) for a in range(0, n, BLOCK))
 
 
 def _places(first: np.ndarray) -> np.ndarray:
     return np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(symbols, places, first, occurrences) of the distinct tokens of each chunk of texts."""
+def _whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(symbols, places) of all texts, a few at a time."""
     for batch in batches:
-        for part in byte_slices(batch, "text", CHUNK):
+        for part in byte_slices(batch, "text", SLICE):
             tokens = find_tokens(part.column("text"))
-            _, at, counts = np.unique(tokens.hashes, return_index=True, return_counts=True)
-            for own, symbol, first in _spelled(tokens, at):
-                yield symbol, _places(first), first, counts[own]
+            symbol, first = spell(tokens, np.arange(len(tokens.hashes)))
+            yield symbol, _places(first[tokens.first])
 
 
 def _follows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each symbol follows each other one in a task's texts."""
-    totals = np.zeros(SYMBOLS * SYMBOLS)
-    for symbol, place, first, counts in _distinct_words(batches):
-        totals += np.bincount(_before(symbol, place) * SYMBOLS + symbol, weights=np.repeat(counts, np.diff(first)), minlength=len(totals))
+    """How often each symbol follows each other one in the texts of a task's chunks."""
+    totals = np.zeros(SYMBOLS * SYMBOLS, dtype=np.int64)
+    for batch in batches:
+        for follows in batch.column("follows"):
+            totals += _unpack_numbers(follows.as_py(), "<u4")
     found = np.flatnonzero(totals)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found].astype(np.int64))], ["pair", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], ["pair", "n"])
 
 
 def _counts(paths):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How every counter's decisions went in a task's texts, in compressed pieces."""
         totals = np.zeros((CONTEXTS, 2 << SLOT_BITS), dtype=np.uint32)
-        for symbol, place, first, counts in _distinct_words(batches):
-            slots, turns, depth = _slots(symbol, place, paths.value)
-            times = np.repeat(np.repeat(counts, np.diff(first)), depth)
-            for k in range(CONTEXTS):
-                totals[k] += np.bincount(slots[k] * np.uint32(2) + turns, weights=times, minlength=2 << SLOT_BITS).astype(np.uint32)
+        for symbol, place in _whole_texts(batches):
+            contexts, ways = _contexts(symbol, place)
+            for own in _blocks(len(symbol)):
+                found = _decisions(ways[own], paths.value)
+                for k in range(CONTEXTS):
+                    np.add.at(totals[k], _slots(contexts[k, own], found) * np.uint32(2) + found.turns, np.uint32(1))
         for k in range(CONTEXTS):
             pieces = [_pack(p.astype("<u4").tobytes()) for p in totals[k].reshape(PIECES, -1)]
             columns = [pa.array([k * PIECES + i for i in range(PIECES)], pa.int32()), pa.array(pieces, pa.binary())]
@@ -232,21 +246,24 @@ def _counts(paths):
     return count
 
 
+def _log_odds(yes: np.ndarray, no: np.ndarray) -> np.ndarray:
+    """Log odds of counted decisions in steps of 1 / ODDS_STEPS, drawn to even odds."""
+    return np.clip(np.round(np.log((yes + 0.4) / (no + 0.4)) * ODDS_STEPS), -127, 127).astype(np.int8)
+
+
 def _odds(table: pa.Table) -> pa.Table:
-    """Sum the tasks' counts of one piece; each counter becomes the log odds of its decisions, drawn to even odds."""
+    """Sum the tasks' counts of one piece and turn them into log odds."""
     total = np.zeros((2 << SLOT_BITS) // PIECES, dtype=np.int64)
     for counts in table.column("counts"):
         total += np.frombuffer(_unpack(counts.as_py()), "<u4")
-    odds = np.log((total[1::2] + 0.4) / (total[0::2] + 0.4))
-    steps = np.clip(np.round(odds * ODDS_STEPS), -127, 127).astype(np.int8)
-    return pa.table({"piece": table.column("piece").slice(0, 1), "odds": pa.array([steps.tobytes()], pa.binary())})
+    return pa.table({"piece": table.column("piece").slice(0, 1), "odds": pa.array([_log_odds(total[1::2], total[0::2]).tobytes()], pa.binary())})
 
 
-def learn_contexts(texts: DataFrame) -> Model:
-    """What all of ``texts`` (column ``text``) teach about short contexts; its size is fixed."""
+def learn_contexts(texts: DataFrame, chunks: DataFrame) -> Model:
+    """What all of ``texts`` (column ``text``), packed into ``chunks``, teach about short contexts; its size is fixed."""
     texts = texts.select("text")
     follows = np.zeros(SYMBOLS * SYMBOLS, dtype=np.int64)
-    for row in texts.mapInArrow(_follows, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+    for row in chunks.select("follows").mapInArrow(_follows, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         follows[row["pair"]] = row["n"]
     paths = build_paths(follows.reshape(SYMBOLS, SYMBOLS))
     counts = texts.mapInArrow(_counts(texts.sparkSession.sparkContext.broadcast(paths)), "piece int, counts binary")
@@ -256,94 +273,120 @@ def learn_contexts(texts: DataFrame) -> Model:
     return Model(uuid.uuid4().hex, table.reshape(CONTEXTS, -1), paths)
 
 
-def symbol_logs(symbol: np.ndarray, first: np.ndarray, model: Model) -> np.ndarray:
-    """Log probability of every symbol. Segments of all words are read side by side, each word with its own weights."""
+def symbol_logs(symbol: np.ndarray, first: np.ndarray, model: Model, spelling: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Log probability of every symbol of some texts, which are read side by side, each with its own weights.
+
+    ``spelling`` is what words with the same letters so far say: log odds, and
+    where those of each symbol's decisions begin. Without it they say nothing.
+    """
     out = np.zeros(len(symbol))
     sizes = np.diff(first)
-    weights = np.tile(np.array(STARTING_WEIGHTS, dtype=np.float32), (len(sizes), CONTEXTS, 1))
+    weights = np.tile(np.array(STARTING_WEIGHTS, dtype=np.float32).T, (len(sizes), 1, 1))
     for begin in range(0, int(sizes.max(initial=0)), SEGMENT):
         active = np.flatnonzero(sizes > begin)
         low = first[active] + max(0, begin - LEAD)
-        high = np.minimum(first[active] + begin + SEGMENT, first[active + 1])
-        length = high - low
-        within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-        place = within + max(0, begin - LEAD)
-        at = np.repeat(low, length) + within
-        slots, turns, depth = _slots(symbol[at], place, model.paths)
-        own = place >= begin
-        counts = np.add.reduceat(np.where(own, depth, 0), np.cumsum(length) - length)
-        inputs = np.empty((int(counts.sum()), CONTEXTS), dtype=np.float32)
-        scored = np.repeat(own, depth) if begin else slice(None)
-        for k in range(CONTEXTS):
-            inputs[:, k] = model.odds[k][slots[k][scored]]
-        inputs *= 1 / ODDS_STEPS
-        logs = _mix(inputs, turns[scored], counts, weights, active)
-        ends = np.cumsum(depth[own])
-        out[at[own]] = np.add.reduceat(logs, ends - depth[own])
-    return out
-
-
-def word_logs(letters: np.ndarray, shares: np.ndarray, follows: np.ndarray, first: np.ndarray, known: float) -> np.ndarray:
-    """Log probability of every token from that of its letters, its share of all tokens and its share of successors.
-
-    Weights start from ``known``, the part of the tokens ahead that training
-    texts have, and then follow how well each did on the text's tokens so far.
-    Tokens after one that its predecessor foretold have weights of their own.
-    """
-    chances = np.stack([np.exp(np.maximum(letters, -700)), shares, follows])
-    usual = np.array([[1 - known, known * 0.8, known * 0.2], [(1 - known) * 0.3, known * 0.2, 0]])
-    usual[1, 2] = 1 - usual[1].sum()
-    right = chances * usual[0][:, None]
-    right /= right.sum(axis=0) + 1e-300
-    foretold = np.concatenate([[False], right[2, :-1] > 0.5])[: len(letters)]
-    foretold[first[:-1]] = False
-    begin = np.repeat(first[:-1], np.diff(first))
-    out = np.empty(len(letters))
-    for gate in (0, 1):
-        own = foretold == gate
-        seen = np.concatenate([[0], np.cumsum(own)])
-        weights = [np.concatenate([[0], np.cumsum(r * own)]) for r in right]
-        weights = [(TRUST * u + w[:-1] - w[begin]) / (TRUST + seen[:-1] - seen[begin]) for u, w in zip(usual[gate], weights, strict=True)]
-        mixed = sum(w[own] * c[own] for w, c in zip(weights, chances, strict=True))
-        # Letters too unlikely for a double still count in full where nothing else does.
-        out[own] = np.where(mixed > 1e-290, np.log(np.maximum(mixed, 1e-300)), letters[own] + np.log(weights[0][own]))
+        length = np.minimum(first[active] + begin + SEGMENT, first[active + 1]) - low
+        at = _expand(low, length)
+        place = at - np.repeat(first[active], length)
+        contexts, ways = _contexts(symbol[at], place)
+        if begin:  # what a segment begins with is only there as context
+            own = place >= begin
+            contexts, ways, at, length = contexts[:, own], ways[own], at[own], np.add.reduceat(own, np.cumsum(length) - length, dtype=np.int64)
+        depth = model.paths.depth[ways].astype(np.int64)
+        ends = np.cumsum(depth)
+        inputs = np.zeros((ends[-1], ROW), dtype=np.int8)
+        for block in _blocks(len(at)):
+            found = _decisions(ways[block], model.paths)
+            rows = inputs[ends[block.start] - depth[block.start] : ends[block.stop - 1]]
+            for k in range(CONTEXTS):
+                rows[:, k] = model.odds[k][_slots(contexts[k, block], found)]
+            if spelling:
+                odds, begins = spelling
+                rows[:, CONTEXTS] = odds[begins[at[block]][found.owner] + found.within]
+            rows[:, -1] = found.turns
+        logs = _mix(inputs, np.diff(ends[np.cumsum(length) - 1], prepend=0), weights, active)
+        out[at] = np.add.reduceat(logs, ends - depth)
     return out
 
 
-def _mix(inputs: np.ndarray, bits: np.ndarray, counts: np.ndarray, weights: np.ndarray, active: np.ndarray) -> np.ndarray:
+def _mix(inputs: np.ndarray, counts: np.ndarray, weights: np.ndarray, active: np.ndarray) -> np.ndarray:
     """Log probability of every decision; ``weights`` of the ``active`` texts are refined on the way."""
     order = np.argsort(-counts, kind="stable")
     starts = (np.cumsum(counts) - counts)[order]
     counts = counts[order]
     own = weights[active[order]]
     out = np.zeros(len(inputs), dtype=np.float32)
-    signs = bits.astype(np.float32) * 2 - 1
-    step = np.arange(STEP)
-    for at in range(0, int(counts[0]) if len(counts) else 0, STEP):
+    rows_of = inputs.view(np.uint64)[:, 0]  # one number a row is quicker to pick
+    at = 0
+    while len(counts) and at < counts[0]:
+        size = next(size for begin, size in reversed(STEPS) if at >= begin)
+        step = np.arange(size)
         n = int(np.searchsorted(-counts, -at, side="left"))
-        rows = np.minimum((starts[:n] + at)[:, None] + step, len(inputs) - 1)
-        x = inputs[rows]
-        sign = signs[rows]
+        rows = (starts[:n] + at)[:, None] + step
         inside = slice(None)
-        if counts[n - 1] < at + STEP:  # some words end within this step
+        if counts[n - 1] < at + size:  # some texts end within this step
             inside = step < (counts[:n] - at)[:, None]
-            sign[~inside] = 0
-        sure = np.abs(x[:, :, CONTEXTS - 2]) > 1  # the longest byte context has a clear opinion
-        both = np.matmul(x, own[:n])
-        agreement = (both[:, :, 0] + sure * both[:, :, 1]) * sign
+            rows = np.minimum(rows, len(inputs) - 1)
+        x = rows_of[rows].view(np.int8).reshape(n, size, ROW).astype(np.float32)
+        sign = x[:, :, -1] * 2 - 1
+        x = x[:, :, : CONTEXTS + 1]
+        clear = np.abs(x[:, :, CONTEXTS]) > ODDS_STEPS  # the word's letters so far have a clear opinion
+        both = np.matmul(x, own[:n] * np.float32(1 / ODDS_STEPS))
+        agreement = (both[:, :, 0] + clear * both[:, :, 1]) * sign
         odds = np.exp(-np.clip(agreement, -20, 20))
-        out[rows[inside]] = -np.log1p(odds[inside])
+        out[rows[inside]] = -np.log(1 + odds[inside])
         error = sign * odds / (1 + odds)
-        own[:n] += RATE * np.matmul(x.transpose(0, 2, 1), np.stack([error, error * sure], axis=2))
+        if not isinstance(inside, slice):
+            error *= inside
+        own[:n] += np.float32(RATE / ODDS_STEPS) * np.matmul(x.transpose(0, 2, 1), np.stack([error, error * clear], axis=2))
+        at += size
     weights[active[order]] = own
     return out
 
 
-def _pairs(tokens: Tokens) -> np.ndarray:
-    """Hashes of each token with the one before it; 48 bits are enough for counts that only predict."""
-    before = np.concatenate([[_START], tokens.hashes[:-1]])[: len(tokens.hashes)]
-    before[tokens.first[:-1]] = _START
-    return mix(before * np.uint64(_SPREAD) + tokens.hashes) & np.uint64(0xFFFF_FFFF_FFFF_0000)
+_LETTERS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64))
+
+
+def _spellings(tokens: Tokens, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, sizes): for every symbol of some tokens the token's letters before it, the last of them, and itself.
+
+    The letters are hashed to the highest 40 bits, which is enough for counts that only predict.
+    """
+    keys = []
+    for _, symbol, first in _spelled(tokens, which):
+        sums = np.zeros(len(symbol) + 1, dtype=np.uint64)
+        np.cumsum(_LETTERS[symbol] * powers(_SPREAD, len(symbol)), out=sums[1:])
+        start = np.repeat(first[:-1], np.diff(first))
+        letters = mix((sums[:-1] - sums[start]) * powers(_GATHER, len(symbol))[start])
+        last = _before(symbol, _places(first))
+        keys.append(letters >> np.uint64(24) << np.uint64(24) | (last << 16 | symbol).astype(np.uint64))
+    return np.concatenate([np.zeros(0, np.uint64), *keys]), tokens.sizes[which] + 1
+
+
+def _ways(keys: np.ndarray) -> np.ndarray:
+    """Which path leads to each key's symbol."""
+    return (keys >> np.uint64(16) & np.uint64(0xFF)).astype(np.int64) * SYMBOLS + (keys & np.uint64(0xFFFF)).astype(np.int64)
+
+
+def spelling_odds(keys: np.ndarray, totals: np.ndarray, paths: Paths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(odds, begins, depth): log odds of the decisions that lead to each of the ascending ``keys``, seen ``totals`` times."""
+    letters = keys >> np.uint64(16)
+    opens = np.flatnonzero(np.concatenate([[True], letters[1:] != letters[:-1]])[: len(keys)])
+    ways = _ways(keys)
+    odds = []
+    at = 0
+    while at < len(keys):  # a few contexts at a time, each with all that follows it
+        later = np.searchsorted(opens, at + BLOCK)
+        stop = int(opens[later]) if later < len(opens) else len(keys)
+        found = _decisions(ways[at:stop], paths)
+        context = np.searchsorted(opens, np.arange(at, stop), side="right").astype(np.uint64)
+        _, node = np.unique(context[found.owner] << np.uint64(32) | found.nodes, return_inverse=True)
+        times = totals[at:stop][found.owner]
+        yes = np.bincount(node, weights=times * found.turns)
+        odds.append(_log_odds(yes, np.bincount(node, weights=times) - yes)[node])
+        at = stop
+    depth = paths.depth[ways].astype(np.int64)
+    return np.concatenate([np.zeros(0, np.int8), *odds]), np.cumsum(depth) - depth, depth
 
 
 def _pack_numbers(values: np.ndarray) -> bytes:
@@ -357,11 +400,11 @@ def _unpack_numbers(data: bytes, kind: str) -> np.ndarray:
 
 
 def _chunks(buckets: int):
-    """Pack texts into chunks; each lists its distinct tokens and pairs and how often its training texts have them.
+    """Pack texts into chunks; each lists its distinct tokens and spellings and how often its training texts have them.
 
     Lists are cut into ``buckets`` ranges of hashes; those of tokens have negative numbers.
     """
-    edges = (np.arange(1, buckets, dtype=np.float64) * 2.0**64 / buckets).astype(np.uint64)
+    edges = (np.arange(1, buckets, dtype=np.float64) * 2.0**64 / buckets).astype(np.uint64) >> np.uint64(24) << np.uint64(24)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -369,46 +412,76 @@ def _chunks(buckets: int):
             for part in byte_slices(batch, "text", CHUNK):
                 tokens = find_tokens(part.column("text"))
                 learns = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), np.diff(tokens.first))
+                distinct, at, word = np.unique(tokens.hashes, return_index=True, return_inverse=True)
+                counts = np.bincount(word, weights=learns, minlength=len(distinct))
+                keys, sizes = _spellings(tokens, at)
+                spellings, place = np.unique(keys, return_inverse=True)
+                spelled = np.bincount(place, weights=np.repeat(counts, sizes), minlength=len(spellings))
+                follows = np.bincount(_ways(spellings), weights=spelled, minlength=SYMBOLS * SYMBOLS).astype("<u4")
                 listed = []
-                for keys, offset in ((tokens.hashes, -buckets), (_pairs(tokens), 0)):
-                    distinct, at = np.unique(keys, return_inverse=True)
-                    counts = np.bincount(at, weights=learns, minlength=len(distinct)).astype("<u4")
-                    cuts = np.searchsorted(distinct, edges)
-                    for bucket, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(distinct)], strict=True)):
+                for keys, times, offset in ((distinct, counts, -buckets), (spellings, spelled, 0)):
+                    cuts = np.searchsorted(keys, edges)
+                    for bucket, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(keys)], strict=True)):
                         if a < b:
-                            listed.append({"bucket": bucket + offset, "keys": _pack_numbers(distinct[a:b]), "counts": _pack_numbers(counts[a:b])})
+                            packed = {"keys": _pack_numbers(keys[a:b]), "counts": _pack_numbers(times[a:b].astype("<u4"))}
+                            listed.append({"bucket": bucket + offset} | packed)
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, part.schema) as writer:
                     writer.write_batch(part)
                 kind = pa.list_(pa.struct([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
-                columns = [pa.array([number], pa.int64()), pa.array([_pack(sink.getvalue().to_pybytes())], pa.binary()), pa.array([listed], kind)]
-                yield pa.RecordBatch.from_arrays(columns, ["chunk", "body", "listed"])
+                body = _pack(sink.getvalue().to_pybytes())
+                columns = [pa.array([number], pa.int64()), pa.array([body], pa.binary()), pa.array([_pack_numbers(follows)], pa.binary()), pa.array([listed], kind)]
+                yield pa.RecordBatch.from_arrays(columns, ["chunk", "body", "follows", "listed"])
                 number += 1
 
     return chunks
 
 
-def _sum_counts(table: pa.Table) -> pa.Table:
-    """Corpus counts of a bucket's keys, given back to every chunk in the order it listed them."""
-    keys = [_unpack_numbers(v.as_py(), "<u8") for v in table.column("keys")]
-    counts = np.concatenate([_unpack_numbers(v.as_py(), "<u4") for v in table.column("counts")])
-    _, at = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(at, weights=counts).astype("<u8")
-    found = totals[at]
-    ends = np.cumsum([len(k) for k in keys])
-    back = [_pack_numbers(found[b - len(k) : b]) for k, b in zip(keys, ends, strict=True)]
-    sums = {"tokens": totals.sum(), "known": (totals > 0).sum(), "single": (totals == 1).sum()}
-    once = np.zeros(len(keys), dtype=np.int64)
-    once[0] = table.column("bucket")[0].as_py() < 0
-    return pa.table(
-        {"chunk": table.column("chunk"), "bucket": table.column("bucket"), "totals": pa.array(back, pa.binary())}
-        | {name: pa.array(once * int(value)) for name, value in sums.items()}
-    )
+def _sum_counts(paths):
+    def sum_counts(table: pa.Table) -> pa.Table:
+        """Corpus counts of a bucket's tokens, or log odds of its spellings, given back to every chunk in the order it listed them."""
+        keys = [_unpack_numbers(v.as_py(), "<u8") for v in table.column("keys")]
+        counts = np.concatenate([_unpack_numbers(v.as_py(), "<u4") for v in table.column("counts")])
+        ends = np.cumsum([len(k) for k in keys])
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(at, weights=counts).astype("<u8")
+        places = [at[b - len(k) : b] for k, b in zip(keys, ends, strict=True)]
+        sums = dict.fromkeys(("tokens", "known"), np.zeros(len(keys), dtype=np.int64))
+        if table.column("bucket")[0].as_py() < 0:
+            back = [_pack_numbers(totals[p]) for p in places]
+            sums = {name: np.array([value] + [0] * (len(keys) - 1)) for name, value in (("tokens", int(totals.sum())), ("known", int((totals > 0).sum())))}
+        else:
+            odds, begins, depth = spelling_odds(distinct, totals, paths.value)
+            back = [_pack(odds[_expand(begins[p], depth[p])].tobytes()) for p in places]
+        return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"), "found": pa.array(back, pa.binary())} | sums)
+
+    return sum_counts
+
+
+def _text_logs(own: Tokens, word: np.ndarray, at: np.ndarray, odds: np.ndarray, model: Model) -> np.ndarray:
+    """Log probability of every text; ``word`` numbers its tokens, whose first places are ``at``."""
+    keys, sizes = _spellings(own, at)
+    spellings, place = np.unique(keys, return_inverse=True)
+    depth = model.paths.depth[_ways(spellings)].astype(np.int64)
+    begins = (np.cumsum(depth) - depth)[place].astype(np.int32)
+    letters = (keys & np.uint64(0xFFFF)).astype(np.int16)
+    starts = np.cumsum(sizes) - sizes
+    total = np.concatenate([[0], np.cumsum(sizes[word])])
+    length = np.diff(total[own.first])
+    # Texts of similar length are read side by side.
+    order = np.argsort(length, kind="stable")
+    groups = np.cumsum(length[order]) // SLICE
+    out = np.empty(len(length))
+    for texts in np.split(order, np.flatnonzero(np.diff(groups)) + 1):
+        tokens = word[_expand(own.first[texts], np.diff(own.first)[texts])]
+        symbols = _expand(starts[tokens], sizes[tokens])
+        first = np.concatenate([[0], np.cumsum(length[texts])])
+        out[texts] = np.add.reduceat(symbol_logs(letters[symbols].astype(np.int64), first, model, (odds, begins[symbols])), first[:-1])
+    return out
 
 
-def _score(model, key: str, tokens: int, distinct: int, single: int):
+def _score(model, key: str, tokens: int, distinct: int):
     scale = math.log10(tokens + distinct + 1)
-    start = min(max(1 - single / max(tokens, 1), 0.01), 0.99)  # as many new tokens lie ahead as came once so far
 
     def score(table: pa.Table) -> pa.Table:
         learned = held(("contexts", key), lambda: model.value)
@@ -416,27 +489,16 @@ def _score(model, key: str, tokens: int, distinct: int, single: int):
         body = next(r["body"] for r in rows if r["body"] is not None)
         batch = pa.ipc.open_stream(_unpack(body)).read_all().combine_chunks().to_batches()[0]
         own = find_tokens(batch.column("text"))
-        first = own.first
-
-        def corpus_counts(places: np.ndarray, paired: bool) -> np.ndarray:
-            totals = [_unpack_numbers(r["totals"], "<u8") for r in rows if r["body"] is None and (r["bucket"] >= 0) == paired]
-            return np.concatenate(totals)[places].astype(np.float64)
-
+        found = [r for r in rows if r["body"] is None]
         _, at, word = np.unique(own.hashes, return_index=True, return_inverse=True)
-        counts = corpus_counts(word, False)
-        together = corpus_counts(np.unique(_pairs(own), return_inverse=True)[1], True)
-        before = np.concatenate([[0], counts[:-1]])
-        before[first[:-1]] = counts[first[1:] - 1]  # a text begins as often as texts end
-        letters = np.empty(len(at))
-        for place, symbol, begins in _spelled(own, at):
-            letters[place] = np.add.reduceat(symbol_logs(symbol, begins, learned), begins[:-1])
-        logs = word_logs(letters[word], counts / max(tokens, 1), together / np.maximum(before, 1), first, start)
+        counts = np.concatenate([_unpack_numbers(r["found"], "<u8") for r in found if r["bucket"] < 0])[word].astype(np.float64)
+        odds = np.concatenate([np.frombuffer(_unpack(r["found"]), np.int8) for r in found if r["bucket"] >= 0])
 
         def by_text(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values, first[:-1])
+            return np.add.reduceat(values, own.first[:-1])
 
-        n = np.diff(first)
-        model_score = by_text(logs) / math.log(10)
+        n = np.diff(own.first)
+        model_score = _text_logs(own, word, at, odds, learned) / math.log(10)
         size = np.maximum(np.diff(utf8(batch.column("text"))[1]), 1)
         return pa.table(
             {
@@ -463,20 +525,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(4, math.ceil(size / BUCKET_BYTES))
     staging = Staging(spark, "mixing")
-    chunks = staging.save(docs.mapInArrow(_chunks(buckets), "chunk long, body binary, listed array<struct<bucket:int,keys:binary,counts:binary>>"))
-    totals = staging.save(
+    chunks = staging.save(docs.mapInArrow(_chunks(buckets), "chunk long, body binary, follows binary, listed array<struct<bucket:int,keys:binary,counts:binary>>"))
+    learned = learn_contexts(docs.where(~F.col("held_out")), chunks)
+    model = spark.sparkContext.broadcast(learned)
+    found = staging.save(
         chunks.select("chunk", F.inline("listed"))
         .groupBy("bucket")
-        .applyInArrow(_sum_counts, "chunk long, bucket int, totals binary, tokens long, known long, single long")
+        .applyInArrow(_sum_counts(spark.sparkContext.broadcast(learned.paths)), "chunk long, bucket int, found binary, tokens long, known long")
     )
-    tokens, distinct, single = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "known", "single"))).first()
-    learned = learn_contexts(docs.where(~F.col("held_out")))
-    model = spark.sparkContext.broadcast(learned)
-    # A chunk's text travels once, beside the counts of its tokens and pairs.
-    bodies = chunks.select("chunk", F.lit(0).alias("bucket"), F.lit(b"").alias("totals"), "body")
-    parts = totals.select("chunk", "bucket", "totals", F.lit(None).cast("binary").alias("body")).unionByName(bodies)
+    tokens, distinct = found.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "known"))).first()
+    # A chunk's text travels once, beside what was found for its tokens and spellings.
+    bodies = chunks.select("chunk", F.lit(0).alias("bucket"), F.lit(b"").alias("found"), "body")
+    parts = found.select("chunk", "bucket", "found", F.lit(None).cast("binary").alias("body")).unionByName(bodies)
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return parts.groupBy("chunk").applyInArrow(_score(model, learned.key, tokens, distinct, single), schema)
+    return parts.groupBy("chunk").applyInArrow(_score(model, learned.key, tokens, distinct), schema)
 
 
 def run_score_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -295,6 +295,56 @@ def test_scores_count_words_and_prefer_known_text(spark, docs, rows):
         assert found[i]["score"] < 0
 
 
+def test_scores_are_mixed_decision_by_decision_through_each_text(spark):
+    """Every score against plain loops: contexts cross words, and a text's weights are kept from word to word."""
+    rng = random.Random(3)
+    vocabulary = [prose(rng, 1) for _ in range(30)]  # made-up words
+    texts = [" ".join(rng.choice(vocabulary) for _ in range(rng.choice((0, 3, 90, 300)))) for _ in range(24)]
+    table = [(i, t, i % 4 == 0) for i, t in enumerate(texts)]
+    symbols = [[*b"".join(w.encode() + b" " for w in words_of(t)), mixing.END] for t in texts]
+    follows = np.zeros((mixing.SYMBOLS, mixing.SYMBOLS), dtype=np.int64)
+    for i, _, held_out in table:
+        for before, symbol in zip([32, *symbols[i]], symbols[i], strict=False):
+            follows[before, symbol] += not held_out
+    paths = mixing.build_paths(follows)
+
+    def decisions(text):
+        word = 0
+        for at, symbol in enumerate(text):
+            before = text[at - 1] if at else 32
+            word = at if before == 32 else word
+            contexts = [(n, *text[max(0, at - n) : at]) for n in mixing.ORDERS] + [("word", *text[word:at])]
+            way = before * mixing.SYMBOLS + symbol
+            for step in range(paths.begins[way], paths.begins[way] + paths.depth[way]):
+                yield [(c, int(paths.nodes[step])) for c in contexts], int(paths.turns[step])
+
+    counts = {}
+    for i, _, held_out in table:
+        for keys, turn in [] if held_out else decisions(symbols[i]):
+            for key in keys:
+                counts.setdefault(key, [0, 0])[turn] += 1
+
+    def log10_chance(text):
+        base, extra = np.array(mixing.STARTING_WEIGHTS)
+        total, changes, since, done = 0.0, np.zeros((2, len(base))), 0, 0
+        for keys, turn in decisions(text):
+            seen = np.array([counts.get(key, [0, 0]) for key in keys]) + 0.4
+            x = np.round(np.log(seen[:, 1] / seen[:, 0]) * mixing.ODDS_STEPS) / mixing.ODDS_STEPS
+            clear = abs(x[-1]) > 1
+            chance = 1 / (1 + np.exp(-(x @ (base + clear * extra))))
+            total += np.log10(chance if turn else 1 - chance)
+            changes += np.outer([1, clear], (turn - chance) * x)
+            since, done = since + 1, done + 1
+            if since == next(size for begin, size in reversed(mixing.STEPS) if done - since >= begin):
+                base, extra = base + mixing.RATE * changes[0], extra + mixing.RATE * changes[1]
+                changes, since = np.zeros_like(changes), 0
+        return total
+
+    scores = {r["doc_id"]: r["score"] for r in mixing.score_texts(spark.createDataFrame(table, "doc_id long, text string, held_out boolean")).collect()}
+    for i, text in enumerate(symbols):
+        assert scores[i] == pytest.approx(log10_chance(text), rel=0.005, abs=0.3)  # a few contexts share a counter
+
+
 def test_long_words_score_the_same_in_segments(monkeypatch):
     rng = random.Random(9)
     tokens = mixing.find_tokens(pa.array(["".join(rng.choice(LETTERS) for _ in range(n)) for n in (2400, 0, 3, 5400)]))
