@@ -25,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,16 @@ STEPS = ((0, 16), (1024, 64), (8192, 256))  # from this decision of a text on, w
 RATE = 0.003
 STARTING_WEIGHTS = ((0.2, 0.3, 0.3, 0.3), (0.0, 0.0, 0.0, 0.3))  # of each context, and what is added where a word's letters are clear
 SLICE = 1 << 18  # bytes of text expanded into decisions at a time
+GROUP = 1 << 19  # bytes of text read side by side
 BLOCK = 1 << 15  # bytes whose decisions are looked up at a time
 SEGMENT = 1 << 16  # bytes of one text in memory at a time
 LEAD = 16  # bytes before a segment that contexts can reach
-CHUNK = 4 << 20  # bytes of text whose counts are looked up together
+CHUNK = 8 << 20  # bytes of text whose counts are looked up together
 BUCKET_BYTES = 8 << 20  # text for which one task sums up counts
 
+TEXT = 1 << 40  # what numbers the first piece of a chunk's texts; lists have lower numbers
+PIECE_BYTES = 1 << 18  # of packed texts in a row
+
 LONGEST_PATH = 15
 
 
@@ -97,8 +102,8 @@ _GATHER = pow(_SPREAD, -1, 1 << 64)
 _START, _END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9FB21C651E98DF25)
 
 
-def _pack(data: bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(data)
+def _pack(data: bytes, level: int = 1) -> bytes:
+    return zstandard.ZstdCompressor(level=level).compress(data)
 
 
 def _unpack(data: bytes) -> bytes:
@@ -106,7 +111,10 @@ def _unpack(data: bytes) -> bytes:
 
 
 class Tokens(NamedTuple):
-    """The words and ends of a batch of texts: hashes, byte ranges (an end's is empty) and each text's first token."""
+    """The words and ends of a batch of texts: hashes, byte ranges (an end's is empty) and each text's first token.
+
+    ``data`` has one more byte, so that what follows a range can always be read.
+    """
 
     data: np.ndarray
     begins: np.ndarray
@@ -121,7 +129,7 @@ def find_tokens(texts: pa.Array) -> Tokens:
     starts, ends, first = find_words(data, offsets, SPACED)
     closes = first[1:]
     hashes = np.insert(hash_ranges(data, starts, ends), closes, _END)
-    return Tokens(data, np.insert(starts, closes, 0), np.insert(ends - starts, closes, 0), hashes, first + np.arange(len(first)))
+    return Tokens(np.append(data, np.uint8(0)), np.insert(starts, closes, 0), np.insert(ends - starts, closes, 0), hashes, first + np.arange(len(first)))
 
 
 def spell(tokens: Tokens, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +137,7 @@ def spell(tokens: Tokens, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     begin, size = tokens.begins[which], tokens.sizes[which] + 1
     stop = np.cumsum(size)
     source = np.arange(stop[-1] if len(stop) else 0) - np.repeat(stop - size - begin, size)
-    out = np.append(tokens.data, 0).astype(np.int64)[source]
+    out = tokens.data[source].astype(np.int64)
     out[stop - 1] = np.where(size == 1, END, 32)
     return out, np.concatenate([[0], stop])
 
@@ -152,7 +160,9 @@ def _before(symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
 def _expand(begins: np.ndarray, depth: np.ndarray) -> np.ndarray:
     """The numbers from each of ``begins`` on, ``depth`` of them."""
     stop = np.cumsum(depth)
-    return np.arange(stop[-1] if len(stop) else 0) - np.repeat(stop - depth - begins, depth)
+    out = np.repeat(begins - stop + depth, depth)
+    out += np.arange(len(out))
+    return out
 
 
 def _contexts(symbol: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,35 +171,41 @@ def _contexts(symbol: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.nda
     ``place`` is each symbol's distance from the start of its text; contexts
     do not reach beyond it.
     """
-    n = len(symbol)
-    value = (symbol + 1).astype(np.uint32) * np.uint32(0x9E3779B1)
-    contexts = np.empty((CONTEXTS, n), dtype=np.uint32)
-    context = np.zeros(n, dtype=np.uint32)
-    for back in range(1, max(ORDERS) + 1):
-        earlier = np.zeros(n, dtype=np.uint32)
-        earlier[back:] = value[: n - back]
-        earlier[place < back] = 0
-        context = (context ^ earlier) * np.uint32(0xC2B2AE35) + np.uint32(back)
-        if back in ORDERS:
-            contexts[ORDERS.index(back)] = (context ^ context >> np.uint32(15)) * np.uint32(0x9E3779B1)
+    contexts = np.empty((CONTEXTS, len(symbol)), dtype=np.uint32)
+    for block in _blocks(len(symbol)):
+        low = max(0, block.start - LEAD)
+        value = (symbol[low : block.stop] + 1).astype(np.uint32) * np.uint32(0x9E3779B1)
+        near = np.minimum(place[low : block.stop], LEAD).astype(np.uint8)
+        context = np.zeros(len(value), dtype=np.uint32)
+        for back in range(1, max(ORDERS) + 1):
+            context[back:] ^= value[:-back] * (near[back:] >= back)
+            context *= np.uint32(0xC2B2AE35)
+            context += np.uint32(back)
+            if back in ORDERS:
+                contexts[ORDERS.index(back), block] = ((context ^ context >> np.uint32(15)) * np.uint32(0x9E3779B1))[block.start - low :]
     return contexts, _before(symbol, place) * SYMBOLS + symbol
 
 
 class Decisions(NamedTuple):
-    """The decisions that lead to some symbols, ``within`` the path of their ``owner``."""
+    """The decisions that lead to some symbols: each one's symbol, and each symbol's first decision."""
 
     owner: np.ndarray
-    within: np.ndarray
+    first: np.ndarray
     nodes: np.ndarray
     turns: np.ndarray
 
+    def along(self, begins: np.ndarray) -> np.ndarray:
+        """For every decision its place in a list where those of each symbol begin at ``begins``."""
+        out = (begins - self.first)[self.owner]
+        out += np.arange(len(out))
+        return out
+
 
 def _decisions(ways: np.ndarray, paths: Paths) -> Decisions:
-    depth = paths.depth[ways]
-    owner = np.repeat(np.arange(len(ways), dtype=np.int32), depth)
-    within = np.arange(len(owner), dtype=np.int32) - (np.cumsum(depth, dtype=np.int32) - depth)[owner]
-    path = within + paths.begins[ways][owner]
-    return Decisions(owner, within, paths.nodes[path], paths.turns[path])
+    depth = paths.depth[ways].astype(np.int64)
+    found = Decisions(np.repeat(np.arange(len(ways)), depth), np.cumsum(depth) - depth, paths.nodes, paths.turns)
+    path = found.along(paths.begins[ways])
+    return found._replace(nodes=paths.nodes[path], turns=paths.turns[path])
 
 
 def _slots(context: np.ndarray, found: Decisions) -> np.ndarray:
@@ -197,7 +213,7 @@ def _slots(context: np.ndarray, found: Decisions) -> np.ndarray:
     slots = context[found.owner]
     slots ^= found.nodes
     slots >>= np.uint32(32 - SLOT_BITS)
-    return slots
+    return slots.astype(np.int64)
 
 
 def _blocks(n: int) -> Iterator[slice]:
@@ -205,6 +221,17 @@ def _blocks(n: int) -> Iterator[slice]:
     return (slice(a, min(a + BLOCK, n)) for a in range(0, n, BLOCK))
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``np.unique`` with first places and inverse; only the distinct values are sorted."""
+    found = pc.dictionary_encode(pa.array(values))
+    which, distinct = found.indices.to_numpy(), found.dictionary.to_numpy()
+    at = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))
+    order = np.argsort(distinct)
+    rank = np.empty(len(order), dtype=np.int64)
+    rank[order] = np.arange(len(order))
+    return distinct[order], at[order], rank[which]
+
+
 def _places(first: np.ndarray) -> np.ndarray:
     return np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
 
@@ -237,7 +264,7 @@ def _counts(paths):
             for own in _blocks(len(symbol)):
                 found = _decisions(ways[own], paths.value)
                 for k in range(CONTEXTS):
-                    np.add.at(totals[k], _slots(contexts[k, own], found) * np.uint32(2) + found.turns, np.uint32(1))
+                    np.add.at(totals[k], _slots(contexts[k, own], found) * 2 + found.turns, np.uint32(1))
         for k in range(CONTEXTS):
             pieces = [_pack(p.astype("<u4").tobytes()) for p in totals[k].reshape(PIECES, -1)]
             columns = [pa.array([k * PIECES + i for i in range(PIECES)], pa.int32()), pa.array(pieces, pa.binary())]
@@ -263,7 +290,7 @@ def learn_contexts(texts: DataFrame, chunks: DataFrame) -> Model:
     """What all of ``texts`` (column ``text``), packed into ``chunks``, teach about short contexts; its size is fixed."""
     texts = texts.select("text")
     follows = np.zeros(SYMBOLS * SYMBOLS, dtype=np.int64)
-    for row in chunks.select("follows").mapInArrow(_follows, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+    for row in chunks.where("follows IS NOT NULL").select("follows").mapInArrow(_follows, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         follows[row["pair"]] = row["n"]
     paths = build_paths(follows.reshape(SYMBOLS, SYMBOLS))
     counts = texts.mapInArrow(_counts(texts.sparkSession.sparkContext.broadcast(paths)), "piece int, counts binary")
@@ -302,7 +329,7 @@ def symbol_logs(symbol: np.ndarray, first: np.ndarray, model: Model, spelling: t
                 rows[:, k] = model.odds[k][_slots(contexts[k, block], found)]
             if spelling:
                 odds, begins = spelling
-                rows[:, CONTEXTS] = odds[begins[at[block]][found.owner] + found.within]
+                rows[:, CONTEXTS] = odds[found.along(begins[at[block]])]
             rows[:, -1] = found.turns
         logs = _mix(inputs, np.diff(ends[np.cumsum(length) - 1], prepend=0), weights, active)
         out[at] = np.add.reduceat(logs, ends - depth)
@@ -314,34 +341,48 @@ def _mix(inputs: np.ndarray, counts: np.ndarray, weights: np.ndarray, active: np
     order = np.argsort(-counts, kind="stable")
     starts = (np.cumsum(counts) - counts)[order]
     counts = counts[order]
-    own = weights[active[order]]
-    out = np.zeros(len(inputs), dtype=np.float32)
+    fewer = -counts
+    own = np.ascontiguousarray(weights[active[order]].transpose(2, 1, 0))  # texts stand side by side in the last dimension
+    out = np.ones(len(inputs), dtype=np.float32)
     rows_of = inputs.view(np.uint64)[:, 0]  # one number a row is quicker to pick
     at = 0
     while len(counts) and at < counts[0]:
         size = next(size for begin, size in reversed(STEPS) if at >= begin)
-        step = np.arange(size)
-        n = int(np.searchsorted(-counts, -at, side="left"))
-        rows = (starts[:n] + at)[:, None] + step
-        inside = slice(None)
-        if counts[n - 1] < at + size:  # some texts end within this step
-            inside = step < (counts[:n] - at)[:, None]
+        n = int(np.searchsorted(fewer, -at, side="left"))
+        step, each = np.arange(size), slice(n)
+        # The longer side comes last: numpy works along it.
+        if n < size:
+            each, text = (each, None), "a"
+        else:
+            step, text = step[:, None], "b"
+        rows = starts[each] + (at + step)
+        ended = counts[n - 1] < at + size  # some texts end within this step
+        if ended:
+            inside = step < counts[each] - at
             rows = np.minimum(rows, len(inputs) - 1)
-        x = rows_of[rows].view(np.int8).reshape(n, size, ROW).astype(np.float32)
-        sign = x[:, :, -1] * 2 - 1
-        x = x[:, :, : CONTEXTS + 1]
-        clear = np.abs(x[:, :, CONTEXTS]) > ODDS_STEPS  # the word's letters so far have a clear opinion
-        both = np.matmul(x, own[:n] * np.float32(1 / ODDS_STEPS))
-        agreement = (both[:, :, 0] + clear * both[:, :, 1]) * sign
-        odds = np.exp(-np.clip(agreement, -20, 20))
-        out[rows[inside]] = -np.log(1 + odds[inside])
-        error = sign * odds / (1 + odds)
-        if not isinstance(inside, slice):
-            error *= inside
-        own[:n] += np.float32(RATE / ODDS_STEPS) * np.matmul(x.transpose(0, 2, 1), np.stack([error, error * clear], axis=2))
+        picked = rows_of[rows].view(np.int8).reshape(*rows.shape, ROW).transpose(2, 0, 1)
+        x = picked[: CONTEXTS + 1].astype(np.float32, order="C")
+        sign = picked[-1].astype(np.float32, order="C") * 2 - 1
+        clear = np.abs(x[CONTEXTS]) > ODDS_STEPS  # the word's letters so far have a clear opinion
+        base, extra = np.einsum(f"kab,jk{text}->jab", x, own[:, :, :n] * np.float32(1 / ODDS_STEPS))
+        extra *= clear
+        base += extra
+        base *= sign
+        odds = np.exp(-np.clip(base, -20, 20, out=base))
+        inverse = 1 + odds
+        if ended:
+            out[rows[inside]] = inverse[inside]
+            odds *= inside
+        else:
+            out[rows] = inverse
+        error = np.empty((2, *rows.shape), dtype=np.float32)
+        np.divide(odds, inverse, out=error[0])
+        error[0] *= sign
+        np.multiply(error[0], clear, out=error[1])
+        own[:, :, :n] += np.float32(RATE / ODDS_STEPS) * np.einsum(f"kab,jab->jk{text}", x, error)
         at += size
-    weights[active[order]] = own
-    return out
+    weights[active[order]] = own.transpose(2, 1, 0)
+    return -np.log(out)
 
 
 _LETTERS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64))
@@ -380,7 +421,7 @@ def spelling_odds(keys: np.ndarray, totals: np.ndarray, paths: Paths) -> tuple[n
         stop = int(opens[later]) if later < len(opens) else len(keys)
         found = _decisions(ways[at:stop], paths)
         context = np.searchsorted(opens, np.arange(at, stop), side="right").astype(np.uint64)
-        _, node = np.unique(context[found.owner] << np.uint64(32) | found.nodes, return_inverse=True)
+        _, node = np.unique((context << np.uint64(32))[found.owner] | found.nodes, return_inverse=True)
         times = totals[at:stop][found.owner]
         yes = np.bincount(node, weights=times * found.turns)
         odds.append(_log_odds(yes, np.bincount(node, weights=times) - yes)[node])
@@ -399,10 +440,25 @@ def _unpack_numbers(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(_unpack(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys; their higher 40 bits as the distance from the key before."""
+    return _pack_numbers(np.diff(keys >> np.uint64(24), prepend=np.uint64(0)) << np.uint64(24) | keys & np.uint64(0xFFFFFF))
+
+
+def _unpack_keys(data: bytes) -> np.ndarray:
+    keys = _unpack_numbers(data, "<u8")
+    return np.cumsum(keys >> np.uint64(24), dtype=np.uint64) << np.uint64(24) | keys & np.uint64(0xFFFFFF)
+
+
+CHUNK_ROWS = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("body", pa.binary()), ("follows", pa.binary())])
+
+
 def _chunks(buckets: int):
     """Pack texts into chunks; each lists its distinct tokens and spellings and how often its training texts have them.
 
-    Lists are cut into ``buckets`` ranges of hashes; those of tokens have negative numbers.
+    Lists are cut into ``buckets`` ranges of hashes; those of tokens have
+    negative numbers. The texts follow in pieces, from the number ``TEXT`` on,
+    so that no row is large.
     """
     edges = (np.arange(1, buckets, dtype=np.float64) * 2.0**64 / buckets).astype(np.uint64) >> np.uint64(24) << np.uint64(24)
 
@@ -412,26 +468,25 @@ def _chunks(buckets: int):
             for part in byte_slices(batch, "text", CHUNK):
                 tokens = find_tokens(part.column("text"))
                 learns = np.repeat(~part.column("held_out").to_numpy(zero_copy_only=False), np.diff(tokens.first))
-                distinct, at, word = np.unique(tokens.hashes, return_index=True, return_inverse=True)
+                distinct, at, word = _distinct(tokens.hashes)
                 counts = np.bincount(word, weights=learns, minlength=len(distinct))
                 keys, sizes = _spellings(tokens, at)
-                spellings, place = np.unique(keys, return_inverse=True)
+                spellings, _, place = _distinct(keys)
                 spelled = np.bincount(place, weights=np.repeat(counts, sizes), minlength=len(spellings))
                 follows = np.bincount(_ways(spellings), weights=spelled, minlength=SYMBOLS * SYMBOLS).astype("<u4")
-                listed = []
+                rows = []
                 for keys, times, offset in ((distinct, counts, -buckets), (spellings, spelled, 0)):
                     cuts = np.searchsorted(keys, edges)
                     for bucket, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(keys)], strict=True)):
                         if a < b:
-                            packed = {"keys": _pack_numbers(keys[a:b]), "counts": _pack_numbers(times[a:b].astype("<u4"))}
-                            listed.append({"bucket": bucket + offset} | packed)
+                            rows.append({"bucket": bucket + offset, "keys": _pack_keys(keys[a:b]), "counts": _pack_numbers(times[a:b].astype("<u4"))})
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, part.schema) as writer:
                     writer.write_batch(part)
-                kind = pa.list_(pa.struct([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())]))
-                body = _pack(sink.getvalue().to_pybytes())
-                columns = [pa.array([number], pa.int64()), pa.array([body], pa.binary()), pa.array([_pack_numbers(follows)], pa.binary()), pa.array([listed], kind)]
-                yield pa.RecordBatch.from_arrays(columns, ["chunk", "body", "follows", "listed"])
+                body = _pack(sink.getvalue(), 3)
+                rows += [{"bucket": TEXT + k, "body": body[k : k + PIECE_BYTES]} for k in range(0, len(body), PIECE_BYTES)]
+                rows[-1]["follows"] = _pack_numbers(follows)
+                yield pa.RecordBatch.from_pylist([{"chunk": number} | row for row in rows], CHUNK_ROWS)
                 number += 1
 
     return chunks
@@ -440,7 +495,7 @@ def _chunks(buckets: int):
 def _sum_counts(paths):
     def sum_counts(table: pa.Table) -> pa.Table:
         """Corpus counts of a bucket's tokens, or log odds of its spellings, given back to every chunk in the order it listed them."""
-        keys = [_unpack_numbers(v.as_py(), "<u8") for v in table.column("keys")]
+        keys = [_unpack_keys(v.as_py()) for v in table.column("keys")]
         counts = np.concatenate([_unpack_numbers(v.as_py(), "<u4") for v in table.column("counts")])
         ends = np.cumsum([len(k) for k in keys])
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
@@ -461,7 +516,7 @@ def _sum_counts(paths):
 def _text_logs(own: Tokens, word: np.ndarray, at: np.ndarray, odds: np.ndarray, model: Model) -> np.ndarray:
     """Log probability of every text; ``word`` numbers its tokens, whose first places are ``at``."""
     keys, sizes = _spellings(own, at)
-    spellings, place = np.unique(keys, return_inverse=True)
+    spellings, _, place = _distinct(keys)
     depth = model.paths.depth[_ways(spellings)].astype(np.int64)
     begins = (np.cumsum(depth) - depth)[place].astype(np.int32)
     letters = (keys & np.uint64(0xFFFF)).astype(np.int16)
@@ -470,7 +525,7 @@ def _text_logs(own: Tokens, word: np.ndarray, at: np.ndarray, odds: np.ndarray,
     length = np.diff(total[own.first])
     # Texts of similar length are read side by side.
     order = np.argsort(length, kind="stable")
-    groups = np.cumsum(length[order]) // SLICE
+    groups = np.cumsum(length[order]) // GROUP
     out = np.empty(len(length))
     for texts in np.split(order, np.flatnonzero(np.diff(groups)) + 1):
         tokens = word[_expand(own.first[texts], np.diff(own.first)[texts])]
@@ -486,11 +541,11 @@ def _score(model, key: str, tokens: int, distinct: int):
     def score(table: pa.Table) -> pa.Table:
         learned = held(("contexts", key), lambda: model.value)
         rows = sorted(table.to_pylist(), key=lambda r: r["bucket"])
-        body = next(r["body"] for r in rows if r["body"] is not None)
+        body = b"".join(r["found"] for r in rows if r["bucket"] >= TEXT)
         batch = pa.ipc.open_stream(_unpack(body)).read_all().combine_chunks().to_batches()[0]
         own = find_tokens(batch.column("text"))
-        found = [r for r in rows if r["body"] is None]
-        _, at, word = np.unique(own.hashes, return_index=True, return_inverse=True)
+        found = [r for r in rows if r["bucket"] < TEXT]
+        _, at, word = _distinct(own.hashes)
         counts = np.concatenate([_unpack_numbers(r["found"], "<u8") for r in found if r["bucket"] < 0])[word].astype(np.float64)
         odds = np.concatenate([np.frombuffer(_unpack(r["found"]), np.int8) for r in found if r["bucket"] >= 0])
 
@@ -525,18 +580,19 @@ def score_texts(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(4, math.ceil(size / BUCKET_BYTES))
     staging = Staging(spark, "mixing")
-    chunks = staging.save(docs.mapInArrow(_chunks(buckets), "chunk long, body binary, follows binary, listed array<struct<bucket:int,keys:binary,counts:binary>>"))
+    chunks = staging.save(docs.mapInArrow(_chunks(buckets), "chunk long, bucket long, keys binary, counts binary, body binary, follows binary"))
     learned = learn_contexts(docs.where(~F.col("held_out")), chunks)
     model = spark.sparkContext.broadcast(learned)
     found = staging.save(
-        chunks.select("chunk", F.inline("listed"))
+        chunks.where(F.col("bucket") < TEXT)
+        .select("chunk", "bucket", "keys", "counts")
         .groupBy("bucket")
-        .applyInArrow(_sum_counts(spark.sparkContext.broadcast(learned.paths)), "chunk long, bucket int, found binary, tokens long, known long")
+        .applyInArrow(_sum_counts(spark.sparkContext.broadcast(learned.paths)), "chunk long, bucket long, found binary, tokens long, known long")
     )
     tokens, distinct = found.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "known"))).first()
     # A chunk's text travels once, beside what was found for its tokens and spellings.
-    bodies = chunks.select("chunk", F.lit(0).alias("bucket"), F.lit(b"").alias("found"), "body")
-    parts = found.select("chunk", "bucket", "found", F.lit(None).cast("binary").alias("body")).unionByName(bodies)
+    bodies = chunks.where(F.col("bucket") >= TEXT).select("chunk", "bucket", F.col("body").alias("found"))
+    parts = found.select("chunk", "bucket", "found").unionByName(bodies)
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     return parts.groupBy("chunk").applyInArrow(_score(model, learned.key, tokens, distinct), schema)
 

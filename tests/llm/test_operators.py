@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -358,6 +359,15 @@ def test_long_words_score_the_same_in_segments(monkeypatch):
     assert mixing.symbol_logs(symbol, first, model) == pytest.approx(whole, rel=1e-4)
 
 
+def test_spelling_a_few_words_leaves_the_rest_of_a_batch_alone():
+    tokens = mixing.find_tokens(pa.array(["kolo miru " * 400_000]))  # made-up words
+    tracemalloc.start()
+    symbol, _ = mixing.spell(tokens, np.array([0, 1, len(tokens.hashes) - 1]))
+    assert tracemalloc.get_traced_memory()[1] < len(tokens.data) / 10
+    tracemalloc.stop()
+    assert symbol.tolist() == [*b"kolo miru ", mixing.END]
+
+
 def test_next_symbols_have_chances_that_add_up(monkeypatch):
     """Whatever comes next: the chances of all symbols after the same text sum to one."""
     follows = np.random.default_rng(1).integers(0, 50, (mixing.SYMBOLS, mixing.SYMBOLS))
